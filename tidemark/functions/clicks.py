@@ -70,17 +70,38 @@ def json_ts(v: Column) -> Column:
     )
 
 
+def raw_click(v: Column) -> Column:
+    """Struct ``<id, url, time, ts>`` of a parsed message, each field null when missing or mistyped."""
+    return F.struct(json_id(v).alias("id"), json_url(v).alias("url"), json_time(v).alias("time"), json_ts(v).alias("ts"))
+
+
+def is_click(c: Column) -> Column:
+    """Whether a :func:`raw_click` struct is a valid click (id, url and ts all present)."""
+    return c.getField("id").isNotNull() & c.getField("url").isNotNull() & c.getField("ts").isNotNull()
+
+
+def only_clicks(c: Column) -> Column:
+    """A generator column: one row holding ``c`` when it is a valid click, none otherwise.
+
+    Used as ``select(..., F.explode(only_clicks(c)))`` in place of a filter: a filter
+    would be pushed below the projection that parses the message and make every
+    message be parsed twice, while a generator keeps the parse in one place.
+    """
+    return F.when(is_click(c), F.array(c))
+
+
 def decode_click(value: Column) -> Column:
-    """Struct ``<id, url, time, ts>`` of a message; all fields null unless it is a valid click."""
-    v = parse_message(value)
-    cid, url, ts = json_id(v), json_url(v), json_ts(v)
-    ok = cid.isNotNull() & url.isNotNull() & ts.isNotNull()
-    return F.struct(
-        F.when(ok, cid).alias("id"),
-        F.when(ok, url).alias("url"),
-        F.when(ok, json_time(v)).alias("time"),
-        F.when(ok, ts).alias("ts"),
-    )
+    """Struct ``<id, url, time, ts>`` of a message; all fields null unless it is a valid click.
+
+    Convenient for one-off use; jobs over many rows project :func:`parse_message`
+    and :func:`raw_click` in separate steps (see :mod:`tidemark.operators.records`)
+    so that each message is parsed once.
+    """
+    c = raw_click(parse_message(value))
+    return F.when(is_click(c), c).otherwise(F.struct(*[F.lit(None).cast(t).alias(n) for n, t in _FIELDS]))
+
+
+_FIELDS = [("id", "string"), ("url", "string"), ("time", "string"), ("ts", "bigint")]
 
 
 def archive_ts(value: Column) -> Column:
@@ -88,13 +109,14 @@ def archive_ts(value: Column) -> Column:
     return json_ts(parse_message(value))
 
 
-def reject_reason(value: Column) -> Column:
+def reject_reason(value: Column, v: Column | None = None) -> Column:
     """Why a message is not a valid click, checked in order; null for a valid click.
 
     ``null`` (no value), ``not_json`` (not a UTF-8 JSON object), then ``id``, ``url``
-    and ``ts`` for the first field that is missing or of the wrong type.
+    and ``ts`` for the first field that is missing or of the wrong type.  ``v`` is
+    the already parsed message, when there is one.
     """
-    v = parse_message(value)
+    v = parse_message(value) if v is None else v
     is_object = F.schema_of_variant(v).startswith("OBJECT")
     return (
         F.when(value.isNull(), F.lit("null"))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.clicks import archive_ts, decode_click
+from ..functions.clicks import is_click, json_ts, only_clicks, parse_message, raw_click
 from ..functions.times import MS_PER_HOUR, day_bucket
 from .traffic import pv_uv
 
@@ -23,18 +23,20 @@ def archive_clicks(archive: DataFrame, days: Sequence[str] | None = None) -> Dat
     partitioned archive (or row groups of a Parquet copy) at the scan.
     """
     rows = archive if days is None else archive.where(F.col("dt").isin(list(days)))
-    return rows.select("dt", decode_click(F.col("value")).alias("c")).select("dt", "c.*").where(F.col("ts").isNotNull())
+    parsed = rows.select("dt", raw_click(parse_message(F.col("value"))).alias("c"))
+    return parsed.select("dt", F.explode(only_clicks(F.col("c"))).alias("c")).select("dt", "c.*")
 
 
 def day_counts(archive: DataFrame) -> DataFrame:
     """Per ``dt``: lines, valid clicks, distinct users and lines filed under another day."""
-    c = decode_click(F.col("value"))
-    ts = archive_ts(F.col("value"))
-    rows = archive.select(
+    parsed = archive.select("dt", parse_message(F.col("value")).alias("v"))
+    fields = parsed.select("dt", raw_click(F.col("v")).alias("c"), json_ts(F.col("v")).alias("ts"))
+    valid = is_click(F.col("c"))
+    rows = fields.select(
         "dt",
-        c.getField("id").alias("id"),
-        c.getField("ts").isNotNull().alias("valid"),
-        (ts.isNotNull() & (day_bucket(ts) != F.col("dt"))).alias("misfiled"),
+        F.when(valid, F.col("c.id")).alias("id"),
+        valid.alias("valid"),
+        (F.col("ts").isNotNull() & (day_bucket(F.col("ts")) != F.col("dt"))).alias("misfiled"),
     )
     per_user = rows.groupBy("dt", "id").agg(
         F.count(F.lit(1)).alias("lines"),

@@ -38,9 +38,12 @@ def with_seen_max(
 
 
 def watermarks(rows: DataFrame, delay_ms: int, order: Sequence[str] = ("seq",), value: str = "ts",
-               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Add ``watermark`` = (largest earlier ``value``) - delay - 1; null for the first row."""
-    seen = running_aggregate(rows, list(order), value, "max", "_seen", rows_per_bucket=rows_per_bucket)
+               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, initial: int | None = None) -> DataFrame:
+    """Add ``watermark`` = (largest earlier ``value``) - delay - 1; null for the first row.
+
+    ``initial`` is the largest value seen before these rows (an earlier micro-batch).
+    """
+    seen = running_aggregate(rows, list(order), value, "max", "_seen", rows_per_bucket=rows_per_bucket, initial=initial)
     return seen.withColumn("watermark", F.col("_seen") - F.lit(delay_ms + 1)).drop("_seen")
 
 

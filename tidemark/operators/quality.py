@@ -13,15 +13,20 @@ from pyspark.sql import functions as F
 from ..functions.clicks import reject_reason
 from ..functions.times import format_time, record_millis
 from .lines import parsed_lines
-from .records import clicks, distinct_records
+from .records import clicks, once
 
 
 def bad_clicks(records: DataFrame) -> DataFrame:
     """Records that are not valid clicks: ``partition, offset, value, reason``."""
-    rows = distinct_records(records).select(
-        "partition", "offset", F.col("value").cast("string").alias("value"), reject_reason(F.col("value")).alias("reason")
+    parsed = records.select(
+        "topic", "partition", "offset", "value", F.try_parse_json(F.when(F.is_valid_utf8(F.col("value").cast("string")), F.col("value").cast("string"))).alias("v")
     )
-    return rows.where(F.col("reason").isNotNull())
+    rows = parsed.select(
+        "topic", "partition", "offset", F.col("value").cast("string").alias("value"),
+        reject_reason(F.col("value"), F.col("v")).alias("reason"),
+    )
+    bad = rows.select("topic", "partition", "offset", "value", F.explode(F.when(F.col("reason").isNotNull(), F.array("reason"))).alias("reason"))
+    return once(bad).select("partition", "offset", "value", "reason")
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
@@ -31,8 +36,10 @@ def bad_lines(lines: DataFrame) -> DataFrame:
 
 def retry_duplicates(records: DataFrame) -> DataFrame:
     """Messages sent more than once: the same key and value at several positions."""
-    rows = distinct_records(records).where(F.col("value").isNotNull()).select(
-        F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
+    rows = once(
+        records.where(F.col("value").isNotNull()).select(
+            "topic", "partition", "offset", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
+        )
     )
     groups = rows.groupBy("key", "value").agg(F.count(F.lit(1)).alias("copies"))
     return groups.where(F.col("copies") >= 2)
@@ -61,11 +68,11 @@ def partition_lag(records: DataFrame) -> DataFrame:
 
 def time_mismatches(records: DataFrame, zone: str = "UTC") -> DataFrame:
     """Valid clicks whose ``time`` text differs from the text of their ``ts``."""
-    rows = clicks(records).select("partition", "offset", "ts", "time", format_time(F.col("ts"), zone).alias("expected"))
+    rows = clicks(records, "time", "ts").select("partition", "offset", "ts", "time", format_time(F.col("ts"), zone).alias("expected"))
     return rows.where(F.col("time").isNotNull() & (F.col("time") != F.col("expected")))
 
 
 def key_mismatches(records: DataFrame) -> DataFrame:
     """Valid clicks whose record key is missing or differs from the user id."""
-    rows = clicks(records).select("partition", "offset", F.col("key_text").alias("key"), "id")
+    rows = clicks(records, "key_text", "id").select("partition", "offset", F.col("key_text").alias("key"), "id")
     return rows.where(F.col("key").isNull() | (F.col("key") != F.col("id")))

@@ -17,30 +17,56 @@ from ..functions.times import record_millis
 RECORD_KEY = ["topic", "partition", "offset"]
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per record ``(topic, partition, offset)``; exact repeats are dropped."""
-    return records.dropDuplicates(RECORD_KEY)
+def once(rows: DataFrame) -> DataFrame:
+    """One row per record of rows that carry the record key ``(topic, partition, offset)``.
 
+    Copies of a record are identical, so ``distinct`` over the projected columns
+    keeps exactly one row per record.  Project first: the shuffle then carries only
+    the columns a report needs, and a hash aggregate (with a partial step before the
+    shuffle) does the work.
+    """
+    return rows.distinct()
 
-def decoded(records: DataFrame) -> DataFrame:
-    """Every record, plus ``id, url, time, ts`` (null unless a valid click), ``t`` and ``key_text``."""
-    return records.select(
+
+def _raw(records: DataFrame) -> DataFrame:
+    """Records with the message parsed once (``v``) and its typed fields (``c``)."""
+    parsed = records.select(
         "topic",
         "partition",
         "offset",
         record_millis(F.col("timestamp")).alias("t"),
         F.col("key").cast("string").alias("key_text"),
-        C.decode_click(F.col("value")).alias("c"),
+        C.parse_message(F.col("value")).alias("v"),
+    )
+    return parsed.select("topic", "partition", "offset", "t", "key_text", C.raw_click(F.col("v")).alias("c"))
+
+
+def decoded(records: DataFrame) -> DataFrame:
+    """Every record, plus ``id, url, time, ts`` (null unless a valid click), ``t`` and ``key_text``."""
+    c = F.col("c")
+    empty = F.struct(*[F.lit(None).cast(t).alias(n) for n, t in (("id", "string"), ("url", "string"), ("time", "string"), ("ts", "bigint"))])
+    return _raw(records).select(
+        "topic", "partition", "offset", "t", "key_text", F.when(C.is_click(c), c).otherwise(empty).alias("c")
     ).select("topic", "partition", "offset", "t", "key_text", "c.*")
 
 
-def clicks(records: DataFrame) -> DataFrame:
-    """Valid clicks, one per record.
+CLICK_COLUMNS = ("t", "key_text", "id", "url", "time", "ts")
+
 
-    Columns: topic, partition, offset, t (record time, epoch ms), key_text, id, url,
-    time, ts.  Catalyst prunes the columns a caller does not use, down to the scan.
+def clicks(records: DataFrame, *columns: str) -> DataFrame:
+    """Valid clicks, one per record, with the record key and the requested columns.
+
+    Columns to choose from: t (record time, epoch ms), key_text, id, url, time, ts;
+    all of them by default.  Copies of a record are identical rows, so a
+    ``distinct`` over the key and the chosen columns removes them; it runs as a hash
+    aggregate with a partial step before the shuffle, and the shuffle carries only
+    the chosen columns.
     """
-    return distinct_records(decoded(records).where(F.col("ts").isNotNull()))
+    wanted = list(columns or CLICK_COLUMNS)
+    valid = _raw(records).select(
+        "topic", "partition", "offset", "t", "key_text", F.explode(C.only_clicks(F.col("c"))).alias("c")
+    ).select("topic", "partition", "offset", "t", "key_text", "c.*")
+    return valid.select(*RECORD_KEY, *wanted).distinct()
 
 
 def archivable(records: DataFrame) -> DataFrame:
@@ -49,5 +75,7 @@ def archivable(records: DataFrame) -> DataFrame:
     Columns: topic, partition, offset, value (the message text as received), ts.
     """
     text = C.message_text(F.col("value"))
-    rows = records.select("topic", "partition", "offset", text.alias("value"), C.archive_ts(F.col("value")).alias("ts"))
-    return distinct_records(rows.where(F.col("ts").isNotNull()))
+    parsed = records.select("topic", "partition", "offset", text.alias("value"), F.try_parse_json(text).alias("v"))
+    rows = parsed.select("topic", "partition", "offset", "value", C.json_ts(F.col("v")).alias("ts"))
+    kept = rows.select("topic", "partition", "offset", "value", F.explode(F.when(F.col("ts").isNotNull(), F.array("ts"))).alias("ts"))
+    return kept.distinct()

@@ -56,12 +56,14 @@ def running_aggregate(
     keys: Sequence[str] = (),
     inclusive: bool = False,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    initial: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = aggregate ``how`` ('max' or 'sum') of ``value`` over earlier rows.
 
     Rows are ordered by ``order`` (a total order within ``keys``; the first column must
-    be numeric).  ``inclusive`` also counts the row itself.  For 'max' the result is
-    null when no row precedes; for 'sum' it is 0.
+    be numeric).  ``inclusive`` also counts the row itself.  ``initial`` is the
+    aggregate of rows before all of these (say, an earlier micro-batch).  For 'max'
+    the result is null when nothing precedes; for 'sum' it is 0.
     """
     agg = _AGGREGATES[how]
     keys = list(keys)
@@ -81,10 +83,11 @@ def running_aggregate(
         Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, upto)
     )
     joined = rows.join(carry, part, "inner")
+    start = F.lit(initial).cast("bigint")
     if how == "max":
-        result = F.greatest(F.col(_CARRY), within)
+        result = F.greatest(start, F.col(_CARRY), within)
     else:
-        result = F.coalesce(F.col(_CARRY), F.lit(0)) + F.coalesce(within, F.lit(0))
+        result = F.coalesce(start, F.lit(0)) + F.coalesce(F.col(_CARRY), F.lit(0)) + F.coalesce(within, F.lit(0))
     return joined.withColumn(out, result).drop(_BUCKET, "_value", _CARRY)
 
 

@@ -35,7 +35,7 @@ def sql_text(name: str) -> str:
 
 def click_table(records: DataFrame, delay_ms: int = DELAY_MS, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Valid clicks with ``time_ltz`` and the arrival watermark ``watermark_ms``."""
-    rows = clicks(records).select("partition", "offset", "t", "id", "url", "time", "ts")
+    rows = clicks(records, "t", "id", "url", "time", "ts").select("partition", "offset", "t", "id", "url", "time", "ts")
     marked = watermarks(rows, delay_ms, order=("t", "partition", "offset"), rows_per_bucket=rows_per_bucket)
     return marked.select(
         "partition", "offset", "id", "url", "time", "ts", event_time(F.col("ts")).alias("time_ltz"),

@@ -17,15 +17,15 @@ from .functions.times import format_time as format_time_of
 from .functions.times import window_start
 from .operators import approx, archive, changelog as changes, lateness, quality, traffic, words
 from .operators.lines import parsed_lines, valid_lines
-from .operators.records import clicks, decoded, distinct_records, archivable
+from .operators.records import archivable, clicks, decoded, once
 from .plans import click_table as table
 from .sources import tables
 
 TEN_SECONDS = 10_000
 
 
-def _clicks(spark: SparkSession, folder: str) -> DataFrame:
-    return clicks(tables.click_records(spark, folder))
+def _clicks(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return clicks(tables.click_records(spark, folder), *columns)
 
 
 def _classified(spark: SparkSession, folder: str, **kw) -> DataFrame:
@@ -37,27 +37,27 @@ def _classified(spark: SparkSession, folder: str, **kw) -> DataFrame:
 
 def user_page_views(spark: SparkSession, folder: str) -> DataFrame:
     """Views per 10-second record-time window, user and page."""
-    return traffic.user_page_views(_clicks(spark, folder), "t", TEN_SECONDS)
+    return traffic.user_page_views(_clicks(spark, folder, "t", "id", "url"), "t", TEN_SECONDS)
 
 
 def user_views(spark: SparkSession, folder: str) -> DataFrame:
     """Views per 10-second record-time window and user."""
-    return traffic.user_views(_clicks(spark, folder), "t", TEN_SECONDS)
+    return traffic.user_views(_clicks(spark, folder, "t", "id"), "t", TEN_SECONDS)
 
 
 def page_views(spark: SparkSession, folder: str) -> DataFrame:
     """Views per 10-second record-time window and page."""
-    return traffic.page_views(_clicks(spark, folder), "t", TEN_SECONDS)
+    return traffic.page_views(_clicks(spark, folder, "t", "url"), "t", TEN_SECONDS)
 
 
 def site_pv(spark: SparkSession, folder: str) -> DataFrame:
     """Site page views per 10-second record-time window."""
-    return traffic.site_pv(_clicks(spark, folder), "t", TEN_SECONDS)
+    return traffic.site_pv(_clicks(spark, folder, "t"), "t", TEN_SECONDS)
 
 
 def site_uv(spark: SparkSession, folder: str) -> DataFrame:
     """Exact site unique visitors per 10-second record-time window."""
-    return traffic.site_uv(_clicks(spark, folder), "t", TEN_SECONDS)
+    return traffic.site_uv(_clicks(spark, folder, "t", "id"), "t", TEN_SECONDS)
 
 
 # SQL over the click table (event time = ts, 10 s watermark).
@@ -94,7 +94,7 @@ def json_stream_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def running_total(spark: SparkSession, folder: str) -> DataFrame:
     """The final value of the running count of all valid clicks."""
-    return _clicks(spark, folder).agg(F.count(F.lit(1)).alias("cnt"))
+    return _clicks(spark, folder, "ts").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 # Event-time summaries.
@@ -102,47 +102,47 @@ def running_total(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_pv_uv(spark: SparkSession, folder: str) -> DataFrame:
     """Page views and exact unique visitors per hour of event time."""
-    return traffic.pv_uv(_clicks(spark, folder), MS_PER_HOUR, "ts")
+    return traffic.pv_uv(_clicks(spark, folder, "id", "ts"), MS_PER_HOUR, "ts")
 
 
 def daily_pv_uv(spark: SparkSession, folder: str) -> DataFrame:
     """Page views and exact unique visitors per UTC day."""
-    return traffic.daily_pv_uv(_clicks(spark, folder))
+    return traffic.daily_pv_uv(_clicks(spark, folder, "id", "ts"))
 
 
 def page_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """Views and exact distinct users per hour and page."""
-    return traffic.page_unique_visitors(_clicks(spark, folder), MS_PER_HOUR)
+    return traffic.page_unique_visitors(_clicks(spark, folder, "id", "url", "ts"), MS_PER_HOUR)
 
 
 def window_top_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The three most viewed pages of each hour."""
-    return traffic.window_top_pages(_clicks(spark, folder), 3, MS_PER_HOUR)
+    return traffic.window_top_pages(_clicks(spark, folder, "url", "ts"), 3, MS_PER_HOUR)
 
 
 def product_views(spark: SparkSession, folder: str) -> DataFrame:
     """Views and distinct viewers per product."""
-    return traffic.product_views(_clicks(spark, folder))
+    return traffic.product_views(_clicks(spark, folder, "id", "url"))
 
 
 def daily_top_users(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most active users of each UTC day."""
-    return traffic.daily_top_users(_clicks(spark, folder), 10)
+    return traffic.daily_top_users(_clicks(spark, folder, "id", "ts"), 10)
 
 
 def approx_site_uv(spark: SparkSession, folder: str) -> DataFrame:
     """Exact page views and approximate unique visitors per hour."""
-    return approx.approx_site_uv(_clicks(spark, folder))
+    return approx.approx_site_uv(_clicks(spark, folder, "id", "ts"))
 
 
 def approx_page_uv(spark: SparkSession, folder: str) -> DataFrame:
     """Exact views and approximate distinct users per hour and page."""
-    return approx.approx_page_uv(_clicks(spark, folder))
+    return approx.approx_page_uv(_clicks(spark, folder, "id", "url", "ts"))
 
 
 def approx_event_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quantiles of record time minus event time."""
-    return approx.lag_quantiles(_clicks(spark, folder))
+    return approx.lag_quantiles(_clicks(spark, folder, "t", "ts"))
 
 
 # Record-level views of the topic.
@@ -150,34 +150,36 @@ def approx_event_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def click_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each record once, with key and value as text."""
-    rows = distinct_records(tables.click_records(spark, folder))
-    return rows.select(
+    rows = tables.click_records(spark, folder).select(
         "topic", "partition", "offset",
         F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"), "timestamp",
     )
+    return once(rows)
 
 
 def topic_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Every record with its key beside the decoded click (nulls when not a click)."""
-    rows = distinct_records(decoded(tables.click_records(spark, folder)))
-    return rows.select("partition", "offset", F.col("key_text").alias("key"), "id", "url", "time", "ts")
+    rows = decoded(tables.click_records(spark, folder)).select(
+        "topic", "partition", "offset", F.col("key_text").alias("key"), "id", "url", "time", "ts"
+    )
+    return once(rows).drop("topic")
 
 
 def parse_json_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Every record decoded, with ``bad`` set for messages that are not clicks."""
-    rows = distinct_records(decoded(tables.click_records(spark, folder)))
-    return rows.select("partition", "offset", "id", "url", "time", "ts", F.col("ts").isNull().alias("bad"))
+    rows = decoded(tables.click_records(spark, folder)).select("topic", "partition", "offset", "id", "url", "time", "ts")
+    return once(rows).select("partition", "offset", "id", "url", "time", "ts", F.col("ts").isNull().alias("bad"))
 
 
 def normalize_url(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid click's URL and its page (the URL without the query string)."""
-    return _clicks(spark, folder).select("partition", "offset", "url", C.page(F.col("url")).alias("page"))
+    return _clicks(spark, folder, "url").select("partition", "offset", "url", C.page(F.col("url")).alias("page"))
 
 
 def tumbling_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Valid clicks with their 10-second event-time window bounds."""
     ws = window_start(F.col("ts"), TEN_SECONDS)
-    return _clicks(spark, folder).select(
+    return _clicks(spark, folder, "id", "url", "ts").select(
         "id", "url", "ts", ws.alias("window_start"), (ws + F.lit(TEN_SECONDS)).alias("window_end"),
         (ws + F.lit(TEN_SECONDS - 1)).alias("window_time"),
     )
@@ -191,16 +193,16 @@ def day_bucket(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame
 
 def encode_json_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Valid clicks encoded back into compact JSON."""
-    return _clicks(spark, folder).select(
+    return _clicks(spark, folder, "id", "url", "time", "ts").select(
         "partition", "offset", C.encode_click(F.col("id"), F.col("url"), F.col("time"), F.col("ts")).alias("json")
     )
 
 
 def record_time_watermark(spark: SparkSession, folder: str, delay_ms: int = 3_000) -> DataFrame:
     """Each record with the watermark from record times before it."""
-    rows = distinct_records(tables.click_records(spark, folder)).select(
-        "partition", "offset", F.unix_millis("timestamp").alias("t")
-    )
+    rows = once(tables.click_records(spark, folder).select(
+        "topic", "partition", "offset", F.unix_millis("timestamp").alias("t")
+    ))
     marked = lateness.watermarks(rows, delay_ms, order=("t", "partition", "offset"), value="t")
     return marked.select("partition", "offset", "t", "watermark")
 

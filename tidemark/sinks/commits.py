@@ -1,0 +1,110 @@
+"""Exactly-once outputs for ``foreachBatch``.
+
+``foreachBatch`` may run a micro-batch again after a failure, with the same batch
+id and the same input.  Each run of a batch writes its outputs into fresh folders
+named by batch id and attempt, and then records them in a commit file
+``_commits/<batch id>.json``.  Readers only read what a commit file names, and a
+batch that already has a commit file is skipped.  A stop at any point, also between
+writing and committing, therefore loses and repeats nothing, and no file is ever
+deleted or overwritten.  This is the same bookkeeping Spark's own file sink keeps in
+its ``_spark_metadata`` log.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+class BatchLog:
+    """The commit files of one job's outputs under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        jvm = spark._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self._io = jvm.org.apache.commons.io.IOUtils
+        self.fs = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _commit_file(self, batch_id: int):
+        return self._path(f"{self.root}/_commits/{batch_id:020d}.json")
+
+    def _read(self, path) -> dict:
+        stream = self.fs.open(path)
+        try:
+            return json.loads(self._io.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def get(self, batch_id: int) -> dict | None:
+        """The commit record of a batch, or None when it never committed."""
+        path = self._commit_file(batch_id)
+        return self._read(path) if self.fs.exists(path) else None
+
+    def attempt_dir(self, label: str, batch_id: int) -> str:
+        """A fresh folder for one attempt at writing ``label`` for a batch."""
+        return f"{self.root}/{label}/batch={batch_id:020d}-{uuid.uuid4().hex[:12]}"
+
+    def commit(self, batch_id: int, record: dict) -> None:
+        """Record a batch as done; its outputs become visible to readers."""
+        final = self._commit_file(batch_id)
+        temp = self._path(f"{self.root}/_commits/.{batch_id:020d}-{uuid.uuid4().hex[:8]}.tmp")
+        out = self.fs.create(temp, False)
+        try:
+            out.write(bytearray(json.dumps({"batch_id": batch_id, **record}).encode("utf-8")))
+        finally:
+            out.close()
+        if self.fs.exists(final) or not self.fs.rename(temp, final):
+            raise RuntimeError(f"batch {batch_id} was committed twice under {self.root}")
+
+    def records(self) -> list[dict]:
+        """All commit records, in batch order."""
+        folder = self._path(f"{self.root}/_commits")
+        if not self.fs.exists(folder):
+            return []
+        names = sorted(
+            s.getPath().getName() for s in self.fs.listStatus(folder) if s.getPath().getName().endswith(".json")
+        )
+        return [self._read(self._path(f"{self.root}/_commits/{n}")) for n in names]
+
+    def last(self) -> dict | None:
+        found = self.records()
+        return found[-1] if found else None
+
+    def paths(self, label: str) -> list[str]:
+        return [r["outputs"][label] for r in self.records() if label in r.get("outputs", {})]
+
+    def read(self, label: str, schema: StructType) -> DataFrame:
+        """Everything committed under ``label`` as one DataFrame."""
+        paths = self.paths(label)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+
+def write_once(
+    log: BatchLog,
+    batch_id: int,
+    outputs: Callable[[], dict[str, DataFrame]],
+    state: Callable[[], dict] | None = None,
+) -> bool:
+    """Write a batch's labelled outputs and commit them, unless the batch already committed.
+
+    ``outputs`` builds the DataFrames lazily, so a skipped batch computes nothing.
+    ``state`` may add values to carry into the next batch (read back with
+    :meth:`BatchLog.last`).  Returns whether the batch was written now.
+    """
+    if log.get(batch_id) is not None:
+        return False
+    written = {}
+    for label, df in outputs().items():
+        path = log.attempt_dir(label, batch_id)
+        df.write.parquet(path)
+        written[label] = path
+    log.commit(batch_id, {"outputs": written, **(state() if state else {})})
+    return True
