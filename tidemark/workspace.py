@@ -7,21 +7,28 @@ temporary folder), one fresh sub-folder per run.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; fails when none is configured."""
+    """The session's shared checkpoint folder.
+
+    Read from ``spark.checkpoint.dir`` (or the SparkContext's checkpoint folder).
+    When neither is set and Spark runs in local mode, a fresh temporary folder is
+    set as the checkpoint folder; on a cluster an unset folder is an error.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None)
+    context = getattr(spark, "sparkContext", None)
+    if not folder and context is not None:
+        folder = context.getCheckpointDir()
     if not folder:
-        try:
-            folder = spark.sparkContext.getCheckpointDir()
-        except Exception:  # Spark Connect sessions have no SparkContext
-            folder = None
-    if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
+        if context is None or not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
