@@ -29,6 +29,23 @@ LINES = StructType([StructField("seq", LongType()), StructField("line", StringTy
 ARCHIVE = StructType([StructField("value", StringType()), StructField("dt", StringType())])
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition a scan that yields fewer splits than the cluster has task slots.
+
+    A table stored as one large row group is read by a single task, which would then
+    also do all the decoding.  Large inputs have many splits and are left alone, so
+    no shuffle is added at scale; when ``keys`` are the columns a later aggregate
+    groups by, that aggregate reuses this partitioning instead of shuffling again.
+    """
+    context = getattr(df.sparkSession, "sparkContext", None)
+    if context is None:
+        return df
+    slots = context.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, *keys) if keys else df.repartition(slots)
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -40,19 +57,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def click_records(spark: SparkSession, folder: str) -> DataFrame:
     """Raw click records: the click topic as a table of Kafka-shaped rows."""
-    return spark.read.schema(ENVELOPE).parquet(table_path(folder, "click_records"))
+    return spread(spark.read.schema(ENVELOPE).parquet(table_path(folder, "click_records")), "topic", "partition", "offset")
 
 
 def click_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Comma-separated click lines ``(seq, line)`` in arrival order ``seq``."""
-    return spark.read.schema(LINES).parquet(table_path(folder, "click_lines"))
+    return spread(spark.read.schema(LINES).parquet(table_path(folder, "click_lines")))
 
 
 def text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Free text ``(seq, line)``."""
-    return spark.read.schema(LINES).parquet(table_path(folder, "text_lines"))
+    return spread(spark.read.schema(LINES).parquet(table_path(folder, "text_lines")))
 
 
 def click_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archived raw JSON clicks ``(value, dt)``."""
-    return spark.read.schema(ARCHIVE).parquet(table_path(folder, "click_archive"))
+    return spread(spark.read.schema(ARCHIVE).parquet(table_path(folder, "click_archive")))
