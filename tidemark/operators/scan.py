@@ -41,9 +41,9 @@ def add_bucket(df: DataFrame, lead: str, rows_per_bucket: int) -> DataFrame:
     )
     buckets = F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(rows_per_bucket)))
     width = F.greatest(F.lit(1.0), F.ceil((F.col("hi") - F.col("lo") + F.lit(1)).cast("double") / buckets))
-    lo = stats.select(F.col("lo")).scalar()
-    w = stats.select(width.cast("double")).scalar()
-    return df.withColumn(_BUCKET, F.floor((F.col(lead) - lo).cast("double") / w).cast("long"))
+    # One scalar subquery for both numbers, so the statistics pass runs once.
+    shape = stats.select(F.struct(F.col("lo").alias("lo"), width.cast("double").alias("w"))).scalar()
+    return df.withColumn(_BUCKET, F.floor((F.col(lead) - shape["lo"]).cast("double") / shape["w"]).cast("long"))
 
 
 def running_aggregate(
@@ -82,7 +82,10 @@ def running_aggregate(
     within = agg("_value").over(
         Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, upto)
     )
-    joined = rows.join(carry, part, "inner")
+    # A left join: an inner join would infer a not-null filter on the bucket and push
+    # it into this branch only, which stops Spark from sharing the input's exchange
+    # between the bucket totals and the rows.  Every bucket has a carry row anyway.
+    joined = rows.join(carry, part, "left")
     start = F.lit(initial).cast("bigint")
     if how == "max":
         result = F.greatest(start, F.col(_CARRY), within)
