@@ -108,3 +108,8 @@ def test_custom_sink_receives_every_good_line(spark, parts, small_dir):
 
 def _local(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
+
+
+def test_late_click_job_stream_equals_batch(spark, parts, small_dir):
+    lines = line_sources.line_stream(spark, parts, "click_lines", files_per_trigger=1)
+    _same(jobs.late_click_job(spark, lines), reports.late_click_job(spark, small_dir))

@@ -31,10 +31,14 @@ ON_TIME, ALLOWED_LATE, TOO_LATE = "on_time", "allowed_late", "too_late"
 
 
 def with_seen_max(
-    rows: DataFrame, order: Sequence[str] = ("seq",), rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+    rows: DataFrame, order: Sequence[str] = ("seq",), rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    initial: int | None = None,
 ) -> DataFrame:
-    """Add ``seen_max``: the largest ``ts`` of all rows before this one in ``order``."""
-    return running_aggregate(rows, list(order), "ts", "max", "seen_max", rows_per_bucket=rows_per_bucket)
+    """Add ``seen_max``: the largest ``ts`` of all rows before this one in ``order``.
+
+    ``initial`` is the largest ``ts`` seen before all of these rows (earlier micro-batches).
+    """
+    return running_aggregate(rows, list(order), "ts", "max", "seen_max", rows_per_bucket=rows_per_bucket, initial=initial)
 
 
 def watermarks(rows: DataFrame, delay_ms: int, order: Sequence[str] = ("seq",), value: str = "ts",
@@ -55,9 +59,10 @@ def classify(
     lateness_ms: int = 2_000,
     order: Sequence[str] = ("seq",),
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    initial: int | None = None,
 ) -> DataFrame:
     """Add ``window_start``, ``window_end``, ``seen_max`` and ``class`` to rows with ``ts``."""
-    seen = with_seen_max(rows, order, rows_per_bucket)
+    seen = with_seen_max(rows, order, rows_per_bucket, initial)
     ws = window_start(F.col("ts"), size_ms)
     we = ws + F.lit(size_ms)
     m = F.col("seen_max")
@@ -168,3 +173,25 @@ def render_report_lines(counts: DataFrame) -> DataFrame:
         F.col("cnt").cast("string"),
     )
     return counts.select("window_start", "id", text.alias("text"))
+
+
+def labelled_outputs(classified: DataFrame, watched: Sequence[str] = ("wu",), size_ms: int = 10_000) -> DataFrame:
+    """Firings (``result``), too-late rows (``late``) and watched-user rows (``warn``) as one table.
+
+    Columns ``output, seq, window_start, window_end, id, cnt, firing``: ``seq`` is null on
+    result rows, ``cnt`` on the others, ``firing`` on late rows.
+    """
+    fired = firings(classified).select(
+        F.lit("result").alias("output"), F.lit(None).cast("long").alias("seq"),
+        "window_start", "window_end", "id", "cnt", "firing",
+    )
+    late = classified.where(F.col("class") == TOO_LATE).select(
+        F.lit("late").alias("output"), "seq", "window_start", "window_end", "id",
+        F.lit(None).cast("long").alias("cnt"), F.lit(None).cast("int").alias("firing"),
+    )
+    warn = watched_rows(classified, watched).select(
+        F.lit("warn").alias("output"), "seq", "window_start",
+        (F.col("window_start") + F.lit(size_ms)).alias("window_end"), "id",
+        F.lit(None).cast("long").alias("cnt"), "firing",
+    )
+    return fired.unionByName(late).unionByName(warn)

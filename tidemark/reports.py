@@ -309,22 +309,8 @@ def late_rate_by_window(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_click_job(spark: SparkSession, folder: str, watched: tuple[str, ...] = ("wu",)) -> DataFrame:
-    """Firings, too-late rows and watched-user rows as one labelled result."""
-    classified = _classified(spark, folder).persist()
-    fired = lateness.firings(classified).select(
-        F.lit("result").alias("output"), F.lit(None).cast("long").alias("seq"),
-        "window_start", "window_end", "id", "cnt", "firing",
-    )
-    late = classified.where(F.col("class") == lateness.TOO_LATE).select(
-        F.lit("late").alias("output"), "seq", "window_start", "window_end", "id",
-        F.lit(None).cast("long").alias("cnt"), F.lit(None).cast("int").alias("firing"),
-    )
-    warn = lateness.watched_rows(classified, watched).select(
-        F.lit("warn").alias("output"), "seq", "window_start",
-        (F.col("window_start") + F.lit(TEN_SECONDS)).alias("window_end"), "id",
-        F.lit(None).cast("long").alias("cnt"), "firing",
-    )
-    return fired.unionByName(late).unionByName(warn)
+    """Firings, too-late rows and watched-user rows as one labelled result (batch form)."""
+    return lateness.labelled_outputs(_classified(spark, folder), watched)
 
 
 def changelog(spark: SparkSession, folder: str, block_rows: int = 1000) -> DataFrame:

@@ -18,12 +18,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from ..functions import clicks as C
 from ..functions.times import day_bucket, record_millis
 from ..operators import lateness, traffic
-from ..operators.lines import valid_lines
+from ..operators.lines import parsed_lines, valid_lines
 from ..operators.words import tokenize
 from ..plans import click_table as table
 from ..sinks import archive as days
@@ -34,6 +34,12 @@ from ..sources import topics
 from ..workspace import new_run_dir
 
 TEN_SECONDS = 10_000
+_TYPES = {"bigint": LongType(), "int": IntegerType(), "string": StringType()}
+
+
+def _schema(spec: str) -> StructType:
+    """A schema from ``"name type, ..."`` with the simple types used here."""
+    return StructType([StructField(n, _TYPES[t]) for n, t in (f.split() for f in spec.split(","))])
 
 
 def run_stream(writer, checkpoint: str, trigger: dict | None = None) -> None:
@@ -234,6 +240,64 @@ def click_sql_job(spark: SparkSession, records: DataFrame, run: str | None = Non
     return counts.select(F.lit("+I").alias("op"), "window_start", "window_end", "id", "cnt")
 
 
+# Late data on a line stream.
+
+_CLASSIFIED = _schema(
+    "seq bigint, id string, url string, ts bigint, window_start bigint, window_end bigint, seen_max bigint, class string"
+)
+
+
+def late_click_job(
+    spark: SparkSession,
+    lines: DataFrame,
+    run: str | None = None,
+    *,
+    watched: tuple[str, ...] = ("wu",),
+    size_ms: int = TEN_SECONDS,
+    delay_ms: int = 3_000,
+    lateness_ms: int = 2_000,
+) -> DataFrame:
+    """Per-user window counts with a delay and allowed lateness, over a stream of click lines.
+
+    Each micro-batch sets bad lines aside (table ``bad``) and classes its good lines
+    in arrival order, starting from the largest event time of earlier batches (kept
+    in the commit log), into table ``classified``.  From the committed rows the job
+    writes its outputs as tables of their own under ``<run>/outputs``: ``result``
+    (firings), ``late`` (too-late rows), ``warn`` (watched users' rows at each
+    firing) and ``lines`` (firings rendered as report text).  Returns the union of
+    result, late and warn.
+    """
+    run = run or new_run_dir(spark, "late_clicks")
+    log = BatchLog(spark, f"{run}/batches")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        previous = log.last()
+        carry = previous.get("seen_max") if previous else None
+        good = batch.where(F.col("reason").isNull()).select("seq", "id", "url", "ts")
+        classified = lateness.classify(
+            good, size_ms=size_ms, delay_ms=delay_ms, lateness_ms=lateness_ms, initial=carry
+        ).select(*_CLASSIFIED.fieldNames())
+        bad = batch.where(F.col("reason").isNotNull()).select("seq", "line", "reason")
+        top = good.agg(F.max("ts")).first()[0]
+        known = [x for x in (carry, top) if x is not None]
+        write_once(log, batch_id, lambda: {"classified": classified, "bad": bad},
+                   lambda: {"seen_max": max(known) if known else None})
+
+    run_stream(parsed_lines(lines).writeStream.foreachBatch(_batches(run, handle)), f"{run}/checkpoint")
+    classified = log.read("classified", _CLASSIFIED)
+    result = lateness.labelled_outputs(classified, watched, size_ms)
+    out = f"{run}/outputs"
+    for label in ("result", "late", "warn"):
+        result.where(F.col("output") == label).drop("output").write.parquet(f"{out}/{label}")
+    fired = spark.read.parquet(f"{out}/result")
+    lateness.render_report_lines(fired).write.parquet(f"{out}/lines")
+    return (
+        fired.select(F.lit("result").alias("output"), "seq", "window_start", "window_end", "id", "cnt", "firing")
+        .unionByName(spark.read.parquet(f"{out}/late").select(F.lit("late").alias("output"), "*"))
+        .unionByName(spark.read.parquet(f"{out}/warn").select(F.lit("warn").alias("output"), "*"))
+    )
+
+
 # Word counts on a stream.
 
 _WORDS = StructType([StructField("word", StringType()), StructField("cnt", LongType())])
@@ -363,8 +427,8 @@ def labelled_fanout_job(spark: SparkSession, records: DataFrame, run: str | None
 
     run_stream(once.writeStream.foreachBatch(_batches(run, handle)), f"{run}/checkpoint")
     decoded_schema = "partition int, offset bigint, id string, url string, ts bigint"
-    decoded = log.read("decoded", StructType.fromDDL(decoded_schema))
-    raw = log.read("raw", StructType.fromDDL("partition int, offset bigint, raw string"))
+    decoded = log.read("decoded", _schema(decoded_schema))
+    raw = log.read("raw", _schema("partition int, offset bigint, raw string"))
     none_s, none_l = F.lit(None).cast("string"), F.lit(None).cast("bigint")
     return decoded.select(F.lit("decoded").alias("output"), "partition", "offset", "id", "url", "ts", none_s.alias("raw")).unionByName(
         raw.select(F.lit("raw").alias("output"), "partition", "offset", none_s.alias("id"), none_s.alias("url"), none_l.alias("ts"), "raw")

@@ -82,6 +82,11 @@ def topic_values(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.topic_values_job(spark, _records(spark, folder))
 
 
+def late_click_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The late-data job over the click lines replayed as a stream."""
+    return jobs.late_click_job(spark, jobs.replayed_lines(spark, folder, "click_lines"))
+
+
 def stream_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     """Running word counts over the text lines replayed as a stream."""
     return jobs.stream_word_count_job(spark, jobs.replayed_lines(spark, folder, "text_lines"))
