@@ -113,3 +113,7 @@ def _local(path: str) -> str:
 def test_late_click_job_stream_equals_batch(spark, parts, small_dir):
     lines = line_sources.line_stream(spark, parts, "click_lines", files_per_trigger=1)
     _same(jobs.late_click_job(spark, lines), reports.late_click_job(spark, small_dir))
+
+
+def test_running_total_stream_equals_batch(spark, parts, small_dir):
+    _same(jobs.running_total_job(spark, _records(spark, parts)), reports.running_total(spark, small_dir))

@@ -53,6 +53,14 @@ def day_bucket(ts: Column, zone: str = "UTC") -> Column:
     return F.date_format(wall_clock(ts, zone), "yyyyMMdd")
 
 
+def day_of_time_text(time: Column) -> Column:
+    """``yyyyMMdd`` from the date part of wall-clock text ``yyyy-MM-dd HH:mm:ss...``.
+
+    Files a message under the day its producer wrote, not the day of ``ts``.
+    """
+    return F.regexp_replace(F.substring(time, 1, 10), "-", "")
+
+
 def utc_day_number(ts: Column) -> Column:
     """Days since 1970-01-01 of epoch millis ``ts`` in UTC; cheap to group on."""
     return F.floor(ts / F.lit(MS_PER_DAY))

@@ -298,6 +298,27 @@ def late_click_job(
     )
 
 
+# A running total.
+
+
+def running_total_job(spark: SparkSession, records: DataFrame, run: str | None = None) -> DataFrame:
+    """One growing count of valid clicks: each micro-batch commits the total so far.
+
+    The count lives in the streaming aggregation's state (``update`` mode emits the
+    new total after every batch that changed it).  Returns the last committed total.
+    """
+    run = run or new_run_dir(spark, "running_total")
+    log = BatchLog(spark, f"{run}/out")
+    totals = _click_rows(records).groupBy().agg(F.count(F.lit(1)).alias("cnt"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_once(log, batch_id, lambda: {"total": batch.withColumn("batch_id", F.lit(batch_id).cast("long"))})
+
+    run_stream(totals.writeStream.outputMode("update").foreachBatch(_batches(run, handle)), f"{run}/checkpoint")
+    committed = log.read("total", _schema("cnt bigint, batch_id bigint"))
+    return committed.orderBy(F.desc("batch_id")).limit(1).select("cnt")
+
+
 # Word counts on a stream.
 
 _WORDS = StructType([StructField("word", StringType()), StructField("cnt", LongType())])

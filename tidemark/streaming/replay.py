@@ -33,6 +33,11 @@ def pv_uv_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.pv_uv_job(spark, _records(spark, folder))
 
 
+def running_total(spark: SparkSession, folder: str) -> DataFrame:
+    """The running count of valid clicks over the replayed click topic; its final value."""
+    return jobs.running_total_job(spark, _records(spark, folder))
+
+
 def click_sql_job(spark: SparkSession, folder: str) -> DataFrame:
     """The windowed SQL job over the replayed click topic."""
     return jobs.click_sql_job(spark, _records(spark, folder))
