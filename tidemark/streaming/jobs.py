@@ -216,7 +216,7 @@ def click_sql_job(spark: SparkSession, records: DataFrame, run: str | None = Non
     table.register_click_stream(stream, "click_stream", f"{delay_ms // 1000} seconds")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = log.last()
+        previous = log.get(batch_id - 1)  # micro-batch ids are consecutive
         carry = previous.get("seen_max") if previous else None
         rows = batch.select("partition", "offset", "t", "id", "url", "time", "ts")
         marked = lateness.watermarks(rows, delay_ms, order=("t", "partition", "offset"), initial=carry)
@@ -271,7 +271,7 @@ def late_click_job(
     log = BatchLog(spark, f"{run}/batches")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = log.last()
+        previous = log.get(batch_id - 1)  # micro-batch ids are consecutive
         carry = previous.get("seen_max") if previous else None
         good = batch.where(F.col("reason").isNull()).select("seq", "id", "url", "ts")
         classified = lateness.classify(
