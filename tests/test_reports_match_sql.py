@@ -5,15 +5,21 @@ from __future__ import annotations
 import pytest
 
 from tidemark import reports, sql
+from tidemark.streaming import replay
 
 from .compare import diff, duck_rows
 
 NAMES = sql.available()
 
 
+def job(name):
+    """The report of that name, or the replayed streaming job when it is one."""
+    return getattr(replay, name, None) or getattr(reports, name)
+
+
 @pytest.mark.parametrize("name", NAMES)
 def test_report_matches_sql_on_odd_tables(spark, odd_dir, name):
-    got = getattr(reports, name)(spark, odd_dir).collect()
+    got = job(name)(spark, odd_dir).collect()
     want = duck_rows(odd_dir, sql.statement(name))
     problem = diff(got, want)
     assert not problem, problem
@@ -21,7 +27,7 @@ def test_report_matches_sql_on_odd_tables(spark, odd_dir, name):
 
 @pytest.mark.parametrize("name", NAMES)
 def test_report_matches_sql_on_small_tables(spark, small_dir, name):
-    got = getattr(reports, name)(spark, small_dir).collect()
+    got = job(name)(spark, small_dir).collect()
     want = duck_rows(small_dir, sql.statement(name))
     problem = diff(got, want)
     assert not problem, problem

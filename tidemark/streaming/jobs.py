@@ -316,7 +316,7 @@ def running_total_job(spark: SparkSession, records: DataFrame, run: str | None =
 
     run_stream(totals.writeStream.outputMode("update").foreachBatch(_batches(run, handle)), f"{run}/checkpoint")
     committed = log.read("total", _schema("cnt bigint, batch_id bigint"))
-    return committed.orderBy(F.desc("batch_id")).limit(1).select("cnt")
+    return committed.agg(F.max_by("cnt", "batch_id").alias("cnt")).where(F.col("cnt").isNotNull())
 
 
 # Word counts on a stream.
