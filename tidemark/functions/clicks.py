@@ -70,9 +70,15 @@ def json_ts(v: Column) -> Column:
     )
 
 
-def raw_click(v: Column) -> Column:
-    """Struct ``<id, url, time, ts>`` of a parsed message, each field null when missing or mistyped."""
-    return F.struct(json_id(v).alias("id"), json_url(v).alias("url"), json_time(v).alias("time"), json_ts(v).alias("ts"))
+def raw_click(v: Column, with_time: bool = True) -> Column:
+    """Struct ``<id, url, time, ts>`` of a parsed message, each field null when missing or mistyped.
+
+    ``with_time=False`` leaves ``time`` out, saving its extraction where it is not used.
+    """
+    fields = [json_id(v).alias("id"), json_url(v).alias("url")]
+    if with_time:
+        fields.append(json_time(v).alias("time"))
+    return F.struct(*fields, json_ts(v).alias("ts"))
 
 
 def is_click(c: Column) -> Column:

@@ -28,7 +28,7 @@ def once(rows: DataFrame) -> DataFrame:
     return rows.distinct()
 
 
-def _raw(records: DataFrame) -> DataFrame:
+def _raw(records: DataFrame, with_time: bool = True) -> DataFrame:
     """Records with the message parsed once (``v``) and its typed fields (``c``)."""
     parsed = records.select(
         "topic",
@@ -38,7 +38,7 @@ def _raw(records: DataFrame) -> DataFrame:
         F.col("key").cast("string").alias("key_text"),
         C.parse_message(F.col("value")).alias("v"),
     )
-    return parsed.select("topic", "partition", "offset", "t", "key_text", C.raw_click(F.col("v")).alias("c"))
+    return parsed.select("topic", "partition", "offset", "t", "key_text", C.raw_click(F.col("v"), with_time).alias("c"))
 
 
 def decoded(records: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def clicks(records: DataFrame, *columns: str) -> DataFrame:
     the chosen columns.
     """
     wanted = list(columns or CLICK_COLUMNS)
-    valid = _raw(records).select(
+    valid = _raw(records, with_time="time" in wanted).select(
         "topic", "partition", "offset", "t", "key_text", F.explode(C.only_clicks(F.col("c"))).alias("c")
     ).select("topic", "partition", "offset", "t", "key_text", "c.*")
     return valid.select(*RECORD_KEY, *wanted).distinct()
