@@ -14,7 +14,10 @@ NAMES = sql.available()
 
 def job(name):
     """The report of that name, or the replayed streaming job when it is one."""
-    return getattr(replay, name, None) or getattr(reports, name)
+    fn = getattr(replay, name, None)
+    if fn is not None and fn.__module__ == replay.__name__:
+        return fn
+    return getattr(reports, name)
 
 
 @pytest.mark.parametrize("name", NAMES)
