@@ -35,13 +35,22 @@ def bad_lines(lines: DataFrame) -> DataFrame:
 
 
 def retry_duplicates(records: DataFrame) -> DataFrame:
-    """Messages sent more than once: the same key and value at several positions."""
-    rows = once(
-        records.where(F.col("value").isNotNull()).select(
-            "topic", "partition", "offset", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
-        )
-    )
-    groups = rows.groupBy("key", "value").agg(F.count(F.lit(1)).alias("copies"))
+    """Messages sent more than once: the same key and value at several positions.
+
+    Two passes keep the full message text out of the big shuffle.  First each
+    record is reduced to a 64-bit hash of (key, value) and the distinct records per
+    hash are counted: a shuffle of a few bytes per record.  Then only records whose
+    hash occurs at least twice (producer retries, about 1% of records) are grouped by
+    their exact key and value, so a hash collision can never merge two messages.
+    """
+    rows = records.where(F.col("value").isNotNull()).select(
+        "topic", "partition", "offset",
+        F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
+    ).withColumn("h", F.xxhash64("key", "value"))
+    per_hash = once(rows.select("topic", "partition", "offset", "h")).groupBy("h").agg(F.count(F.lit(1)).alias("n"))
+    repeated = per_hash.where(F.col("n") >= 2).select("h")
+    candidates = once(rows.join(repeated, "h", "left_semi").drop("h"))
+    groups = candidates.groupBy("key", "value").agg(F.count(F.lit(1)).alias("copies"))
     return groups.where(F.col("copies") >= 2)
 
 
