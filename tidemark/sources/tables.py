@@ -37,8 +37,9 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     no shuffle is added at scale; when ``keys`` are the columns a later aggregate
     groups by, that aggregate reuses this partitioning instead of shuffling again.
     """
-    context = getattr(df.sparkSession, "sparkContext", None)
-    if context is None:
+    try:
+        context = df.sparkSession.sparkContext
+    except Exception:  # Spark Connect: no SparkContext, and no RDD to ask for splits
         return df
     slots = context.defaultParallelism
     if df.rdd.getNumPartitions() >= slots:

@@ -72,7 +72,7 @@ def _archive_rows(records: DataFrame, zone: str) -> DataFrame:
     return rows.withColumn("dt", day_bucket(F.col("ts"), zone))
 
 
-def _batches(run: str, handle: Callable[[DataFrame, int], None]):
+def _batches(handle: Callable[[DataFrame, int], None]):
     def each(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
@@ -115,7 +115,7 @@ def pv_uv_job(spark: SparkSession, records: DataFrame, run: str | None = None) -
 
         write_once(log, batch_id, outputs)
 
-    run_stream(_click_rows(records).writeStream.foreachBatch(_batches(run, handle)), f"{run}/checkpoint")
+    run_stream(_click_rows(records).writeStream.foreachBatch(_batches(handle)), f"{run}/checkpoint")
     return pv_uv_result(log)
 
 
@@ -173,7 +173,7 @@ def raw_archive_job(
         )
         write_once(decoded_log, batch_id, lambda: {"decoded": clicks})
 
-    run_stream(rows.writeStream.foreachBatch(_batches(run, handle)), f"{run}/checkpoint", trigger)
+    run_stream(rows.writeStream.foreachBatch(_batches(handle)), f"{run}/checkpoint", trigger)
     return run
 
 
@@ -235,7 +235,7 @@ def click_sql_job(spark: SparkSession, records: DataFrame, run: str | None = Non
                    lambda: {"seen_max": seen})
         session.catalog.dropTempView(name)
 
-    run_stream(stream.writeStream.foreachBatch(_batches(run, handle)), f"{run}/checkpoint")
+    run_stream(stream.writeStream.foreachBatch(_batches(handle)), f"{run}/checkpoint")
     counts = log.read("counts", _USER).groupBy("window_start", "window_end", "id").agg(F.sum("cnt").alias("cnt"))
     return counts.select(F.lit("+I").alias("op"), "window_start", "window_end", "id", "cnt")
 
@@ -283,7 +283,7 @@ def late_click_job(
         write_once(log, batch_id, lambda: {"classified": classified, "bad": bad},
                    lambda: {"seen_max": max(known) if known else None})
 
-    run_stream(parsed_lines(lines).writeStream.foreachBatch(_batches(run, handle)), f"{run}/checkpoint")
+    run_stream(parsed_lines(lines).writeStream.foreachBatch(_batches(handle)), f"{run}/checkpoint")
     classified = log.read("classified", _CLASSIFIED)
     result = lateness.labelled_outputs(classified, watched, size_ms)
     out = f"{run}/outputs"
@@ -314,7 +314,7 @@ def running_total_job(spark: SparkSession, records: DataFrame, run: str | None =
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_once(log, batch_id, lambda: {"total": batch.withColumn("batch_id", F.lit(batch_id).cast("long"))})
 
-    run_stream(totals.writeStream.outputMode("update").foreachBatch(_batches(run, handle)), f"{run}/checkpoint")
+    run_stream(totals.writeStream.outputMode("update").foreachBatch(_batches(handle)), f"{run}/checkpoint")
     committed = log.read("total", _schema("cnt bigint, batch_id bigint"))
     return committed.agg(F.max_by("cnt", "batch_id").alias("cnt")).where(F.col("cnt").isNotNull())
 
@@ -338,7 +338,7 @@ def stream_word_count_job(spark: SparkSession, lines: DataFrame, run: str | None
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_once(log, batch_id, lambda: {"changed": batch})
 
-    run_stream(counts.writeStream.outputMode("update").foreachBatch(_batches(run, handle)), f"{run}/checkpoint")
+    run_stream(counts.writeStream.outputMode("update").foreachBatch(_batches(handle)), f"{run}/checkpoint")
     return log.read("changed", _WORDS).groupBy("word").agg(F.max("cnt").alias("cnt"))
 
 
@@ -418,7 +418,7 @@ def processing_time_job(spark: SparkSession, lines: DataFrame, run: str | None =
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_once(log, batch_id, lambda: {"changed": batch})
 
-    run_stream(flat.writeStream.outputMode("update").foreachBatch(_batches(run, handle)), f"{run}/checkpoint")
+    run_stream(flat.writeStream.outputMode("update").foreachBatch(_batches(handle)), f"{run}/checkpoint")
     latest = log.read("changed", schema).groupBy("window_start", "id").agg(F.max("cnt").alias("cnt"))
     return latest.groupBy("id").agg(F.sum("cnt").alias("cnt"))
 
@@ -446,7 +446,7 @@ def labelled_fanout_job(spark: SparkSession, records: DataFrame, run: str | None
 
         write_once(log, batch_id, outputs)
 
-    run_stream(once.writeStream.foreachBatch(_batches(run, handle)), f"{run}/checkpoint")
+    run_stream(once.writeStream.foreachBatch(_batches(handle)), f"{run}/checkpoint")
     decoded_schema = "partition int, offset bigint, id string, url string, ts bigint"
     decoded = log.read("decoded", _schema(decoded_schema))
     raw = log.read("raw", _schema("partition int, offset bigint, raw string"))

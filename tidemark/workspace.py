@@ -21,7 +21,10 @@ def shared_dir(spark: SparkSession) -> str:
     set as the checkpoint folder; on a cluster an unset folder is an error.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
-    context = getattr(spark, "sparkContext", None)
+    try:
+        context = spark.sparkContext
+    except Exception:  # Spark Connect sessions have no SparkContext
+        context = None
     if not folder and context is not None:
         folder = context.getCheckpointDir()
     if not folder:
