@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from tidemark.operators.scan import row_rank, running_aggregate
+from tidemark.operators.scan import add_bucket, row_rank, running_aggregate
 
 
 def test_running_max_matches_brute_force(spark):
@@ -34,3 +34,20 @@ def test_initial_value_carries_in(spark):
     df = spark.createDataFrame([(1, 5), (2, 3)], "seq long, ts long")
     got = sorted(tuple(r) for r in running_aggregate(df, ["seq"], "ts", "max", "m", initial=9).select("seq", "m").collect())
     assert got == [(1, 9), (2, 9)]
+
+
+def test_burst_is_split_and_still_exact(spark):
+    # A third of the rows crowd into a narrow range of the order column, as in a traffic burst.
+    rnd = random.Random(11)
+    spread_rows = [(s * 1000, rnd.randint(0, 10**6)) for s in range(200)]
+    burst = [(500_000 + s, rnd.randint(0, 10**6)) for s in range(100)]
+    rows = spread_rows + burst
+    df = spark.createDataFrame(rows, "seq long, ts long")
+    out = running_aggregate(df, ["seq"], "ts", "max", "m", rows_per_bucket=10)
+    got = {r["seq"]: r["m"] for r in out.collect()}
+    best = None
+    for seq, ts in sorted(rows):
+        assert got[seq] == best
+        best = ts if best is None else max(best, ts)
+    sizes = add_bucket(df, "seq", 10).groupBy("_bucket").count().collect()
+    assert max(r["count"] for r in sizes) <= 20

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..workspace import materialize
 from .scan import DEFAULT_ROWS_PER_BUCKET, running_aggregate, row_rank
 
 
@@ -22,7 +23,7 @@ def changelog(valid: DataFrame, block_rows: int = 1000, rows_per_bucket: int = D
     ranked = row_rank(valid.select("seq", "id"), ["seq"], "rank", rows_per_bucket=rows_per_bucket)
     blocks = ranked.select(((F.col("rank") - 1) / F.lit(block_rows)).cast("long").alias("b"), "id")
     blocks = blocks.select((F.col("b") + 1).alias("block"), "id")
-    per_block = blocks.groupBy("block", "id").agg(F.count(F.lit(1)).alias("delta"))
+    per_block = materialize(blocks.groupBy("block", "id").agg(F.count(F.lit(1)).alias("delta")))
     totals = running_aggregate(
         per_block, ["block"], "delta", "sum", "new", keys=["id"], inclusive=True, rows_per_bucket=rows_per_bucket
     )

@@ -11,14 +11,15 @@ Instead the ordered input is cut into range buckets of its leading order column:
 3. join the carry back on the bucket and finish with a window partitioned by bucket.
 
 Bucket width is chosen from the data (``min``, ``max`` and ``count`` of the leading
-column, evaluated as scalar subqueries) so that a bucket holds about
-``rows_per_bucket`` rows, whatever the spacing of the order values.  Per-key scans
+column) so that a bucket holds about ``rows_per_bucket`` rows, and crowded buckets
+are split again by their own value range, whatever the spacing of the order values.  Per-key scans
 partition by ``(key, bucket)``, so a key holding a third of all rows still spreads
 over many tasks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,24 +27,51 @@ from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 1 << 20
 _BUCKET = "_bucket"
+_PARTS = "_parts"
+_MAX_PARTS = 1 << 12  # parts per level; two levels keep the bucket id within a long
+_FEW_BUCKETS = 4
 _TOTAL = "_bucket_total"
 _CARRY = "_carry"
 
 _AGGREGATES = {"max": F.max, "sum": F.sum}
 
 
-def add_bucket(df: DataFrame, lead: str, rows_per_bucket: int) -> DataFrame:
-    """Add ``_bucket``, a range bucket of the numeric column ``lead``, monotone in it."""
-    stats = df.agg(
-        F.min(lead).alias("lo"),
-        F.max(lead).alias("hi"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    buckets = F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(rows_per_bucket)))
-    width = F.greatest(F.lit(1.0), F.ceil((F.col("hi") - F.col("lo") + F.lit(1)).cast("double") / buckets))
-    # One scalar subquery for both numbers, so the statistics pass runs once.
-    shape = stats.select(F.struct(F.col("lo").alias("lo"), width.cast("double").alias("w"))).scalar()
-    return df.withColumn(_BUCKET, F.floor((F.col(lead) - shape["lo"]).cast("double") / shape["w"]).cast("long"))
+def add_bucket(df: DataFrame, lead: str, rows_per_bucket: int, levels: int = 2) -> DataFrame:
+    """Add ``_bucket``, a range bucket of the numeric column ``lead``, monotone in it.
+
+    Coarse buckets split ``[min, max]`` into ``count / rows_per_bucket`` equal ranges
+    (the three numbers come from one small aggregate, run when the plan is built).
+    Traffic is rarely even, so ``levels`` times over, each bucket is cut again: its
+    own ``[min, max]`` into as many equal ranges as its row count needs (one small
+    aggregate and a join per level).  A burst holding a third of all rows inside an
+    otherwise quiet range is spread over many buckets; only rows sharing one exact
+    ``lead`` value always stay together.  ``_bucket`` encodes the levels in one long.
+    """
+    lo, hi, n = df.agg(F.min(lead), F.max(lead), F.count(F.lit(1))).first()  # three numbers
+    if not n:
+        return df.withColumn(_BUCKET, F.lit(0).cast("long"))
+    buckets = max(1, math.ceil(n / rows_per_bucket))
+    width = max(1.0, float(math.ceil((hi - lo + 1) / buckets)))
+    rows = df.withColumn(_BUCKET, F.floor((F.col(lead) - F.lit(lo)).cast("double") / F.lit(width)).cast("long"))
+    if buckets <= _FEW_BUCKETS:
+        return rows  # so few rows that no bucket can hold too many
+    for _ in range(levels):
+        info = rows.groupBy(_BUCKET).agg(
+            F.least(F.lit(_MAX_PARTS), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_bucket))).cast("long").alias(_PARTS),
+            F.min(lead).alias("_lo"),
+            F.max(lead).alias("_hi"),
+        )
+        span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
+        sub = F.least(
+            F.col(_PARTS) - 1,
+            F.floor((F.col(lead) - F.col("_lo")).cast("double") * F.col(_PARTS) / span).cast("long"),
+        )
+        rows = (
+            rows.join(info, _BUCKET, "left")
+            .withColumn(_BUCKET, F.col(_BUCKET) * F.lit(_MAX_PARTS) + sub)
+            .drop(_PARTS, "_lo", "_hi")
+        )
+    return rows
 
 
 def running_aggregate(
