@@ -50,9 +50,16 @@ def register_click_table(spark: SparkSession, records: DataFrame, name: str = "c
     return name
 
 
-def register_click_stream(stream: DataFrame, name: str = "click_stream", delay: str = "10 seconds") -> str:
-    """Register a streaming click DataFrame (with ``ts``) as a view with a watermark on ``time_ltz``."""
+def register_click_stream(stream: DataFrame, name: str = "click_stream", delay: str = "10 seconds",
+                          once: bool = False) -> str:
+    """Register a streaming click DataFrame (with ``ts``) as a view with a watermark on ``time_ltz``.
+
+    ``once`` also drops re-read copies of a record ``(topic, partition, offset)``
+    within that watermark (copies share their event time).
+    """
     view = stream.withColumn("time_ltz", event_time(F.col("ts"))).withWatermark("time_ltz", delay)
+    if once:
+        view = view.dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
     view.createOrReplaceTempView(name)
     return name
 

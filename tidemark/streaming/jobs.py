@@ -50,17 +50,23 @@ def run_stream(writer, checkpoint: str, trigger: dict | None = None) -> None:
         raise query.exception()
 
 
-def _click_rows(records: DataFrame) -> DataFrame:
-    """Stream of valid clicks, one per record: partition, offset, t, key_text, id, url, time, ts."""
-    once = topics.once_per_record(records)
+def _click_rows(records: DataFrame, once: bool = True) -> DataFrame:
+    """Stream of valid clicks: topic, partition, offset, timestamp, t, key_text, id, url, time, ts.
+
+    With ``once`` (the default) re-read copies of a record are dropped with a bounded
+    state keyed on the record; jobs that set their own watermark drop them instead.
+    """
+    once = topics.once_per_record(records) if once else records
     parsed = once.select(
-        "topic", "partition", "offset", record_millis(F.col("timestamp")).alias("t"),
+        "topic", "partition", "offset", "timestamp", record_millis(F.col("timestamp")).alias("t"),
         F.col("key").cast("string").alias("key_text"), C.parse_message(F.col("value")).alias("v"),
     )
-    fields = parsed.select("topic", "partition", "offset", "t", "key_text", C.raw_click(F.col("v")).alias("c"))
+    fields = parsed.select(
+        "topic", "partition", "offset", "timestamp", "t", "key_text", C.raw_click(F.col("v")).alias("c")
+    )
     return fields.select(
-        "topic", "partition", "offset", "t", "key_text", F.explode(C.only_clicks(F.col("c"))).alias("c")
-    ).select("topic", "partition", "offset", "t", "key_text", "c.*")
+        "topic", "partition", "offset", "timestamp", "t", "key_text", F.explode(C.only_clicks(F.col("c"))).alias("c")
+    ).select("topic", "partition", "offset", "timestamp", "t", "key_text", "c.*")
 
 
 def _archive_rows(records: DataFrame, zone: str) -> DataFrame:
@@ -137,6 +143,67 @@ def pv_uv_result(log: BatchLog) -> DataFrame:
     )
 
 
+def pv_uv_windowed_job(
+    spark: SparkSession, records: DataFrame, run: str | None = None, delay: str = "0 seconds",
+    trigger: dict | None = None,
+) -> DataFrame:
+    """The page-view job with Spark's own event-time windows, for a job that runs for good.
+
+    Views per (window, user, page) are the only stateful stage: a 10 s ``window`` over
+    the record time with a watermark ``delay`` behind the newest record time, in
+    ``append`` mode, so each micro-batch receives whole windows once they have closed
+    and their state is dropped.  ``foreachBatch`` derives the user, page and site
+    summaries from those closed windows with no further state.  Records later than the
+    watermark are dropped by Spark, and windows still open when a bounded input ends
+    are not emitted.  Returns the committed outputs like :func:`pv_uv_job`.
+    """
+    run = run or new_run_dir(spark, "pv_uv_windowed")
+    log = BatchLog(spark, f"{run}/out")
+    # One watermark serves both stateful steps: copies of a record share its time.
+    rows = _click_rows(records, once=False).withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(
+        ["topic", "partition", "offset"]
+    )
+    upv = rows.groupBy(F.window("timestamp", "10 seconds").alias("w"), "id", C.page(F.col("url")).alias("page")).agg(
+        F.count(F.lit(1)).alias("cnt")
+    ).select(
+        F.unix_millis(F.col("w.start")).alias("window_start"), F.unix_millis(F.col("w.end")).alias("window_end"),
+        "id", "page", "cnt",
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        def outputs():
+            users = traffic.users_from_user_pages(batch)
+            return {
+                "user_page": batch,
+                "user": users,
+                "page": traffic.pages_from_user_pages(batch),
+                "pv": traffic.pv_from_users(users).drop("metric"),
+            }
+
+        write_once(log, batch_id, outputs)
+
+    run_stream(upv.writeStream.outputMode("append").foreachBatch(_batches(handle)), f"{run}/checkpoint", trigger)
+    return pv_uv_result(log)
+
+
+def windowed_sql_stream(
+    spark: SparkSession, records: DataFrame, run: str | None = None, delay: str = "10 seconds",
+    trigger: dict | None = None,
+) -> DataFrame:
+    """Windowed SQL run as a streaming query over the click stream's view, in append mode.
+
+    The view ``click_stream`` carries a watermark on ``time_ltz``; Spark emits each
+    (window, user) count once the watermark passes the window's end and drops
+    clicks that arrive later.  Results go to Spark's exactly-once Parquet sink.
+    """
+    run = run or new_run_dir(spark, "windowed_sql")
+    name = table.register_click_stream(_click_rows(records, once=False), "click_stream", delay, once=True)
+    counts = table.run(spark, "stream_window_counts", clicks=name)
+    out = f"{run}/out"
+    run_stream(counts.writeStream.outputMode("append").format("parquet").option("path", out), f"{run}/checkpoint", trigger)
+    return spark.read.schema(counts.schema).parquet(out)
+
+
 # The raw archive job.
 
 
@@ -213,7 +280,7 @@ def click_sql_job(spark: SparkSession, records: DataFrame, run: str | None = Non
     run = run or new_run_dir(spark, "click_sql")
     log = BatchLog(spark, f"{run}/out")
     stream = _click_rows(records)
-    table.register_click_stream(stream, "click_stream", f"{delay_ms // 1000} seconds")
+    table.register_click_stream(_click_rows(records, once=False), "click_stream", f"{delay_ms // 1000} seconds", once=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         previous = log.get(batch_id - 1)  # micro-batch ids are consecutive
