@@ -23,6 +23,7 @@ from ..functions.times import event_time
 from ..operators.lateness import watermarks
 from ..operators.records import clicks
 from ..operators.scan import DEFAULT_ROWS_PER_BUCKET
+from ..workspace import materialize
 
 DELAY_MS = 10_000
 _SQL_DIR = Path(__file__).parent
@@ -33,10 +34,19 @@ def sql_text(name: str) -> str:
     return (_SQL_DIR / f"{name}.sql").read_text()
 
 
-def click_table(records: DataFrame, delay_ms: int = DELAY_MS, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Valid clicks with ``time_ltz`` and the arrival watermark ``watermark_ms``."""
+def click_table(records: DataFrame, delay_ms: int = DELAY_MS, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                with_watermark: bool = True) -> DataFrame:
+    """Valid clicks with ``time_ltz`` and, for windowed queries, the arrival watermark ``watermark_ms``.
+
+    The decoded, de-duplicated clicks are read several times by the arrival-order
+    scan, so they are written once to the shared checkpoint folder first rather
+    than decoded again for every pass.  A plain listing needs no watermark and
+    skips both.
+    """
     rows = clicks(records, "t", "id", "url", "time", "ts").select("partition", "offset", "t", "id", "url", "time", "ts")
-    marked = watermarks(rows, delay_ms, order=("t", "partition", "offset"), rows_per_bucket=rows_per_bucket)
+    if not with_watermark:
+        return rows.select("partition", "offset", "id", "url", "time", "ts", event_time(F.col("ts")).alias("time_ltz"))
+    marked = watermarks(materialize(rows), delay_ms, order=("t", "partition", "offset"), rows_per_bucket=rows_per_bucket)
     return marked.select(
         "partition", "offset", "id", "url", "time", "ts", event_time(F.col("ts")).alias("time_ltz"),
         F.col("watermark").alias("watermark_ms"),
@@ -44,9 +54,10 @@ def click_table(records: DataFrame, delay_ms: int = DELAY_MS, rows_per_bucket: i
 
 
 def register_click_table(spark: SparkSession, records: DataFrame, name: str = "clicks",
-                         delay_ms: int = DELAY_MS, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> str:
+                         delay_ms: int = DELAY_MS, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                         with_watermark: bool = True) -> str:
     """Register the click table as temporary view ``name``; returns the name."""
-    click_table(records, delay_ms, rows_per_bucket).createOrReplaceTempView(name)
+    click_table(records, delay_ms, rows_per_bucket, with_watermark).createOrReplaceTempView(name)
     return name
 
 

@@ -63,8 +63,8 @@ def site_uv(spark: SparkSession, folder: str) -> DataFrame:
 # SQL over the click table (event time = ts, 10 s watermark).
 
 
-def _click_view(spark: SparkSession, folder: str, name: str = "clicks") -> str:
-    return table.register_click_table(spark, tables.click_records(spark, folder), name)
+def _click_view(spark: SparkSession, folder: str, name: str = "clicks", with_watermark: bool = True) -> str:
+    return table.register_click_table(spark, tables.click_records(spark, folder), name, with_watermark=with_watermark)
 
 
 def sql_window_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,12 +84,12 @@ def window_top_users(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
 
 def table_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every row and column of the click table, late clicks included."""
-    return table.run(spark, "table_scan", clicks=_click_view(spark, folder))
+    return table.run(spark, "table_scan", clicks=_click_view(spark, folder, with_watermark=False))
 
 
 def json_stream_table(spark: SparkSession, folder: str) -> DataFrame:
     """The click table listed with topic positions, read through its SQL name."""
-    return table.run(spark, "table_listing", clicks=_click_view(spark, folder))
+    return table.run(spark, "table_listing", clicks=_click_view(spark, folder, with_watermark=False))
 
 
 def running_total(spark: SparkSession, folder: str) -> DataFrame:
