@@ -109,9 +109,11 @@ def pv_uv_job(spark: SparkSession, records: DataFrame, run: str | None = None) -
     log = BatchLog(spark, f"{run}/out")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # The per-(window, user, page) counts feed every other output: compute them once.
+        upv = traffic.user_page_views(batch, "t", TEN_SECONDS).persist()
+        users = traffic.users_from_user_pages(upv).persist()
+
         def outputs():
-            upv = traffic.user_page_views(batch, "t", TEN_SECONDS)
-            users = traffic.users_from_user_pages(upv)
             return {
                 "user_page": upv,
                 "user": users,
@@ -119,7 +121,11 @@ def pv_uv_job(spark: SparkSession, records: DataFrame, run: str | None = None) -
                 "pv": traffic.pv_from_users(users).drop("metric"),
             }
 
-        write_once(log, batch_id, outputs)
+        try:
+            write_once(log, batch_id, outputs)
+        finally:
+            users.unpersist()
+            upv.unpersist()
 
     run_stream(_click_rows(records).writeStream.foreachBatch(_batches(handle)), f"{run}/checkpoint")
     return pv_uv_result(log)
