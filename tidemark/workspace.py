@@ -46,5 +46,9 @@ def materialize(df: DataFrame) -> DataFrame:
     Used where a later plan reads an intermediate result several times: the copy
     cuts the lineage, so it is neither recomputed nor lost with an executor.
     """
-    shared_dir(df.sparkSession)
+    spark = df.sparkSession
+    folder = shared_dir(spark)
+    context = spark.sparkContext
+    if not context.getCheckpointDir():  # the folder was named in the session conf only
+        context.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
