@@ -38,6 +38,19 @@ def running_total(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.running_total_job(spark, _records(spark, folder))
 
 
+def pv_uv_windowed_job(spark: SparkSession, folder: str, delay: str = "0 seconds") -> DataFrame:
+    """The page-view job with Spark's event-time windows and watermark over the replayed topic.
+
+    Only windows closed by the watermark are emitted, and records behind it are dropped.
+    """
+    return jobs.pv_uv_windowed_job(spark, _records(spark, folder), delay=delay)
+
+
+def windowed_sql_stream(spark: SparkSession, folder: str, delay: str = "10 seconds") -> DataFrame:
+    """Windowed click counts per user as streaming SQL in append mode over the replayed topic."""
+    return jobs.windowed_sql_stream(spark, _records(spark, folder), delay=delay)
+
+
 def click_sql_job(spark: SparkSession, folder: str) -> DataFrame:
     """The windowed SQL job over the replayed click topic."""
     return jobs.click_sql_job(spark, _records(spark, folder))
