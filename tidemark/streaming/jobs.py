@@ -7,6 +7,10 @@ partial aggregates and summed when read, so every record counts whatever the bat
 boundaries are and no window state has to be held open; exact distinct counts are
 taken over the committed ``(window, id)`` pairs.
 
+The exceptions are :func:`pv_uv_windowed_job` and :func:`windowed_sql_stream`, which
+use Spark's own event-time windows and watermark in append mode: state is dropped
+as windows close, and records behind the watermark are dropped by Spark.
+
 Run with ``trigger(availableNow=True)`` to process what is there and stop (the
 default here, used to replay files), or with a processing-time trigger to run
 continuously.  Each job returns the job's result read back from what it wrote.
@@ -56,8 +60,8 @@ def _click_rows(records: DataFrame, once: bool = True) -> DataFrame:
     With ``once`` (the default) re-read copies of a record are dropped with a bounded
     state keyed on the record; jobs that set their own watermark drop them instead.
     """
-    once = topics.once_per_record(records) if once else records
-    parsed = once.select(
+    source = topics.once_per_record(records) if once else records
+    parsed = source.select(
         "topic", "partition", "offset", "timestamp", record_millis(F.col("timestamp")).alias("t"),
         F.col("key").cast("string").alias("key_text"), C.parse_message(F.col("value")).alias("v"),
     )
@@ -71,11 +75,14 @@ def _click_rows(records: DataFrame, once: bool = True) -> DataFrame:
 
 def _archive_rows(records: DataFrame, zone: str) -> DataFrame:
     """Stream of archivable records: the message text and its day folder."""
-    once = topics.once_per_record(records)
-    rows = once.select(
-        "partition", "offset", C.message_text(F.col("value")).alias("value"), C.archive_ts(F.col("value")).alias("ts")
-    ).where(F.col("ts").isNotNull())
-    return rows.withColumn("dt", day_bucket(F.col("ts"), zone))
+    text = C.message_text(F.col("value"))
+    parsed = topics.once_per_record(records).select(
+        "partition", "offset", text.alias("value"), F.try_parse_json(text).alias("v")
+    )
+    rows = parsed.select("partition", "offset", "value", C.json_ts(F.col("v")).alias("ts"))
+    # A generator rather than a filter, so the message is parsed once (see clicks.only_clicks).
+    kept = rows.select("partition", "offset", "value", F.explode(F.when(F.col("ts").isNotNull(), F.array("ts"))).alias("ts"))
+    return kept.withColumn("dt", day_bucket(F.col("ts"), zone))
 
 
 def _batches(handle: Callable[[DataFrame, int], None]):
