@@ -513,10 +513,8 @@ def labelled_fanout_job(spark: SparkSession, records: DataFrame, run: str | None
     parsed = topics.once_per_record(records).select(
         "partition", "offset", C.message_text(F.col("value")).alias("raw"), C.parse_message(F.col("value")).alias("v")
     )
-    once = parsed.select(
-        "partition", "offset", "raw", F.when(C.is_click(C.raw_click(F.col("v"))), C.raw_click(F.col("v"))).alias("c"),
-        C.json_ts(F.col("v")).alias("archive_ts"),
-    )
+    fields = parsed.select("partition", "offset", "raw", C.raw_click(F.col("v")).alias("c"), C.json_ts(F.col("v")).alias("archive_ts"))
+    once = fields.select("partition", "offset", "raw", F.when(C.is_click(F.col("c")), F.col("c")).alias("c"), "archive_ts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def outputs():
