@@ -10,7 +10,7 @@ class JsonLinesWriter:
     """Appends every row it receives as a JSON line, one file per partition and epoch.
 
     ``open`` is called once per partition and micro-batch, ``process`` per row and
-    ``close`` at the end; this is the contract of ``DataStreamWriter.foreach``.  The
+    ``close`` at the end, as ``DataStreamWriter.foreach`` calls a writer.  The
     folder must be reachable from every worker (a shared mount).  A retried epoch
     finds its file already in place and drops its own copy, so a reader sees each
     row once.
