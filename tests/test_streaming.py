@@ -138,3 +138,19 @@ def test_windowed_sql_stream_only_loses_late_clicks(spark, parts, small_dir):
              .groupBy("window_start", "id").count().withColumnRenamed("count", "cnt").collect()}
     assert got and all(k in every and got[k] <= every[k] for k in got)
     assert full
+
+
+def test_rolled_up_partials_give_the_same_result(spark, parts, small_dir):
+    run = new_run_dir(spark, "pv_uv_rollup")
+    out = jobs.pv_uv_job(spark, _records(spark, parts), run, roll_up_every=2)
+    from tidemark.sinks.commits import BatchLog
+
+    log = BatchLog(spark, f"{run}/out")
+    rolled = log.rollup("user_page")
+    assert rolled is not None and rolled["upto"] % 2 == 1
+    later = [r for r in log.records() if r["batch_id"] > rolled["upto"]]
+    assert len(log.paths("user_page")) == 1 + len(later) < len(log.records())
+    _same(out.where("output = 'user_page'").select("window_start", "window_end", "id", "page", "cnt"),
+          reports.user_page_views(spark, small_dir))
+    _same(out.where("output = 'uv'").select("window_start", "window_end", "cnt"),
+          reports.site_uv(spark, small_dir).select("window_start", "window_end", "cnt"))

@@ -62,30 +62,67 @@ class BatchLog:
         if self.fs.exists(final) or not self.fs.rename(temp, final):
             raise RuntimeError(f"batch {batch_id} was committed twice under {self.root}")
 
-    def records(self) -> list[dict]:
-        """All commit records, in batch order."""
-        folder = self._path(f"{self.root}/_commits")
-        if not self.fs.exists(folder):
+    def _names(self, folder: str) -> list[str]:
+        path = self._path(folder)
+        if not self.fs.exists(path):
             return []
-        names = sorted(
-            s.getPath().getName() for s in self.fs.listStatus(folder) if s.getPath().getName().endswith(".json")
-        )
+        return sorted(s.getPath().getName() for s in self.fs.listStatus(path) if s.getPath().getName().endswith(".json"))
+
+    def records(self, after: int = -1) -> list[dict]:
+        """Commit records of batches after ``after``, in batch order (names are read, not files)."""
+        names = [n for n in self._names(f"{self.root}/_commits") if int(n[:-5]) > after]
         return [self._read(self._path(f"{self.root}/_commits/{n}")) for n in names]
 
     def last(self) -> dict | None:
         found = self.records()
         return found[-1] if found else None
 
-    def paths(self, label: str) -> list[str]:
-        return [r["outputs"][label] for r in self.records() if label in r.get("outputs", {})]
-
-    def read(self, label: str, schema: StructType) -> DataFrame:
-        """Everything committed under ``label`` as one DataFrame."""
-        paths = self.paths(label)
+    def rollup(self, label: str) -> dict | None:
+        """The latest rollup record of ``label``: ``{"upto": batch id, "path": folder}``."""
+        names = self._names(f"{self.root}/_rollups/{label}")
+        return self._read(self._path(f"{self.root}/_rollups/{label}/{names[-1]}")) if names else None
+
+    def paths(self, label: str, upto: int | None = None) -> list[str]:
+        """Folders holding ``label``: the latest rollup, then batches committed after it."""
+        rolled = self.rollup(label)
+        start = rolled["upto"] if rolled else -1
+        found = [rolled["path"]] if rolled else []
+        for r in self.records(after=start):
+            if upto is not None and r["batch_id"] > upto:
+                break
+            if label in r.get("outputs", {}):
+                found.append(r["outputs"][label])
+        return found
+
+    def read(self, label: str, schema: StructType, upto: int | None = None) -> DataFrame:
+        """Everything committed under ``label`` (up to batch ``upto``) as one DataFrame."""
+        paths = self.paths(label, upto)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def roll_up(self, label: str, schema: StructType, upto: int, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Combine everything committed under ``label`` up to batch ``upto`` into one folder.
+
+        ``combine`` merges partial results (say, summing counts per key) and must give
+        the same answer when applied again to its own output.  Readers switch to the
+        rollup when its record appears; the per-batch folders stay where they are.
+        """
+        rolled = self.rollup(label)
+        if rolled and rolled["upto"] >= upto:
+            return
+        path = f"{self.root}/_rollups/{label}/data-{upto:020d}-{uuid.uuid4().hex[:12]}"
+        combine(self.read(label, schema, upto)).write.parquet(path)
+        final = self._path(f"{self.root}/_rollups/{label}/{upto:020d}.json")
+        temp = self._path(f"{self.root}/_rollups/{label}/.{upto:020d}-{uuid.uuid4().hex[:8]}.tmp")
+        out = self.fs.create(temp, False)
+        try:
+            out.write(bytearray(json.dumps({"upto": upto, "path": path}).encode("utf-8")))
+        finally:
+            out.close()
+        if not self.fs.exists(final):
+            self.fs.rename(temp, final)
+
 
 def write_once(
     log: BatchLog,

@@ -104,12 +104,27 @@ _UPV = StructType([StructField(n, t) for n, t in [
 _USER = StructType([f for f in _UPV.fields if f.name != "page"])
 _PAGE = StructType([f for f in _UPV.fields if f.name != "id"])
 _SITE = StructType([f for f in _UPV.fields if f.name not in ("id", "page")])
+_PV_UV_SCHEMAS = {"user_page": _UPV, "user": _USER, "page": _PAGE, "pv": _SITE}
 
 
-def pv_uv_job(spark: SparkSession, records: DataFrame, run: str | None = None) -> DataFrame:
+def _sum_counts(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda df: df.groupBy(*keys).agg(F.sum("cnt").alias("cnt"))
+
+
+_PV_UV_LABELS = {
+    "user_page": ("window_start", "window_end", "id", "page"),
+    "user": ("window_start", "window_end", "id"),
+    "page": ("window_start", "window_end", "page"),
+    "pv": ("window_start", "window_end"),
+}
+
+
+def pv_uv_job(spark: SparkSession, records: DataFrame, run: str | None = None, roll_up_every: int = 100) -> DataFrame:
     """Views by user and page, by user, by page, site views and unique visitors per 10 s window.
 
-    ``records`` is a stream of topic records; windows follow the record time.
+    ``records`` is a stream of topic records; windows follow the record time.  Every
+    ``roll_up_every`` batches the committed partial counts are summed into one
+    folder per output, so reading the result stays cheap however long the job runs.
     Returns ``output, window_start, window_end, id, page, cnt``.
     """
     run = run or new_run_dir(spark, "pv_uv")
@@ -133,6 +148,9 @@ def pv_uv_job(spark: SparkSession, records: DataFrame, run: str | None = None) -
         finally:
             users.unpersist()
             upv.unpersist()
+        if (batch_id + 1) % roll_up_every == 0:
+            for label, keys in _PV_UV_LABELS.items():
+                log.roll_up(label, _PV_UV_SCHEMAS[label], batch_id, _sum_counts(*keys))
 
     run_stream(_click_rows(records).writeStream.foreachBatch(_batches(handle)), f"{run}/checkpoint")
     return pv_uv_result(log)
