@@ -29,7 +29,10 @@ def _split(src: str, folder: str, name: str, order: list[str]) -> None:
     step = -(-table.num_rows // PARTS)
     os.makedirs(folder, exist_ok=True)
     for i in range(PARTS):
-        pq.write_table(table.slice(i * step, step), os.path.join(folder, f"{name}-{i:03d}.parquet"))
+        path = os.path.join(folder, f"{name}-{i:03d}.parquet")
+        pq.write_table(table.slice(i * step, step), path)
+        # The file source replays files oldest first: make arrival order follow the parts.
+        os.utime(path, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
 
 
 @pytest.fixture(scope="module")
@@ -154,3 +157,13 @@ def test_rolled_up_partials_give_the_same_result(spark, parts, small_dir):
           reports.user_page_views(spark, small_dir))
     _same(out.where("output = 'uv'").select("window_start", "window_end", "cnt"),
           reports.site_uv(spark, small_dir).select("window_start", "window_end", "cnt"))
+
+
+def test_rollups_in_every_stream_job(spark, parts, small_dir):
+    records = _records(spark, parts)
+    lines = line_sources.line_stream(spark, parts, "click_lines", files_per_trigger=1)
+    text = line_sources.line_stream(spark, parts, "text_lines", files_per_trigger=1)
+    _same(jobs.click_sql_job(spark, records, roll_up_every=1).drop("op"), reports.sql_window_counts(spark, small_dir))
+    _same(jobs.late_click_job(spark, lines, roll_up_every=1), reports.late_click_job(spark, small_dir))
+    _same(jobs.running_total_job(spark, _records(spark, parts), roll_up_every=1), reports.running_total(spark, small_dir))
+    _same(jobs.stream_word_count_job(spark, text, roll_up_every=1), reports.word_count(spark, small_dir))

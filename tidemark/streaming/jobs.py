@@ -111,6 +111,21 @@ def _sum_counts(*keys: str) -> Callable[[DataFrame], DataFrame]:
     return lambda df: df.groupBy(*keys).agg(F.sum("cnt").alias("cnt"))
 
 
+def _latest_counts(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda df: df.groupBy(*keys).agg(F.max("cnt").alias("cnt"))
+
+
+def _as_is(df: DataFrame) -> DataFrame:
+    return df
+
+
+def _roll_up(log: BatchLog, batch_id: int, every: int, specs: dict) -> None:
+    """Every ``every`` batches, roll each label's partials up: ``{label: (schema, combine)}``."""
+    if every and (batch_id + 1) % every == 0:
+        for label, (schema, combine) in specs.items():
+            log.roll_up(label, schema, batch_id, combine)
+
+
 _PV_UV_LABELS = {
     "user_page": ("window_start", "window_end", "id", "page"),
     "user": ("window_start", "window_end", "id"),
@@ -148,9 +163,8 @@ def pv_uv_job(spark: SparkSession, records: DataFrame, run: str | None = None, r
         finally:
             users.unpersist()
             upv.unpersist()
-        if (batch_id + 1) % roll_up_every == 0:
-            for label, keys in _PV_UV_LABELS.items():
-                log.roll_up(label, _PV_UV_SCHEMAS[label], batch_id, _sum_counts(*keys))
+        _roll_up(log, batch_id, roll_up_every,
+                 {label: (_PV_UV_SCHEMAS[label], _sum_counts(*keys)) for label, keys in _PV_UV_LABELS.items()})
 
     run_stream(_click_rows(records).writeStream.foreachBatch(_batches(handle)), f"{run}/checkpoint")
     return pv_uv_result(log)
@@ -299,7 +313,8 @@ def archive_lines(spark: SparkSession, run: str) -> DataFrame:
 # Windowed SQL over the click stream.
 
 
-def click_sql_job(spark: SparkSession, records: DataFrame, run: str | None = None, delay_ms: int = 10_000) -> DataFrame:
+def click_sql_job(spark: SparkSession, records: DataFrame, run: str | None = None, delay_ms: int = 10_000,
+                  roll_up_every: int = 100) -> DataFrame:
     """Per 10 s window and user, clicks counted by SQL over the click table, late clicks dropped.
 
     The stream is registered as view ``click_stream`` with a watermark on
@@ -332,6 +347,7 @@ def click_sql_job(spark: SparkSession, records: DataFrame, run: str | None = Non
         write_once(log, batch_id, lambda: {"counts": table.run(session, "window_counts", clicks=name)},
                    lambda: {"seen_max": seen})
         session.catalog.dropTempView(name)
+        _roll_up(log, batch_id, roll_up_every, {"counts": (_USER, _sum_counts("window_start", "window_end", "id"))})
 
     run_stream(stream.writeStream.foreachBatch(_batches(handle)), f"{run}/checkpoint")
     counts = log.read("counts", _USER).groupBy("window_start", "window_end", "id").agg(F.sum("cnt").alias("cnt"))
@@ -354,6 +370,7 @@ def late_click_job(
     size_ms: int = TEN_SECONDS,
     delay_ms: int = 3_000,
     lateness_ms: int = 2_000,
+    roll_up_every: int = 100,
 ) -> DataFrame:
     """Per-user window counts with a delay and allowed lateness, over a stream of click lines.
 
@@ -380,6 +397,8 @@ def late_click_job(
         known = [x for x in (carry, top) if x is not None]
         write_once(log, batch_id, lambda: {"classified": classified, "bad": bad},
                    lambda: {"seen_max": max(known) if known else None})
+        _roll_up(log, batch_id, roll_up_every,
+                 {"classified": (_CLASSIFIED, _as_is), "bad": (_schema("seq bigint, line string, reason string"), _as_is)})
 
     run_stream(parsed_lines(lines).writeStream.foreachBatch(_batches(handle)), f"{run}/checkpoint")
     classified = log.read("classified", _CLASSIFIED)
@@ -399,7 +418,14 @@ def late_click_job(
 # A running total.
 
 
-def running_total_job(spark: SparkSession, records: DataFrame, run: str | None = None) -> DataFrame:
+def _last_total(df: DataFrame) -> DataFrame:
+    return df.agg(F.max_by("cnt", "batch_id").alias("cnt"), F.max("batch_id").alias("batch_id")).where(
+        F.col("batch_id").isNotNull()
+    )
+
+
+def running_total_job(spark: SparkSession, records: DataFrame, run: str | None = None,
+                      roll_up_every: int = 100) -> DataFrame:
     """One growing count of valid clicks: each micro-batch commits the total so far.
 
     The count lives in the streaming aggregation's state (``update`` mode emits the
@@ -411,6 +437,7 @@ def running_total_job(spark: SparkSession, records: DataFrame, run: str | None =
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_once(log, batch_id, lambda: {"total": batch.withColumn("batch_id", F.lit(batch_id).cast("long"))})
+        _roll_up(log, batch_id, roll_up_every, {"total": (_schema("cnt bigint, batch_id bigint"), _last_total)})
 
     run_stream(totals.writeStream.outputMode("update").foreachBatch(_batches(handle)), f"{run}/checkpoint")
     committed = log.read("total", _schema("cnt bigint, batch_id bigint"))
@@ -422,7 +449,8 @@ def running_total_job(spark: SparkSession, records: DataFrame, run: str | None =
 _WORDS = StructType([StructField("word", StringType()), StructField("cnt", LongType())])
 
 
-def stream_word_count_job(spark: SparkSession, lines: DataFrame, run: str | None = None) -> DataFrame:
+def stream_word_count_job(spark: SparkSession, lines: DataFrame, run: str | None = None,
+                          roll_up_every: int = 100) -> DataFrame:
     """Running count per word; each micro-batch emits only the words whose count changed.
 
     The counts live in the streaming aggregation's state (restored from the
@@ -435,6 +463,7 @@ def stream_word_count_job(spark: SparkSession, lines: DataFrame, run: str | None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_once(log, batch_id, lambda: {"changed": batch})
+        _roll_up(log, batch_id, roll_up_every, {"changed": (_WORDS, _latest_counts("word"))})
 
     run_stream(counts.writeStream.outputMode("update").foreachBatch(_batches(handle)), f"{run}/checkpoint")
     return log.read("changed", _WORDS).groupBy("word").agg(F.max("cnt").alias("cnt"))
@@ -500,7 +529,8 @@ def stream_as_table_job(spark: SparkSession, lines: DataFrame, run: str | None =
     return to_files(spark, view, run)
 
 
-def processing_time_job(spark: SparkSession, lines: DataFrame, run: str | None = None) -> DataFrame:
+def processing_time_job(spark: SparkSession, lines: DataFrame, run: str | None = None,
+                        roll_up_every: int = 100) -> DataFrame:
     """Good lines per user in 10 s windows of arrival (processing) time, summed over windows.
 
     Arrival time only grows, so a zero-delay watermark on it closes old windows and
@@ -515,19 +545,22 @@ def processing_time_job(spark: SparkSession, lines: DataFrame, run: str | None =
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_once(log, batch_id, lambda: {"changed": batch})
+        _roll_up(log, batch_id, roll_up_every, {"changed": (schema, _latest_counts("window_start", "id"))})
 
     run_stream(flat.writeStream.outputMode("update").foreachBatch(_batches(handle)), f"{run}/checkpoint")
     latest = log.read("changed", schema).groupBy("window_start", "id").agg(F.max("cnt").alias("cnt"))
     return latest.groupBy("id").agg(F.sum("cnt").alias("cnt"))
 
 
-def labelled_fanout_job(spark: SparkSession, records: DataFrame, run: str | None = None) -> DataFrame:
+def labelled_fanout_job(spark: SparkSession, records: DataFrame, run: str | None = None,
+                        roll_up_every: int = 100) -> DataFrame:
     """One read of the click stream feeds two tables: ``decoded`` clicks and ``raw`` archive lines.
 
     Returns their union with the label: ``output, partition, offset, id, url, ts, raw``.
     """
     run = run or new_run_dir(spark, "fanout")
     log = BatchLog(spark, f"{run}/out")
+    decoded_schema = "partition int, offset bigint, id string, url string, ts bigint"
     parsed = topics.once_per_record(records).select(
         "partition", "offset", C.message_text(F.col("value")).alias("raw"), C.parse_message(F.col("value")).alias("v")
     )
@@ -541,9 +574,12 @@ def labelled_fanout_job(spark: SparkSession, records: DataFrame, run: str | None
             return {"decoded": decoded, "raw": raw}
 
         write_once(log, batch_id, outputs)
+        _roll_up(log, batch_id, roll_up_every, {
+            "decoded": (_schema(decoded_schema), _as_is),
+            "raw": (_schema("partition int, offset bigint, raw string"), _as_is),
+        })
 
     run_stream(once.writeStream.foreachBatch(_batches(handle)), f"{run}/checkpoint")
-    decoded_schema = "partition int, offset bigint, id string, url string, ts bigint"
     decoded = log.read("decoded", _schema(decoded_schema))
     raw = log.read("raw", _schema("partition int, offset bigint, raw string"))
     none_s, none_l = F.lit(None).cast("string"), F.lit(None).cast("bigint")
