@@ -263,6 +263,7 @@ def raw_archive_job(
     max_file_bytes: int = days.GIB,
     trigger: dict | None = None,
     fail_after_write: Callable[[int], None] | None = None,
+    roll_up_every: int = 100,
 ) -> str:
     """Archive every message with a readable ts under ``<run>/archive/dt=yyyyMMdd``.
 
@@ -284,11 +285,15 @@ def raw_archive_job(
             "partition", "offset", "c.*"
         )
         write_once(decoded_log, batch_id, lambda: {"decoded": clicks})
+        _roll_up(decoded_log, batch_id, roll_up_every, {"decoded": (_DECODED, _as_is)})
 
     run_stream(rows.writeStream.foreachBatch(_batches(handle)), f"{run}/checkpoint", trigger)
     return run
 
 
+_DECODED = _schema("partition int, offset bigint, id string, url string, time string, ts bigint")
+
+
 def _write_days_checked(log, batch, batch_id, prefix, suffix, max_file_bytes, fail_after_write):
     if fail_after_write is None:
         return days.write_days(log, batch, batch_id, prefix=prefix, suffix=suffix, max_file_bytes=max_file_bytes)
