@@ -12,9 +12,9 @@ Instead the ordered input is cut into range buckets of its leading order column:
 
 Bucket width is chosen from the data (``min``, ``max`` and ``count`` of the leading
 column) so that a bucket holds about ``rows_per_bucket`` rows, and crowded buckets
-are split again by their own value range, whatever the spacing of the order values.  Per-key scans
-partition by ``(key, bucket)``, so a key holding a third of all rows still spreads
-over many tasks.
+are split again by their own value range, whatever the spacing of the order
+values.  Per-key scans partition by ``(key, bucket)``, so a key holding a third of
+all rows still spreads over many tasks.
 """
 
 from __future__ import annotations
