@@ -167,3 +167,13 @@ def test_rollups_in_every_stream_job(spark, parts, small_dir):
     _same(jobs.late_click_job(spark, lines, roll_up_every=1), reports.late_click_job(spark, small_dir))
     _same(jobs.running_total_job(spark, _records(spark, parts), roll_up_every=1), reports.running_total(spark, small_dir))
     _same(jobs.stream_word_count_job(spark, text, roll_up_every=1), reports.word_count(spark, small_dir))
+
+
+def test_stream_ranks_closed_windows(spark, parts, small_dir):
+    out = jobs.window_top_users_stream(spark, _records(spark, parts), delay="10 seconds")
+    counts = jobs.windowed_sql_stream(spark, _records(spark, parts), delay="10 seconds")
+    from tidemark.operators.ranking import top_n
+
+    want = top_n(counts, ["window_start"], [F.desc("cnt"), F.asc("id")], 3).select("window_start", "id", "cnt", "rn")
+    assert out.count() > 0
+    _same(out, want)

@@ -28,6 +28,7 @@ from ..functions import clicks as C
 from ..functions.times import day_bucket, record_millis
 from ..operators import lateness, traffic
 from ..operators.lines import parsed_lines, valid_lines
+from ..operators.ranking import top_n
 from ..operators.words import tokenize
 from ..plans import click_table as table
 from ..sinks import archive as days
@@ -249,6 +250,29 @@ def windowed_sql_stream(
     return spark.read.schema(counts.schema).parquet(out)
 
 
+def window_top_users_stream(
+    spark: SparkSession, records: DataFrame, run: str | None = None, n: int = 3, delay: str = "10 seconds",
+    trigger: dict | None = None,
+) -> DataFrame:
+    """The n most active users of each closed 10 s event-time window, on a stream.
+
+    Window counts run in ``append`` mode, so a micro-batch holds whole windows that
+    the watermark has closed; ranking inside ``foreachBatch`` is then exact, and
+    ranks are never revised.  Returns ``window_start, id, cnt, rn``.
+    """
+    run = run or new_run_dir(spark, "window_top_users")
+    log = BatchLog(spark, f"{run}/out")
+    name = table.register_click_stream(_click_rows(records, once=False), "click_stream", delay, once=True)
+    counts = table.run(spark, "stream_window_counts", clicks=name)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        ranked = top_n(batch, ["window_start"], [F.desc("cnt"), F.asc("id")], n)
+        write_once(log, batch_id, lambda: {"top": ranked.select("window_start", "id", "cnt", "rn")})
+
+    run_stream(counts.writeStream.outputMode("append").foreachBatch(_batches(handle)), f"{run}/checkpoint", trigger)
+    return log.read("top", _schema("window_start bigint, id string, cnt bigint, rn int"))
+
+
 # The raw archive job.
 
 

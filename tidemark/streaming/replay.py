@@ -51,6 +51,11 @@ def windowed_sql_stream(spark: SparkSession, folder: str, delay: str = "10 secon
     return jobs.windowed_sql_stream(spark, _records(spark, folder), delay=delay)
 
 
+def window_top_users_stream(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
+    """The n most active users of each closed 10 s window, ranked on the replayed stream."""
+    return jobs.window_top_users_stream(spark, _records(spark, folder), n=n)
+
+
 def click_sql_job(spark: SparkSession, folder: str) -> DataFrame:
     """The windowed SQL job over the replayed click topic."""
     return jobs.click_sql_job(spark, _records(spark, folder))
