@@ -65,9 +65,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end byte of every word; a word never runs from one text into the next."""
-    inside = np.concatenate([[False], ~SPACE[data], [False]])
+def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end byte of every word; a word never runs from one text into the next.
+
+    ``between`` says for each byte value whether it stands between words.
+    """
+    inside = np.concatenate([[False], ~between[data], [False]])
     first, last = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
     cuts = offsets[1:-1]
     cuts = cuts[(cuts > 0) & (cuts < len(data))]
