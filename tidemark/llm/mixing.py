@@ -84,6 +84,13 @@ def mix_sources(
     return unpacked(mixed.withColumn("taken", F.col("times") * F.col("size")), "row", NEW)
 
 
+def repeated(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), repeats: int = 3) -> DataFrame:
+    """The mix itself: each document, with its own columns, as often as ``mix_sources`` takes it."""
+    rows = documents.select(packed(documents).alias("document"), "doc_id", "source", "text")
+    mixed = mix_sources(rows, weights, repeats, columns=["document"])
+    return mixed.select("document", F.explode(F.array_repeat(F.lit(0), F.col("times")))).select("document.*")
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents mixed with source weights 5, 2, 1 in turn: words taken from each."""
     mixed = mix_sources(read_table(spark, folder, "documents"), columns=["doc_id"])
