@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import packed, running_totals, unpacked, written
+from tidemark.llm.tables import broadcast_upto, packed, running_totals, unpacked, written
 from tidemark.sources.tables import read_table
 
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -62,14 +62,17 @@ def mix_sources(
         F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(F.col("doc_id"), F.lit("queue")).alias("ticket"),
         F.xxhash64("doc_id", "text").alias("tie"),
+        F.col("source").isNull().alias("unnamed"),
+        F.monotonically_increasing_id().alias("id"),
     )
-    queued = running_totals(rows.withColumn("unnamed", F.col("source").isNull()), ["unnamed", "source", "ticket", "tie"], {"upto": "size"})
+    rows = written(rows, "documents")  # from here on only sizes and keys move until the copies are counted
+    queued = running_totals(rows.drop("row"), ["unnamed", "source", "ticket", "tie", "id"], {"upto": "size"})
     queued = written(queued, "queued")
     sources = written(queued.groupBy("source").agg(F.sum("size").alias("source_size")), "sources")
     targets = source_targets(sources, weights, repeats)
     # One row per source: Spark broadcasts it where its size allows.
     queued = queued.alias("q").join(targets.alias("t"), F.col("q.source").eqNullSafe(F.col("t.source")))
-    queued = queued.select("row", "size", "source_size", "target", (F.col("upto") - F.col("before")).alias("place"))
+    queued = queued.select("id", "size", "source_size", "target", (F.col("upto") - F.col("before")).alias("place"))
     rounds = F.sequence(F.lit(0), F.lit(repeats - 1))
 
     def finish(nth: Column) -> Column:
@@ -81,7 +84,8 @@ def mix_sources(
     last = copies.where(F.col("total") <= budget).agg(F.max("finish")).first()[0]
     times = F.size(F.filter(rounds, lambda nth: finish(nth) <= F.lit(last).cast("double")))
     mixed = queued.withColumn("times", F.when(F.col("size") > 0, times).otherwise(F.when(F.col("target") > 0, 1).otherwise(0)))
-    return unpacked(mixed.withColumn("taken", F.col("times") * F.col("size")), "row", NEW)
+    mixed = written(mixed.select("id", *NEW[1:4], (F.col("times") * F.col("size")).alias("taken")), "mixed")
+    return unpacked(rows.select("id", "row", "size").join(broadcast_upto(mixed), "id"), "row", NEW)
 
 
 def repeated(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), repeats: int = 3) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.labelled import held_out, training_sample
-from tidemark.llm.tables import packed, unpacked, written
+from tidemark.llm.tables import packed, unpacked
 from tidemark.llm.wordhash import text_bytes
 from tidemark.sources.tables import read_table
 
@@ -165,7 +165,7 @@ def score_quality(
 def good_documents(documents: DataFrame, labels: DataFrame, least: float = 0.3, each: int = 2000) -> DataFrame:
     """The documents, with their own columns, that score at least ``least`` for quality."""
     rows = documents.select(packed(documents).alias("row"), "doc_id", "text")
-    scored = written(score_quality(rows, labels, each, columns=["row"]), "quality")
+    scored = score_quality(rows, labels, each, columns=["row"])
     return scored.where(F.col("score") >= least).select("row.*")
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import packed, running_totals, unpacked, written
+from tidemark.llm.tables import broadcast_upto, packed, running_totals, unpacked, written
 from tidemark.sources.tables import read_table
 
 NEW = ("size", "text_crc32", "shard", "slot")
@@ -35,21 +35,24 @@ def balanced_shards(
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.xxhash64(text).alias("key"),
         F.xxhash64(F.struct("*")).alias("tie"),
+        F.monotonically_increasing_id().alias("id"),
     )
-    placed = written(running_totals(rows, ["key", "text_crc32", "tie"], {"upto": "size", "nth": "1"}), "placed")
+    rows = written(rows, "documents")  # from here on only sizes and keys move until the places are known
+    placed = running_totals(rows.drop("row"), ["key", "text_crc32", "tie", "id"], {"upto": "size", "nth": "1"})
+    placed = written(placed.withColumn("crc", F.coalesce("text_crc32", F.lit(-1))), "placed")
     total = placed.agg(F.max("upto")).first()[0] or 1
     target = total / shards
-    groups = placed.groupBy("key", F.coalesce("text_crc32", F.lit(-1)).alias("crc")).agg(
+    groups = placed.groupBy("key", "crc").agg(
         F.max("upto").alias("end"), F.sum("size").alias("bytes"), F.count("*").alias("copies")
     )
     groups = groups.where((F.col("copies") > 1) & (F.col("bytes") <= whole * target))
-    located = placed.withColumn("crc", F.coalesce("text_crc32", F.lit(-1))).join(groups, ["key", "crc"], "left")
+    located = placed.join(groups, ["key", "crc"], "left")
     middle = F.coalesce(F.col("end") - F.col("bytes") / 2, F.col("upto") - F.col("size") / 2)
-    cut = located.withColumn("shard", F.least(F.floor(middle / target), F.lit(shards - 1)).cast("int"))
-    cut = written(cut.select("row", "size", "text_crc32", "shard", "nth"), "shards")
+    cut = located.select("id", F.least(F.floor(middle / target), F.lit(shards - 1)).cast("int").alias("shard"), "nth")
+    cut = written(cut, "shards")
     first = cut.groupBy("shard").agg(F.min("nth").alias("first"))  # one row per shard
-    cut = cut.join(F.broadcast(first), "shard").withColumn("slot", F.col("nth") - F.col("first"))
-    return unpacked(cut, "row", NEW)
+    cut = cut.join(F.broadcast(first), "shard").select("id", "shard", (F.col("nth") - F.col("first")).alias("slot"))
+    return unpacked(rows.join(broadcast_upto(cut), "id"), "row", NEW)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
