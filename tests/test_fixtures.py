@@ -19,16 +19,16 @@ from .tables import record, write_lines, write_records
 BASE = 1704067200000  # 2024-01-01 00:00:00 UTC
 
 CLICKS = [
-    ("kevin", "/home", 0, "2024-01-01 00:00:00.0"),
-    ("kevin", "/prod?id=1", 500, "2024-01-01 00:00:00.5"),
-    ("kevin", "/prod?id=20", 1000, "2024-01-01 00:00:01.0"),
-    ("lili", "/prod?id=455", 2120, "2024-01-01 00:00:02.12"),
-    ("lili", "/home", 3000, "2024-01-01 00:00:03.0"),
-    ("bob", "/login", 4007, "2024-01-01 00:00:04.007"),
-    ("joe", "/error", 9999, "2024-01-01 00:00:09.999"),
-    ("bob", "/help", 10000, "2024-01-01 00:00:10.0"),
-    ("bob", "/help", 10500, "2024-01-01 00:00:10.5"),
-    ("lili", "/home", 86400000, "2024-01-02 00:00:00.0"),
+    ("karl", "/main", 0, "2024-01-01 00:00:00.0"),
+    ("karl", "/prod?id=1", 500, "2024-01-01 00:00:00.5"),
+    ("karl", "/prod?id=20", 1000, "2024-01-01 00:00:01.0"),
+    ("lena", "/prod?id=455", 2120, "2024-01-01 00:00:02.12"),
+    ("lena", "/main", 3000, "2024-01-01 00:00:03.0"),
+    ("ana", "/news", 4007, "2024-01-01 00:00:04.007"),
+    ("ivo", "/basket", 9999, "2024-01-01 00:00:09.999"),
+    ("ana", "/faq", 10000, "2024-01-01 00:00:10.0"),
+    ("ana", "/faq", 10500, "2024-01-01 00:00:10.5"),
+    ("lena", "/main", 86400000, "2024-01-02 00:00:00.0"),
 ]
 
 
@@ -40,8 +40,8 @@ def click_folder(tmp_path_factory):
         for n, (i, u, off, t) in enumerate(CLICKS)
     ]
     rows.append(dict(rows[0]))  # the same record read twice
-    rows.append(record("kevin", {"id": "kevin", "time": "x", "ts": BASE, "url": "/home"}, offset=99, t_ms=BASE))
-    rows.append(record("kevin", "{bad", offset=100, t_ms=BASE))
+    rows.append(record("karl", {"id": "karl", "time": "x", "ts": BASE, "url": "/main"}, offset=99, t_ms=BASE))
+    rows.append(record("karl", "{bad", offset=100, t_ms=BASE))
     rows.append(record(None, None, offset=101, t_ms=BASE))
     write_records(folder, rows)
     return folder
@@ -54,9 +54,9 @@ def _rows(df, *cols):
 def test_page_view_cascade(spark, click_folder):
     w0, w1, w2 = BASE, BASE + 10000, BASE + 86400000
     users = _rows(reports.user_views(spark, click_folder), "window_start", "id", "cnt")
-    assert users == sorted([(w0, "kevin", 4), (w0, "lili", 2), (w0, "bob", 1), (w0, "joe", 1), (w1, "bob", 2), (w2, "lili", 1)])
+    assert users == sorted([(w0, "karl", 4), (w0, "lena", 2), (w0, "ana", 1), (w0, "ivo", 1), (w1, "ana", 2), (w2, "lena", 1)])
     pages = dict(((r[0], r[1]), r[2]) for r in _rows(reports.page_views(spark, click_folder), "window_start", "page", "cnt"))
-    assert pages[(w0, "/prod")] == 3 and pages[(w0, "/home")] == 3
+    assert pages[(w0, "/prod")] == 3 and pages[(w0, "/main")] == 3
     pv = _rows(reports.site_pv(spark, click_folder), "window_start", "cnt")
     uv = _rows(reports.site_uv(spark, click_folder), "window_start", "cnt")
     assert pv == [(w0, 8), (w1, 2), (w2, 1)]
@@ -65,7 +65,7 @@ def test_page_view_cascade(spark, click_folder):
 
 def test_top_users_break_ties_by_id(spark, click_folder):
     top = _rows(reports.window_top_users(spark, click_folder), "window_start", "rn", "id", "cnt")
-    assert [r[2] for r in top if r[0] == BASE] == ["kevin", "lili", "bob"]
+    assert [r[2] for r in top if r[0] == BASE] == ["karl", "lena", "ana"]
 
 
 def test_quarantine_reasons(spark, click_folder):
@@ -79,10 +79,10 @@ def test_time_mismatch(spark, click_folder):
 
 
 LATE_LINES = [
-    (1, "bob,/home,1000"), (2, "wu,/login,2000"), (3, "bob,/help,9999"), (4, "bob,/home,12999"),
-    (5, "bob,/home,3000"), (6, "bob,/home,13000"), (7, "wu,/help,5000"), (8, "joe,/home,6000"),
-    (9, "bob,/home,14999"), (10, "bob,/help,4000"), (11, "bob,/home,15000"), (12, "wu,/home,7000"),
-    (13, "bob,/home,10000"), (14, "wangwu,/x"), (15, "wangwu,/x,1.0"),
+    (1, "ana,/main,1000"), (2, "wu,/news,2000"), (3, "ana,/faq,9999"), (4, "ana,/main,12999"),
+    (5, "ana,/main,3000"), (6, "ana,/main,13000"), (7, "wu,/faq,5000"), (8, "ivo,/main,6000"),
+    (9, "ana,/main,14999"), (10, "ana,/faq,4000"), (11, "ana,/main,15000"), (12, "wu,/main,7000"),
+    (13, "ana,/main,10000"), (14, "wangwu,/x"), (15, "wangwu,/x,1.0"),
 ]
 
 
@@ -103,8 +103,8 @@ def test_lateness_classes(spark, late_folder):
 
 def test_firings(spark, late_folder):
     fired = _rows(reports.allowed_lateness(spark, late_folder), "window_start", "id", "cnt", "firing")
-    assert fired == sorted([(0, "bob", 3, 1), (0, "wu", 1, 1), (0, "wu", 2, 2), (0, "joe", 1, 1), (0, "bob", 4, 2),
-                            (10000, "bob", 5, 1)])
+    assert fired == sorted([(0, "ana", 3, 1), (0, "wu", 1, 1), (0, "wu", 2, 2), (0, "ivo", 1, 1), (0, "ana", 4, 2),
+                            (10000, "ana", 5, 1)])
 
 
 def test_late_and_watched_outputs(spark, late_folder):
@@ -125,7 +125,7 @@ def test_late_click_job_labels(spark, late_folder):
 
 def test_window_report_drops_closed_windows(spark, late_folder):
     rows = _rows(reports.window_report(spark, late_folder), "window_start", "id", "cnt")
-    assert rows == [(0, "bob", 3), (0, "wu", 1), (10000, "bob", 5)]
+    assert rows == [(0, "ana", 3), (0, "wu", 1), (10000, "ana", 5)]
 
 
 def test_tokenizer_edges(spark):
@@ -136,10 +136,10 @@ def test_tokenizer_edges(spark):
 
 
 def test_word_count_sentences(spark, tmp_path):
-    write_lines(str(tmp_path), "text_lines", [(1, "my name is jason."), (2, "jason is my english name."),
-                                                (3, "i like readind book and eating food.")])
+    write_lines(str(tmp_path), "text_lines", [(1, "the river is wide."), (2, "wide is the old river."),
+                                                (3, "we walk near trees and watch birds.")])
     counts = dict(_rows(reports.word_count(spark, str(tmp_path)), "word", "cnt"))
-    assert counts["jason"] == counts["my"] == 2 and sum(counts.values()) == 16 and len(counts) == 12
+    assert counts["river"] == counts["the"] == 2 and sum(counts.values()) == 16 and len(counts) == 12
 
 
 def test_json_edges(spark):
@@ -152,6 +152,13 @@ def test_json_edges(spark):
     assert all(g == (None, None, None) for g in got[2:])
 
 
+def test_text_after_the_message_and_long_ids(spark):
+    values = ['{"id":"a","url":"/x","ts":1} more', '{"id":99999999999999999999,"url":"/x","ts":1}', '{"id":12.0,"url":"/x","ts":1}']
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in df.select(decode_click(F.col("v").cast("binary")).alias("c")).select("c.id").collect()]
+    assert got == [None, "99999999999999999999", None]
+
+
 def test_line_edges(spark):
     lines = ["a,/x,1,extra", "a,/x", "a,/x,1.0", "a,/x, 12", "a,/x,1\r", "", "a,/x,-7", "a,/x,99999999999999999999"]
     df = spark.createDataFrame([(l,) for l in lines], "l string")

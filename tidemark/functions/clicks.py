@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 # Type names schema_of_variant reports for the JSON values a click accepts.
 _INTEGER = "BIGINT"
 _STRING = "STRING"
+_LONG_INTEGER = r"^DECIMAL\((19|[23][0-9]),0\)$"  # integers beyond 64 bits
 DIGITS = r"^[0-9]+\z"
 
 
@@ -33,8 +34,13 @@ def message_text(value: Column) -> Column:
 
 
 def parse_message(value: Column) -> Column:
-    """VARIANT of a binary or string message; null when it is not JSON."""
-    return F.try_parse_json(message_text(value))
+    """VARIANT of a binary or string message; null when it is not JSON.
+
+    The message is parsed as the only element of an array, since text after a complete value is
+    refused there and passed over elsewhere.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), message_text(value), F.lit("]")))
+    return F.variant_get(wrapped, "$[0]", "variant")
 
 
 def _field(v: Column, name: str) -> Column:
@@ -47,7 +53,8 @@ def _type(v: Column, name: str) -> Column:
 
 def json_id(v: Column) -> Column:
     """``id`` as text when it is a JSON string or integer, else null."""
-    return F.when(_type(v, "id").isin(_STRING, _INTEGER), F.variant_get(v, "$.id", "string"))
+    kind = _type(v, "id")
+    return F.when(kind.isin(_STRING, _INTEGER) | kind.rlike(_LONG_INTEGER), F.variant_get(v, "$.id", "string"))
 
 
 def json_url(v: Column) -> Column:

@@ -27,7 +27,6 @@ def kafka_stream(
         .option("subscribe", topic)
         .option("groupIdPrefix", group_prefix)
         .option("startingOffsets", starting)
-        .option("failOnDataLoss", "false")
         .load()
     )
 
@@ -53,10 +52,10 @@ def envelope_stream(
     return reader.parquet(folder)
 
 
-def once_per_record(stream: DataFrame, horizon: str = "1 hour") -> DataFrame:
+def once_per_record(stream: DataFrame) -> DataFrame:
     """Drop re-read copies of a record ``(topic, partition, offset)`` on a stream.
 
-    State is kept only while the record time is within ``horizon`` of the newest
-    record time seen, so it stays bounded however long the stream runs.
+    The first copy is always kept, however far its partition lags behind the others.  For that the
+    state holds the key of every record seen; keep it in the RocksDB state store on long-running jobs.
     """
-    return stream.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(RECORD_KEY)
+    return stream.dropDuplicates(RECORD_KEY)

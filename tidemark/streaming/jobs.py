@@ -58,7 +58,7 @@ def run_stream(writer, checkpoint: str, trigger: dict | None = None) -> None:
 def _click_rows(records: DataFrame, once: bool = True) -> DataFrame:
     """Stream of valid clicks: topic, partition, offset, timestamp, t, key_text, id, url, time, ts.
 
-    With ``once`` (the default) re-read copies of a record are dropped with a bounded
+    With ``once`` (the default) re-read copies of a record are dropped with a
     state keyed on the record; jobs that set their own watermark drop them instead.
     """
     source = topics.once_per_record(records) if once else records
@@ -78,7 +78,7 @@ def _archive_rows(records: DataFrame, zone: str) -> DataFrame:
     """Stream of archivable records: the message text and its day folder."""
     text = C.message_text(F.col("value"))
     parsed = topics.once_per_record(records).select(
-        "partition", "offset", text.alias("value"), F.try_parse_json(text).alias("v")
+        "partition", "offset", text.alias("value"), C.parse_message(F.col("value")).alias("v")
     )
     rows = parsed.select("partition", "offset", "value", C.json_ts(F.col("v")).alias("ts"))
     # A generator rather than a filter, so the message is parsed once (see clicks.only_clicks).
