@@ -5,21 +5,16 @@ Rows here are made up for the tests.
 
 from __future__ import annotations
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import day_bucket
-from tidemark.sinks.archive import compact_days
+from tidemark.sinks import archive
+from tidemark.sinks.archive import archive_files, compact_days, day_file_report, read_days, write_days
 from tidemark.sinks.commits import BatchLog, write_once
 from tidemark.workspace import new_run_dir
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def test_write_once_skips_committed_batches(spark):
     log = BatchLog(spark, new_run_dir(spark, "log_test"))
     calls = []
@@ -44,21 +39,84 @@ def test_uncommitted_attempts_stay_invisible(spark):
     assert [r.x for r in log.read("rows", spark.createDataFrame([], "x long").schema).collect()] == [1]
 
 
+def test_merges_leave_earlier_segments_alone(spark):
+    log, schema = BatchLog(spark, new_run_dir(spark, "log_test")), spark.createDataFrame([], "x long").schema
+    seen = []
+
+    def total(rows):
+        seen.append(sorted(r.x for r in rows.collect()))
+        return rows.agg(F.sum("x").alias("x"))
+
+    for n in range(4):
+        write_once(log, n, lambda: {"rows": spark.createDataFrame([(n,), (10 * n,)], "x long")})
+        if n % 2:
+            log.merge("rows", schema, n, total)
+    assert seen == [[0, 0, 1, 10], [2, 3, 20, 30]]
+    assert sorted(r.x for r in log.read("rows", schema).collect()) == [11, 55]
+
+
+def _lines(batch, n):
+    return [(f'{{"ts":{i},"batch":{batch},"n":{i % 7}}}', "20240101" if i % 3 else "20240102") for i in range(n)]
+
+
+def _files(rows):
+    return sum(part.select("_metadata.file_path").distinct().count() for part in rows)
+
+
 def test_compaction_keeps_every_line_and_merges_files(spark):
     root = f"{new_run_dir(spark, 'compaction_test')}/archive"
-    lines = [(f'{{"ts":{i},"n":{i % 7}}}', "20240101" if i % 3 else "20240102") for i in range(600)]
-    lines += [(lines[0][0], lines[0][1])] * 5  # repeated lines stay repeated
-    spark.createDataFrame(lines, "value string, dt string").repartition(12).write.partitionBy("dt").text(root)
-    before = {d: len(os.listdir(os.path.join(_local(root), d))) for d in ("dt=20240101", "dt=20240102")}
-    assert compact_days(spark, root) == ["20240101", "20240102"]
-    after = spark.read.option("lineSep", "\n").text(f"{root}/dt=*").select(
-        "value", F.regexp_extract(F.col("_metadata.file_path"), r"/dt=([^/]+)/[^/]*$", 1).alias("dt")
-    )
-    assert sorted(tuple(r) for r in after.collect()) == sorted(lines)
-    for d, n in before.items():
-        data = [f for f in os.listdir(os.path.join(_local(root), d)) if not f.startswith((".", "_"))]
-        assert len(data) < n
-    assert any(name.startswith("_replaced-") for name in os.listdir(_local(root)))
+    log, want = BatchLog(spark, root), []
+    assert read_days(spark, root).collect() == [] and compact_days(spark, root) == []
+
+    def write(batch_id, lines, **options):
+        rows = spark.createDataFrame(lines, "value string, dt string").repartition(6)
+        write_days(log, rows, batch_id, **options)
+
+    def stop(batch_id):
+        raise InterruptedError
+
+    for batch_id in range(2):
+        lines = _lines(batch_id, 100)
+        lines += lines[:1] * 5  # repeated lines stay repeated
+        with pytest.raises(InterruptedError):
+            write(batch_id, lines, before_commit=stop)
+        write(batch_id, lines)
+        write(batch_id, lines)  # a committed batch that runs again changes nothing
+        want += lines
+    before = _files(archive_files(spark, root))
+    assert compact_days(spark, root, days=["20240101"]) == ["20240101"]
+    assert compact_days(spark, root) == ["20240102"]
+    assert compact_days(spark, root) == []
+    assert sorted(tuple(r) for r in read_days(spark, root).collect()) == sorted(want)
+    assert _files(archive_files(spark, root)) == 2 < before
+    write(2, _lines(2, 3) + [("no day", None)])
+    want += _lines(2, 3) + [("no day", None)]
+    for _ in range(2):
+        assert sorted(map(str, map(tuple, read_days(spark, root).collect()))) == sorted(map(str, want))
+        assert compact_days(spark, root) in (["20240101", "20240102"], [])
+
+
+def test_moves_of_a_committed_batch_are_completed(spark, monkeypatch):
+    root = f"{new_run_dir(spark, 'moves_test')}/archive"
+    log, rows = BatchLog(spark, root), spark.createDataFrame(_lines(0, 9), "value string, dt string")
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(archive, "_publish", stop)
+        with pytest.raises(InterruptedError):
+            write_days(log, rows, 0)
+    assert read_days(spark, root).count() == 0
+    write_days(log, rows, 0, suffix=".txt")
+    assert sorted(tuple(r) for r in read_days(spark, root).collect()) == sorted(_lines(0, 9))
+
+
+def test_file_names(spark):
+    root = f"{new_run_dir(spark, 'names_test')}/archive"
+    write_days(BatchLog(spark, root), spark.createDataFrame(_lines(0, 9), "value string, dt string"), 0, prefix="p", suffix=".log")
+    assert all(r["named"] for r in day_file_report(spark, root, "p", ".log", 1 << 20).collect())
+    assert sorted(tuple(r) for r in read_days(spark, root).collect()) == sorted(_lines(0, 9))
 
 
 def test_day_bucket_in_another_zone(spark):

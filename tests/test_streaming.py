@@ -7,13 +7,15 @@ order and replayed one file per trigger.
 from __future__ import annotations
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark import reports
-from tidemark.sinks.archive import day_file_report, read_days
+from tidemark.sinks.archive import compact_days, day_file_report, read_days
+from tidemark.sinks.commits import BatchLog
 from tidemark.sources import lines as line_sources
 from tidemark.sources import topics
 from tidemark.streaming import jobs
@@ -85,13 +87,17 @@ def test_archive_survives_failure_between_write_and_commit(spark, parts, small_d
 
     os.makedirs(_local(run), exist_ok=True)
     with pytest.raises(Exception):
-        jobs.raw_archive_job(spark, _records(spark, parts), run, fail_after_write=fail_once)
+        jobs.raw_archive_job(spark, _records(spark, parts), run, before_commit=fail_once)
     jobs.raw_archive_job(spark, _records(spark, parts), run)
     got = read_days(spark, f"{run}/archive")
     want = reports.day_bucket(spark, small_dir).join(
         reports.click_dedup(spark, small_dir).select("partition", "offset", "value"), ["partition", "offset"]
     ).select("value", "dt")
     _same(got, want)
+    in_folders = spark.read.text(f"{run}/archive").select("value", F.col("dt").cast("string"))
+    _same(in_folders, want)  # also for readers that know nothing of commits
+    assert compact_days(spark, f"{run}/archive")
+    _same(read_days(spark, f"{run}/archive"), want)
     report = day_file_report(spark, f"{run}/archive", "clickEvent", ".txt", 1 << 30).collect()
     assert report and all(r["small"] and r["named"] for r in report)
 
@@ -118,6 +124,18 @@ def test_late_click_job_stream_equals_batch(spark, parts, small_dir):
     _same(jobs.late_click_job(spark, lines), reports.late_click_job(spark, small_dir))
 
 
+def test_late_click_outputs_exist_while_the_stream_runs_and_restart(spark, parts, small_dir, tmp_path):
+    run = new_run_dir(spark, "late_restart")
+    for name in sorted(os.listdir(parts)):
+        if name.startswith("click_lines"):
+            shutil.copy2(os.path.join(parts, name), tmp_path)  # one more file arrives before each start
+            lines = line_sources.line_stream(spark, str(tmp_path), "click_lines", files_per_trigger=1)
+            out = jobs.late_click_job(spark, lines, run)
+    _same(out, reports.late_click_job(spark, small_dir))
+    first = BatchLog(spark, f"{run}/out").get(0)["outputs"]
+    assert all(spark.read.parquet(first[label]).count() for label in ("result", "late", "lines"))
+
+
 def test_running_total_stream_equals_batch(spark, parts, small_dir):
     _same(jobs.running_total_job(spark, _records(spark, parts)), reports.running_total(spark, small_dir))
 
@@ -143,30 +161,28 @@ def test_windowed_sql_stream_only_loses_late_clicks(spark, parts, small_dir):
     assert full
 
 
-def test_rolled_up_partials_give_the_same_result(spark, parts, small_dir):
-    run = new_run_dir(spark, "pv_uv_rollup")
-    out = jobs.pv_uv_job(spark, _records(spark, parts), run, roll_up_every=2)
-    from tidemark.sinks.commits import BatchLog
-
+def test_merged_partials_give_the_same_result(spark, parts, small_dir):
+    run = new_run_dir(spark, "pv_uv_merge")
+    out = jobs.pv_uv_job(spark, _records(spark, parts), run, merge_every=2)
     log = BatchLog(spark, f"{run}/out")
-    rolled = log.rollup("user_page")
-    assert rolled is not None and rolled["upto"] % 2 == 1
-    later = [r for r in log.records() if r["batch_id"] > rolled["upto"]]
-    assert len(log.paths("user_page")) == 1 + len(later) < len(log.records())
+    merged = log.segments("user_page")
+    assert merged and all(m["upto"] % 2 == 1 for m in merged)
+    later = [r for r in log.records() if r["batch_id"] > merged[-1]["upto"]]
+    assert len(log.paths("user_page")) == len(merged) + len(later) < len(log.records())
     _same(out.where("output = 'user_page'").select("window_start", "window_end", "id", "page", "cnt"),
           reports.user_page_views(spark, small_dir))
     _same(out.where("output = 'uv'").select("window_start", "window_end", "cnt"),
           reports.site_uv(spark, small_dir).select("window_start", "window_end", "cnt"))
 
 
-def test_rollups_in_every_stream_job(spark, parts, small_dir):
+def test_merges_in_every_stream_job(spark, parts, small_dir):
     records = _records(spark, parts)
     lines = line_sources.line_stream(spark, parts, "click_lines", files_per_trigger=1)
     text = line_sources.line_stream(spark, parts, "text_lines", files_per_trigger=1)
-    _same(jobs.click_sql_job(spark, records, roll_up_every=1).drop("op"), reports.sql_window_counts(spark, small_dir))
-    _same(jobs.late_click_job(spark, lines, roll_up_every=1), reports.late_click_job(spark, small_dir))
-    _same(jobs.running_total_job(spark, _records(spark, parts), roll_up_every=1), reports.running_total(spark, small_dir))
-    _same(jobs.stream_word_count_job(spark, text, roll_up_every=1), reports.word_count(spark, small_dir))
+    _same(jobs.click_sql_job(spark, records, merge_every=1).drop("op"), reports.sql_window_counts(spark, small_dir))
+    _same(jobs.late_click_job(spark, lines, merge_every=1), reports.late_click_job(spark, small_dir))
+    _same(jobs.running_total_job(spark, _records(spark, parts), merge_every=1), reports.running_total(spark, small_dir))
+    _same(jobs.stream_word_count_job(spark, text, merge_every=1), reports.word_count(spark, small_dir))
 
 
 def test_stream_ranks_closed_windows(spark, parts, small_dir):

@@ -117,11 +117,6 @@ def decode_click(value: Column) -> Column:
 _FIELDS = [("id", "string"), ("url", "string"), ("time", "string"), ("ts", "bigint")]
 
 
-def archive_ts(value: Column) -> Column:
-    """``ts`` of a message that may be archived: any JSON object with a readable ts."""
-    return json_ts(parse_message(value))
-
-
 def reject_reason(value: Column, v: Column | None = None) -> Column:
     """Why a message is not a valid click, checked in order; null for a valid click.
 

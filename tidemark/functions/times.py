@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
+_LAST_MILLIS = (2**63 - 1) // 1000  # Spark's instants are microseconds in a long
 _UTC_NAMES = {"UTC", "Z", "GMT", "ETC/UTC", "+00:00"}
 
 
@@ -25,14 +26,19 @@ def record_millis(timestamp: Column) -> Column:
     return F.unix_millis(timestamp)
 
 
+def has_instant(ts: Column) -> Column:
+    """Whether epoch millis ``ts`` can be an instant; a ``ts`` given in nanoseconds, say, cannot."""
+    return ts.between(-_LAST_MILLIS, _LAST_MILLIS)
+
+
 def event_time(ts: Column) -> Column:
-    """The instant ``ts`` milliseconds after 1970-01-01 00:00:00 UTC."""
-    return F.timestamp_millis(ts)
+    """The instant ``ts`` milliseconds after 1970-01-01 00:00:00 UTC; null if too far for one."""
+    return F.timestamp_millis(F.when(has_instant(ts), ts))
 
 
 def wall_clock(ts: Column, zone: str = "UTC") -> Column:
-    """TIMESTAMP_NTZ holding the wall-clock time of epoch millis ``ts`` in ``zone``."""
-    utc = F.timestamp_add("MILLISECOND", ts, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    """TIMESTAMP_NTZ holding the wall-clock time of epoch millis ``ts`` in ``zone``; null if too far for one."""
+    utc = F.timestamp_add("MILLISECOND", F.when(has_instant(ts), ts), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     if zone.upper() in _UTC_NAMES:
         return utc
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
@@ -53,19 +59,11 @@ def day_bucket(ts: Column, zone: str = "UTC") -> Column:
     return F.date_format(wall_clock(ts, zone), "yyyyMMdd")
 
 
-def day_of_time_text(time: Column) -> Column:
-    """``yyyyMMdd`` from the date part of wall-clock text ``yyyy-MM-dd HH:mm:ss...``.
-
-    Files a message under the day its producer wrote, not the day of ``ts``.
-    """
-    return F.regexp_replace(F.substring(time, 1, 10), "-", "")
-
-
 def utc_day_number(ts: Column) -> Column:
     """Days since 1970-01-01 of epoch millis ``ts`` in UTC; cheap to group on."""
     return F.floor(ts / F.lit(MS_PER_DAY))
 
 
 def day_text(day_number: Column) -> Column:
-    """``yyyyMMdd`` of a day number from :func:`utc_day_number`."""
-    return F.date_format(F.date_from_unix_date(day_number.cast("int")), "yyyyMMdd")
+    """``yyyyMMdd`` of a day number from :func:`utc_day_number`; null for a day too far for a date."""
+    return F.date_format(F.date_from_unix_date(day_number.try_cast("int")), "yyyyMMdd")

@@ -4,9 +4,9 @@ Good lines in arrival order form blocks of B; after each block the count per id
 snapshot.  Each change is emitted as ``+I`` for a new id, or ``-U`` (old count) and
 ``+U`` (new count) for a known one.  Counts never fall, so no ``-D`` appears.
 
-The block of a line is its rank among good lines (a bucketed running count); the
-count per id after each block is a per-id running sum over blocks, bucketed the
-same way so that a very active id does not end up in one task.
+The block of a line is its rank among good lines (a running count); the
+count per id after each block is a per-id running sum over blocks, in which
+a very active id does not end up in one task.
 """
 
 from __future__ import annotations
@@ -14,19 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..workspace import materialize
-from .scan import DEFAULT_ROWS_PER_BUCKET, running_aggregate, row_rank
+from .scan import row_rank, running_aggregate
 
 
-def changelog(valid: DataFrame, block_rows: int = 1000, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def changelog(valid: DataFrame, block_rows: int = 1000) -> DataFrame:
     """``block, op, id, cnt`` for good lines ``(seq, id, ...)``."""
-    ranked = row_rank(valid.select("seq", "id"), ["seq"], "rank", rows_per_bucket=rows_per_bucket)
+    ranked = row_rank(valid.select("seq", "id"), ["seq"], "rank")
     blocks = ranked.select(((F.col("rank") - 1) / F.lit(block_rows)).cast("long").alias("b"), "id")
     blocks = blocks.select((F.col("b") + 1).alias("block"), "id")
-    per_block = materialize(blocks.groupBy("block", "id").agg(F.count(F.lit(1)).alias("delta")))
-    totals = running_aggregate(
-        per_block, ["block"], "delta", "sum", "new", keys=["id"], inclusive=True, rows_per_bucket=rows_per_bucket
-    )
+    per_block = blocks.groupBy("block", "id").agg(F.count(F.lit(1)).alias("delta"))
+    totals = running_aggregate(per_block, ["block"], "delta", "sum", "new", keys=["id"], inclusive=True)
     old = F.col("new") - F.col("delta")
     changes = F.when(
         old == 0, F.array(F.struct(F.lit("+I").alias("op"), F.col("new").alias("cnt")))

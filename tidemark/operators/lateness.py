@@ -12,7 +12,7 @@ With window end ``E``, delay ``d`` and allowed lateness ``L``:
 * ``too_late``      ``seen_max >= E + d + L``: not counted, sent to the late output.
 
 Spark's own watermark advances once per micro-batch, so it cannot reproduce this
-per-row rule; the classification is computed explicitly with a bucketed running
+per-row rule; the classification is computed explicitly with a running
 maximum (:mod:`.scan`).  Firings, late rows and watched-user copies follow from the
 classes with ordinary aggregates and equi-joins.
 """
@@ -21,33 +21,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.times import window_start
-from .scan import DEFAULT_ROWS_PER_BUCKET, running_aggregate
+from .scan import running_aggregate
 
 ON_TIME, ALLOWED_LATE, TOO_LATE = "on_time", "allowed_late", "too_late"
 
 
 def with_seen_max(
-    rows: DataFrame, order: Sequence[str] = ("seq",), rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    initial: int | None = None,
+    rows: DataFrame, order: Sequence[str] = ("seq",), initial: int | None = None
 ) -> DataFrame:
     """Add ``seen_max``: the largest ``ts`` of all rows before this one in ``order``.
 
     ``initial`` is the largest ``ts`` seen before all of these rows (earlier micro-batches).
     """
-    return running_aggregate(rows, list(order), "ts", "max", "seen_max", rows_per_bucket=rows_per_bucket, initial=initial)
+    return running_aggregate(rows, list(order), "ts", "max", "seen_max", initial=initial)
 
 
-def watermarks(rows: DataFrame, delay_ms: int, order: Sequence[str] = ("seq",), value: str = "ts",
-               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, initial: int | None = None) -> DataFrame:
+def watermarks(rows: DataFrame, delay_ms: int, order: Sequence[str] = ("seq",), value: Column | str = "ts",
+               initial: int | None = None) -> DataFrame:
     """Add ``watermark`` = (largest earlier ``value``) - delay - 1; null for the first row.
 
     ``initial`` is the largest value seen before these rows (an earlier micro-batch).
     """
-    seen = running_aggregate(rows, list(order), value, "max", "_seen", rows_per_bucket=rows_per_bucket, initial=initial)
+    seen = running_aggregate(rows, list(order), value, "max", "_seen", initial=initial)
     return seen.withColumn("watermark", F.col("_seen") - F.lit(delay_ms + 1)).drop("_seen")
 
 
@@ -58,11 +57,10 @@ def classify(
     delay_ms: int = 3_000,
     lateness_ms: int = 2_000,
     order: Sequence[str] = ("seq",),
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     initial: int | None = None,
 ) -> DataFrame:
     """Add ``window_start``, ``window_end``, ``seen_max`` and ``class`` to rows with ``ts``."""
-    seen = with_seen_max(rows, order, rows_per_bucket, initial)
+    seen = with_seen_max(rows, order, initial)
     ws = window_start(F.col("ts"), size_ms)
     we = ws + F.lit(size_ms)
     m = F.col("seen_max")

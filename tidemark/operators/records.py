@@ -75,7 +75,7 @@ def archivable(records: DataFrame) -> DataFrame:
     Columns: topic, partition, offset, value (the message text as received), ts.
     """
     text = C.message_text(F.col("value"))
-    parsed = records.select("topic", "partition", "offset", text.alias("value"), F.try_parse_json(text).alias("v"))
+    parsed = records.select("topic", "partition", "offset", text.alias("value"), C.parse_message(F.col("value")).alias("v"))
     rows = parsed.select("topic", "partition", "offset", "value", C.json_ts(F.col("v")).alias("ts"))
     kept = rows.select("topic", "partition", "offset", "value", F.explode(F.when(F.col("ts").isNotNull(), F.array("ts"))).alias("ts"))
     return kept.distinct()

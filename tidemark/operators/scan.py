@@ -3,75 +3,39 @@
 Arrival-order semantics (the largest event time seen before a row, the rank of a row
 among all rows, a per-key running count) need a prefix aggregate over the whole
 input.  A window ordered over the whole table would move every row into one task.
-Instead the ordered input is cut into range buckets of its leading order column:
-
-1. aggregate each bucket (one small row per bucket and key);
-2. take the exclusive prefix of those bucket totals (the carry), a window over the
-   small bucket table only;
-3. join the carry back on the bucket and finish with a window partitioned by bucket.
-
-Bucket width is chosen from the data (``min``, ``max`` and ``count`` of the leading
-column) so that a bucket holds about ``rows_per_bucket`` rows, and crowded buckets
-are split again by their own value range, whatever the spacing of the order
-values.  Per-key scans partition by ``(key, bucket)``, so a key holding a third of
-all rows still spreads over many tasks.
+Instead the input is range-partitioned once on its full order and written with its
+partition number.  From that copy,
+
+1. each partition is aggregated (one small row per partition, and key);
+2. earlier partitions' totals give the value a partition starts from;
+3. a window within each partition does the rest.
+
+With keys the order begins with the key, so only a key that runs on from the partition before
+has something to carry: at most one row for each partition is broadcast, and a key
+holding a third of all rows spreads over a third of the partitions.  So does a burst of rows
+that share their leading order value.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_BUCKET = 1 << 20
-_BUCKET = "_bucket"
-_PARTS = "_parts"
-_MAX_PARTS = 1 << 12  # parts per level; two levels keep the bucket id within a long
-_FEW_BUCKETS = 4
-_TOTAL = "_bucket_total"
-_CARRY = "_carry"
+from ..workspace import written
 
+_PART, _VALUE, _CARRY = "_part", "_value", "_carry"
 _AGGREGATES = {"max": F.max, "sum": F.sum}
 
 
-def add_bucket(df: DataFrame, lead: str, rows_per_bucket: int, levels: int = 2) -> DataFrame:
-    """Add ``_bucket``, a range bucket of the numeric column ``lead``, monotone in it.
+def in_ranges(df: DataFrame, order: Sequence[str], ranges: int | None = None) -> DataFrame:
+    """A written copy of ``df`` in contiguous ranges of ``order``, numbered by ``_part``.
 
-    Coarse buckets split ``[min, max]`` into ``count / rows_per_bucket`` equal ranges
-    (the three numbers come from one small aggregate, run when the plan is built).
-    Traffic is rarely even, so ``levels`` times over, each bucket is cut again: its
-    own ``[min, max]`` into as many equal ranges as its row count needs (one small
-    aggregate and a join per level).  A burst holding a third of all rows inside an
-    otherwise quiet range is spread over many buckets; only rows sharing one exact
-    ``lead`` value always stay together.  ``_bucket`` encodes the levels in one long.
+    ``ranges`` is their number; by default Spark chooses it like that of any shuffle.
     """
-    lo, hi, n = df.agg(F.min(lead), F.max(lead), F.count(F.lit(1))).first()  # three numbers
-    if not n:
-        return df.withColumn(_BUCKET, F.lit(0).cast("long"))
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    width = max(1.0, float(math.ceil((hi - lo + 1) / buckets)))
-    rows = df.withColumn(_BUCKET, F.floor((F.col(lead) - F.lit(lo)).cast("double") / F.lit(width)).cast("long"))
-    if buckets <= _FEW_BUCKETS:
-        return rows  # so few rows that no bucket can hold too many
-    for _ in range(levels):
-        info = rows.groupBy(_BUCKET).agg(
-            F.least(F.lit(_MAX_PARTS), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_bucket))).cast("long").alias(_PARTS),
-            F.min(lead).alias("_lo"),
-            F.max(lead).alias("_hi"),
-        )
-        span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
-        sub = F.least(
-            F.col(_PARTS) - 1,
-            F.floor((F.col(lead) - F.col("_lo")).cast("double") * F.col(_PARTS) / span).cast("long"),
-        )
-        rows = (
-            rows.join(info, _BUCKET, "left")
-            .withColumn(_BUCKET, F.col(_BUCKET) * F.lit(_MAX_PARTS) + sub)
-            .drop(_PARTS, "_lo", "_hi")
-        )
-    return rows
+    ranged = df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order)
+    return written(ranged.withColumn(_PART, F.spark_partition_id()), "ranges")
 
 
 def running_aggregate(
@@ -83,54 +47,36 @@ def running_aggregate(
     *,
     keys: Sequence[str] = (),
     inclusive: bool = False,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     initial: int | None = None,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = aggregate ``how`` ('max' or 'sum') of ``value`` over earlier rows.
 
-    Rows are ordered by ``order`` (a total order within ``keys``; the first column must
-    be numeric).  ``inclusive`` also counts the row itself.  ``initial`` is the
-    aggregate of rows before all of these (say, an earlier micro-batch).  For 'max'
-    the result is null when nothing precedes; for 'sum' it is 0.
+    Rows are ordered by ``order``, a total order within ``keys``.  ``inclusive`` also counts the
+    row itself.  ``initial`` is the aggregate of rows before all of these (say, an earlier
+    micro-batch).  For 'max' the result is null when nothing precedes; for 'sum' it is 0.
     """
     agg = _AGGREGATES[how]
-    keys = list(keys)
-    part = [*keys, _BUCKET]
+    part = [*keys, _PART]
     val = F.col(value) if isinstance(value, str) else value
-    rows = add_bucket(df, order[0], rows_per_bucket).withColumn("_value", val)
+    rows = in_ranges(df.withColumn(_VALUE, val), [*keys, *order], ranges)
 
-    totals = rows.groupBy(*part).agg(agg("_value").alias(_TOTAL))
-    before = Window.partitionBy(*keys) if keys else Window
-    carry = totals.select(
-        *part,
-        agg(_TOTAL).over(before.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)).alias(_CARRY),
-    )
+    earlier = (Window.partitionBy(*keys) if keys else Window).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(*part).agg(agg(_VALUE).alias(_VALUE))
+    carry = totals.select(*part, agg(_VALUE).over(earlier).alias(_CARRY)).where(F.col(_CARRY).isNotNull())
 
     upto = Window.currentRow if inclusive else -1
-    within = agg("_value").over(
-        Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, upto)
-    )
-    # A left join: an inner join would infer a not-null filter on the bucket and push
-    # it into this branch only, which stops Spark from sharing the input's exchange
-    # between the bucket totals and the rows.  Every bucket has a carry row anyway.
-    joined = rows.join(carry, part, "left")
+    within = agg(_VALUE).over(Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, upto))
     start = F.lit(initial).cast("bigint")
     if how == "max":
         result = F.greatest(start, F.col(_CARRY), within)
     else:
         result = F.coalesce(start, F.lit(0)) + F.coalesce(F.col(_CARRY), F.lit(0)) + F.coalesce(within, F.lit(0))
-    return joined.withColumn(out, result).drop(_BUCKET, "_value", _CARRY)
+    return rows.join(F.broadcast(carry), part, "left").withColumn(out, result).drop(_PART, _VALUE, _CARRY)
 
 
 def row_rank(
-    df: DataFrame,
-    order: Sequence[str],
-    out: str,
-    *,
-    keys: Sequence[str] = (),
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    df: DataFrame, order: Sequence[str], out: str, *, keys: Sequence[str] = (), ranges: int | None = None
 ) -> DataFrame:
     """Add ``out`` = 1-based position of each row in ``order`` (within ``keys``)."""
-    return running_aggregate(
-        df, order, F.lit(1).cast("long"), "sum", out, keys=keys, inclusive=True, rows_per_bucket=rows_per_bucket
-    )
+    return running_aggregate(df, order, F.lit(1).cast("long"), "sum", out, keys=keys, inclusive=True, ranges=ranges)

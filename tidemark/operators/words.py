@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.words import tokens
 from .ranking import top_n_overall
-from .scan import DEFAULT_ROWS_PER_BUCKET, row_rank
+from .scan import row_rank
 
 
 def tokenize(lines: DataFrame) -> DataFrame:
@@ -22,13 +22,12 @@ def word_count(lines: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def running_word_count(lines: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def running_word_count(lines: DataFrame) -> DataFrame:
     """Per token in (seq, pos) order, the count of its word so far.
 
-    The per-word running count is bucketed by ``seq`` (:func:`.scan.row_rank`), so a
-    word holding a large share of all tokens is still counted by many tasks.
+    A word holding a large share of all tokens is still counted by many tasks (see :mod:`.scan`).
     """
-    ranked = row_rank(tokenize(lines), ["seq", "pos"], "cnt", keys=["word"], rows_per_bucket=rows_per_bucket)
+    ranked = row_rank(tokenize(lines), ["seq", "pos"], "cnt", keys=["word"])
     return ranked.select("seq", "pos", "word", "cnt")
 
 

@@ -10,22 +10,25 @@ watermark delay would, row by row.  A plain listing sees every click.
 
 On a stream the same view is registered over the streaming DataFrame with
 ``withWatermark("time_ltz", delay)``.
+
+A ``ts`` too far for an instant has no ``time_ltz``: a listing shows the click, windowed SQL leaves
+it out, and it does not move the watermark.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.times import event_time
+from ..functions.times import event_time, has_instant
 from ..operators.lateness import watermarks
 from ..operators.records import clicks
-from ..operators.scan import DEFAULT_ROWS_PER_BUCKET
-from ..workspace import materialize
 
 DELAY_MS = 10_000
+FIELDS = ("id", "url", "time", "ts")
 _SQL_DIR = Path(__file__).parent
 
 
@@ -34,30 +37,37 @@ def sql_text(name: str) -> str:
     return (_SQL_DIR / f"{name}.sql").read_text()
 
 
-def click_table(records: DataFrame, delay_ms: int = DELAY_MS, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                with_watermark: bool = True) -> DataFrame:
-    """Valid clicks with ``time_ltz`` and, for windowed queries, the arrival watermark ``watermark_ms``.
+def click_table(records: DataFrame, delay_ms: int = DELAY_MS, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """Valid clicks with their position, the chosen ``fields``, ``time_ltz`` and the arrival watermark ``watermark_ms``.
 
-    The decoded, de-duplicated clicks are read several times by the arrival-order
-    scan, so they are written once to the shared checkpoint folder first rather
-    than decoded again for every pass.  A plain listing needs no watermark and
-    skips both.
+    ``fields`` must include ``ts``.  Windowed SQL needs only ``id`` beside it; the others would have to be
+    sorted along into arrival order.
     """
-    rows = clicks(records, "t", "id", "url", "time", "ts").select("partition", "offset", "t", "id", "url", "time", "ts")
-    if not with_watermark:
-        return rows.select("partition", "offset", "id", "url", "time", "ts", event_time(F.col("ts")).alias("time_ltz"))
-    marked = watermarks(materialize(rows), delay_ms, order=("t", "partition", "offset"), rows_per_bucket=rows_per_bucket)
+    return with_arrival_watermark(clicks(records, "t", *fields), delay_ms, fields)
+
+
+def with_arrival_watermark(
+    rows: DataFrame, delay_ms: int = DELAY_MS, fields: Sequence[str] = FIELDS, initial: int | None = None
+) -> DataFrame:
+    """The click table of decoded clicks; ``initial`` is the largest ``ts`` that arrived before all of them."""
+    timely = F.when(has_instant(F.col("ts")), F.col("ts"))
+    marked = watermarks(
+        rows.select("partition", "offset", "t", *fields), delay_ms, ("t", "partition", "offset"), timely, initial
+    )
     return marked.select(
-        "partition", "offset", "id", "url", "time", "ts", event_time(F.col("ts")).alias("time_ltz"),
-        F.col("watermark").alias("watermark_ms"),
+        "partition", "offset", *fields, event_time(F.col("ts")).alias("time_ltz"), F.col("watermark").alias("watermark_ms")
     )
 
 
+def click_listing(records: DataFrame) -> DataFrame:
+    """Valid clicks with ``time_ltz`` only, for queries that do not ask which clicks were late."""
+    return clicks(records, *FIELDS).select("partition", "offset", *FIELDS, event_time(F.col("ts")).alias("time_ltz"))
+
+
 def register_click_table(spark: SparkSession, records: DataFrame, name: str = "clicks",
-                         delay_ms: int = DELAY_MS, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                         with_watermark: bool = True) -> str:
+                         delay_ms: int = DELAY_MS, fields: Sequence[str] = FIELDS) -> str:
     """Register the click table as temporary view ``name``; returns the name."""
-    click_table(records, delay_ms, rows_per_bucket, with_watermark).createOrReplaceTempView(name)
+    click_table(records, delay_ms, fields).createOrReplaceTempView(name)
     return name
 
 

@@ -20,6 +20,7 @@ from .operators.lines import parsed_lines, valid_lines
 from .operators.records import archivable, clicks, decoded, once
 from .plans import click_table as table
 from .sources import tables
+from .workspace import written
 
 TEN_SECONDS = 10_000
 
@@ -63,8 +64,8 @@ def site_uv(spark: SparkSession, folder: str) -> DataFrame:
 # SQL over the click table (event time = ts, 10 s watermark).
 
 
-def _click_view(spark: SparkSession, folder: str, name: str = "clicks", with_watermark: bool = True) -> str:
-    return table.register_click_table(spark, tables.click_records(spark, folder), name, with_watermark=with_watermark)
+def _click_view(spark: SparkSession, folder: str) -> str:
+    return table.register_click_table(spark, tables.click_records(spark, folder), "timed_clicks", fields=("id", "ts"))
 
 
 def sql_window_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,12 +85,14 @@ def window_top_users(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
 
 def table_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every row and column of the click table, late clicks included."""
-    return table.run(spark, "table_scan", clicks=_click_view(spark, folder, with_watermark=False))
+    name = "click_listing"
+    table.click_listing(tables.click_records(spark, folder)).createOrReplaceTempView(name)
+    return table.run(spark, "table_scan", clicks=name)
 
 
 def json_stream_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The click table listed with topic positions, read through its SQL name."""
-    return table.run(spark, "table_listing", clicks=_click_view(spark, folder, with_watermark=False))
+    """The click table, registered as ``clicks`` with its watermark, listed with topic positions."""
+    return table.run(spark, "table_listing", clicks=table.register_click_table(spark, tables.click_records(spark, folder)))
 
 
 def running_total(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,13 +214,13 @@ def record_time_watermark(spark: SparkSession, folder: str, delay_ms: int = 3_00
 
 
 def bad_click_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Records that are not valid clicks, with the reason."""
-    return quality.bad_clicks(tables.click_records(spark, folder))
+    """Records that are not valid clicks, with the reason, written to a table of their own."""
+    return written(quality.bad_clicks(tables.click_records(spark, folder)), "bad_clicks")
 
 
 def bad_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Click lines that do not parse, with the reason."""
-    return quality.bad_lines(tables.click_lines(spark, folder))
+    """Click lines that do not parse, with the reason, written to a table of their own."""
+    return written(quality.bad_lines(tables.click_lines(spark, folder)), "bad_lines")
 
 
 def retry_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -294,13 +297,13 @@ def allowed_lateness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines that missed their window's grace period."""
-    return lateness.late_rows(_classified(spark, folder))
+    """Lines that missed their window's grace period, written to a table of their own."""
+    return written(lateness.late_rows(_classified(spark, folder)), "late_events")
 
 
 def watchlist_events(spark: SparkSession, folder: str, watched: tuple[str, ...] = ("wu",)) -> DataFrame:
-    """Counted rows of a watched user's window, repeated at every firing."""
-    return lateness.watched_rows(_classified(spark, folder), watched)
+    """Counted rows of a watched user's window, repeated at every firing, written to a table of their own."""
+    return written(lateness.watched_rows(_classified(spark, folder), watched), "watchlist_events")
 
 
 def late_rate_by_window(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,18 +1,21 @@
-"""The day-bucketed raw archive: text files under ``dt=yyyyMMdd`` folders.
-
-Part files are named ``<prefix>-<batch>-<attempt>-<n><suffix>`` (``clickEvent`` and
-``.txt`` by default) and hold at most ``max_file_bytes`` each.  Spark's own file
-sink cannot name files, so a batch is written by the text writer into a staging
-folder, its files are moved into the day folders under their final names, and the
-batch is committed in a :class:`~tidemark.sinks.commits.BatchLog`.  Readers take
-the file list from the commit log, which makes the archive exactly-once across
-retries and restarts.  Files are closed at the end of every micro-batch, so a
-trigger interval of at most an hour bounds their age and none is ever left idle.
+"""The day-bucketed raw archive: text files under ``dt=yyyyMMdd/batch=N`` folders.
+
+Spark writes a micro-batch under its final file names into a hidden staging folder.  The
+batch is then committed in a :class:`~tidemark.sinks.commits.BatchLog`, and its day
+folders are moved into place, one rename a day.  A stop at any point loses and repeats
+nothing: an attempt that was not committed stays hidden, and the moves of a committed
+batch are completed when the job runs it again.  The file system must rename folders
+atomically, as HDFS does.
+
+Lines without a day (``dt`` is null) go to the folder Spark keeps for null partition values.
+Files are closed at the end of every micro-batch, so a trigger interval of at most an hour
+bounds their age and none is ever left idle.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +23,8 @@ from pyspark.sql import functions as F
 from .commits import BatchLog
 
 GIB = 1 << 30
-_DT = r"/dt=([^/]+)/[^/]*$"
+_TXT = ".txt"  # Spark's text writer ends file names with this
+_NO_DAY = "dt=__HIVE_DEFAULT_PARTITION__"
 
 
 def rows_per_file(batch: DataFrame, max_file_bytes: int) -> int:
@@ -29,29 +33,25 @@ def rows_per_file(batch: DataFrame, max_file_bytes: int) -> int:
     return max(1, max_file_bytes // (longest + 1))
 
 
-def _move_into_days(log: BatchLog, staging: str, root: str, stem: str, suffix: str) -> list[str]:
-    fs, Path = log.fs, log._path
-    moved = []
-    staged = Path(staging)
-    if not fs.exists(staged):
-        return moved
-    for day in fs.listStatus(staged):
-        name = day.getPath().getName()
-        if not (day.isDirectory() and name.startswith("dt=")):
-            continue
-        target_dir = Path(f"{root}/{name}")
-        fs.mkdirs(target_dir)
-        parts = sorted(
-            s.getPath().getName()
-            for s in fs.listStatus(day.getPath())
-            if s.isFile() and not s.getPath().getName().startswith((".", "_"))
-        )
-        for n, part in enumerate(parts):
-            target = f"{root}/{name}/{stem}-{n:05d}{suffix}"
-            if not fs.rename(Path(f"{staging}/{name}/{part}"), Path(target)):
-                raise RuntimeError(f"could not move {part} into {target}")
-            moved.append(target)
-    return moved
+def _folders(log: BatchLog, path: str, start: str) -> list[str]:
+    """Names of the folders under ``path`` that begin with ``start``."""
+    at = log.path(path)
+    if not log.fs.exists(at):
+        return []
+    names = (s.getPath().getName() for s in log.fs.listStatus(at) if s.isDirectory())
+    return sorted(name for name in names if name.startswith(start))
+
+
+def _rename(log: BatchLog, source: str, target: str) -> None:
+    if not log.fs.rename(log.path(source), log.path(target)):
+        raise RuntimeError(f"could not move {source} to {target}")
+
+
+def _publish(log: BatchLog, record: dict) -> None:
+    """Move the day folders of a committed batch into place; those already moved are left alone."""
+    for day in _folders(log, record["staging"], "dt="):
+        log.fs.mkdirs(log.path(f"{log.root}/{day}"))
+        _rename(log, f"{record['staging']}/{day}", f"{log.root}/{day}/batch={record['batch_id']}")
 
 
 def write_days(
@@ -60,93 +60,130 @@ def write_days(
     batch_id: int,
     *,
     prefix: str = "clickEvent",
-    suffix: str = ".txt",
+    suffix: str = _TXT,
     max_file_bytes: int = GIB,
-) -> list[str] | None:
-    """Write ``(value, dt)`` rows of one batch into the archive under ``log.root``; commit them.
+    before_commit: Callable[[int], None] | None = None,
+) -> None:
+    """Write ``(value, dt)`` rows of one batch into the archive under ``log.root``, once.
 
-    Returns the new file paths, or None when the batch had already been committed.
+    File names begin with ``prefix`` and the batch id and end with ``suffix``; a suffix other than
+    ``.txt`` costs one rename a file.  ``before_commit`` is called once the files are written.
     """
-    if log.get(batch_id) is not None:
-        return None
-    attempt = uuid.uuid4().hex[:12]
-    staging = f"{log.root}/_staging/{batch_id:020d}-{attempt}"
-    (
-        batch.select("value", "dt")
-        .write.option("maxRecordsPerFile", rows_per_file(batch, max_file_bytes))
-        .partitionBy("dt")
-        .text(staging)
-    )
-    files = _move_into_days(log, staging, log.root, f"{prefix}-{batch_id:08d}-{attempt}", suffix)
-    log.commit(batch_id, {"files": files})
-    return files
+    record = log.get(batch_id)
+    if record is None:
+        staging = f"{log.root}/_staging/{batch_id:020d}-{uuid.uuid4().hex[:12]}"
+        (
+            batch.select("value", "dt")
+            .write.option("maxRecordsPerFile", rows_per_file(batch, max_file_bytes))
+            .option("mapreduce.output.basename", f"{prefix}-{batch_id:08d}")
+            .partitionBy("dt")
+            .text(staging)
+        )
+        if suffix != _TXT:
+            for day in _folders(log, staging, "dt="):
+                for file in log.fs.listStatus(log.path(f"{staging}/{day}")):
+                    name = file.getPath().getName()
+                    _rename(log, f"{staging}/{day}/{name}", f"{staging}/{day}/{name.removesuffix(_TXT)}{suffix}")
+        if before_commit is not None:
+            before_commit(batch_id)
+        log.commit(batch_id, {"staging": staging})
+        record = log.get(batch_id)
+    _publish(log, record)
+
+
+def _lines(spark: SparkSession, root: str, part: str) -> DataFrame:
+    """Text files under ``root`` with their partition columns ``dt`` and ``part``."""
+    return spark.read.schema(f"value string, dt string, {part}").option("lineSep", "\n").text(root)
 
 
-def committed_files(log: BatchLog) -> list[str]:
-    return [f for r in log.records() for f in r.get("files", [])]
+def _compactions(log: BatchLog) -> BatchLog:
+    return BatchLog(log.spark, f"{log.root}/_compacted")
+
+
+def _compacted_days(log: BatchLog) -> dict[str, dict]:
+    """By compacted day, the ``version`` that holds it and the last batch that went into it (``upto``)."""
+    last = _compactions(log).last()
+    return last["days"] if last else {}
+
+
+def archive_files(spark: SparkSession, root: str) -> list[DataFrame]:
+    """The archive's lines, each once: those in compacted files, if any, and those of later batches."""
+    log = BatchLog(spark, root)
+    if not _folders(log, log.root, "dt="):
+        return []
+    written, days = _lines(spark, log.root, "batch bigint"), _compacted_days(log)
+    if not days:
+        return [written]
+    upto = F.create_map(*(F.lit(x) for day, at in days.items() for x in (day, at["upto"])))
+    version = F.create_map(*(F.lit(x) for day, at in days.items() for x in (day, at["version"])))
+    return [
+        written.where(F.coalesce(F.try_element_at(upto, F.col("dt")), F.lit(-1)) < F.col("batch")),
+        _lines(spark, _compactions(log).root, "version string").where(
+            F.try_element_at(version, F.col("dt")) == F.col("version")
+        ),
+    ]
 
 
 def read_days(spark: SparkSession, root: str) -> DataFrame:
-    """The committed archive lines as ``(value, dt)``, with ``dt`` as a string."""
-    files = committed_files(BatchLog(spark, root))
-    if not files:
+    """The archive lines as ``(value, dt)``, with ``dt`` as a string."""
+    parts = [part.select("value", "dt") for part in archive_files(spark, root)]
+    if not parts:
         return spark.createDataFrame([], "value string, dt string")
-    rows = spark.read.option("lineSep", "\n").text(files)
-    return rows.select("value", F.regexp_extract(F.col("_metadata.file_path"), _DT, 1).alias("dt"))
+    return parts[0] if len(parts) == 1 else parts[0].union(parts[1])
 
 
 def day_file_report(spark: SparkSession, root: str, prefix: str, suffix: str, max_file_bytes: int) -> DataFrame:
-    """Per ``dt``: archived lines, whether every file is within the size limit and well named."""
-    files = committed_files(BatchLog(spark, root))
-    if not files:
+    """Per ``dt``: lines of the written files, whether each is within the size limit and well named."""
+    if not _folders(BatchLog(spark, root), root, "dt="):
         return spark.createDataFrame([], "dt string, lines bigint, small boolean, named boolean")
-    rows = spark.read.option("lineSep", "\n").text(files).select(
-        F.regexp_extract(F.col("_metadata.file_path"), _DT, 1).alias("dt"),
-        F.col("_metadata.file_name").alias("name"),
-        F.col("_metadata.file_size").alias("size"),
-    )
-    return rows.groupBy("dt").agg(
+    name = F.col("_metadata.file_name")
+    return _lines(spark, root, "batch bigint").groupBy("dt").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.bool_and(F.col("size") <= F.lit(max_file_bytes)).alias("small"),
-        F.bool_and(F.col("name").startswith(prefix) & F.col("name").endswith(suffix)).alias("named"),
+        F.bool_and(F.col("_metadata.file_size") <= F.lit(max_file_bytes)).alias("small"),
+        F.bool_and(name.startswith(prefix) & name.endswith(suffix)).alias("named"),
     )
 
 
-def compact_days(spark: SparkSession, root: str, target_file_bytes: int = 256 << 20) -> list[str]:
-    """Rewrite every ``dt=`` folder of a text archive into few files of about ``target_file_bytes``.
+def compact_days(
+    spark: SparkSession, root: str, days: Sequence[str] | None = None, target_file_bytes: int = 256 << 20
+) -> list[str]:
+    """Merge the files of each day (default: all days) into few files of about ``target_file_bytes``.
 
-    The lines of each folder are spread over ``ceil(bytes / target)`` files (so a
-    very large day is written by many tasks), written to a staging folder, and the
-    day folder is then swapped for the new one by two renames: readers see the old
-    files or the new ones, never a mix.  Replaced folders are kept under
-    ``_replaced-<run>/``, nothing is deleted.  Returns the days rewritten.
+    Only days with batches since their last compaction are rewritten.  The merged files are
+    written to a hidden folder, and one commit then switches the readers of this module to
+    them: they see a day's old files or its new ones, never a mix or a gap.  The old files stay
+    in place for other readers; nothing is deleted.  Returns the days rewritten.
     """
-    run = uuid.uuid4().hex[:12]
-    rows = spark.read.option("lineSep", "\n").text(f"{root}/dt=*").select(
-        "value", F.regexp_extract(F.col("_metadata.file_path"), _DT, 1).alias("dt")
-    )
-    sizes = rows.groupBy("dt").agg(F.sum(F.octet_length("value") + F.lit(1)).alias("bytes"))
-    plan = sizes.select("dt", F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_file_bytes))).alias("files"))
-    slots = {r["dt"]: int(r["files"]) for r in plan.collect()}  # one small row per day folder
+    log = BatchLog(spark, root)
+    last = log.last()
+    if last is None:
+        return []
+    upto = last["batch_id"] - bool(_folders(log, last["staging"], "dt="))  # its folders may be on the move
+    done, slots = _compacted_days(log), {}
+    for folder in _folders(log, log.root, "dt="):
+        day = folder.removeprefix("dt=")
+        if folder == _NO_DAY or (days is not None and day not in days):
+            continue
+        batches = [int(b.removeprefix("batch=")) for b in _folders(log, f"{log.root}/{folder}", "batch=")]
+        batches = [b for b in batches if b <= upto]
+        if batches and max(batches) > done.get(day, {"upto": -1})["upto"]:
+            size = sum(log.fs.getContentSummary(log.path(f"{log.root}/{folder}/batch={b}")).getLength() for b in batches)
+            slots[day] = max(1, -(-size // target_file_bytes))
     if not slots:
         return []
-    files_of = F.create_map(*[x for d, n in slots.items() for x in (F.lit(d), F.lit(n))])
-    slot = F.pmod(F.xxhash64(F.monotonically_increasing_id()), files_of[F.col("dt")])
-    staging = f"{root}/_compact-{run}"
+    files = F.create_map(*(F.lit(x) for item in slots.items() for x in item))
+    version = uuid.uuid4().hex[:12]
+    compactions = _compactions(log)
     (
-        rows.withColumn("slot", slot)
+        _lines(spark, log.root, "batch bigint")
+        .where(F.col("dt").isin(list(slots)) & (F.col("batch") <= upto))
+        .withColumn("slot", F.pmod(F.xxhash64(F.monotonically_increasing_id()), files[F.col("dt")]))
         .repartition(sum(slots.values()), "dt", "slot")
-        .drop("slot")
+        .select("value", "dt")
         .write.partitionBy("dt")
-        .text(staging)
+        .text(f"{compactions.root}/version={version}")
     )
-    log = BatchLog(spark, root)
-    fs, Path = log.fs, log._path
-    fs.mkdirs(Path(f"{root}/_replaced-{run}"))
-    for day in sorted(slots):
-        old, new = Path(f"{root}/dt={day}"), Path(f"{staging}/dt={day}")
-        if fs.exists(old) and not fs.rename(old, Path(f"{root}/_replaced-{run}/dt={day}")):
-            raise RuntimeError(f"could not set aside dt={day}")
-        if not fs.rename(new, old):
-            raise RuntimeError(f"could not move the compacted dt={day} into place")
+    before = compactions.last()
+    merged = {**done, **{day: {"version": version, "upto": upto} for day in slots}}
+    compactions.commit(before["batch_id"] + 1 if before else 0, {"days": merged})
     return sorted(slots)

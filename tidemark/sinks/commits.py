@@ -27,12 +27,12 @@ class BatchLog:
         self.spark = spark
         self.root = root.rstrip("/")
         jvm = spark._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
+        self.path = jvm.org.apache.hadoop.fs.Path
         self._io = jvm.org.apache.commons.io.IOUtils
-        self.fs = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.fs = self.path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _commit_file(self, batch_id: int):
-        return self._path(f"{self.root}/_commits/{batch_id:020d}.json")
+        return self.path(f"{self.root}/_commits/{batch_id:020d}.json")
 
     def _read(self, path) -> dict:
         stream = self.fs.open(path)
@@ -52,18 +52,22 @@ class BatchLog:
 
     def commit(self, batch_id: int, record: dict) -> None:
         """Record a batch as done; its outputs become visible to readers."""
-        final = self._commit_file(batch_id)
-        temp = self._path(f"{self.root}/_commits/.{batch_id:020d}-{uuid.uuid4().hex[:8]}.tmp")
+        self._record(f"{self.root}/_commits", batch_id, {"batch_id": batch_id, **record})
+
+    def _record(self, folder: str, number: int, record: dict) -> None:
+        """Write a record that appears whole or not at all, and only once."""
+        final = self.path(f"{folder}/{number:020d}.json")
+        temp = self.path(f"{folder}/.{number:020d}-{uuid.uuid4().hex[:8]}.tmp")
         out = self.fs.create(temp, False)
         try:
-            out.write(bytearray(json.dumps({"batch_id": batch_id, **record}).encode("utf-8")))
+            out.write(bytearray(json.dumps(record).encode("utf-8")))
         finally:
             out.close()
         if self.fs.exists(final) or not self.fs.rename(temp, final):
-            raise RuntimeError(f"batch {batch_id} was committed twice under {self.root}")
+            raise RuntimeError(f"record {number} was written twice under {folder}")
 
     def _names(self, folder: str) -> list[str]:
-        path = self._path(folder)
+        path = self.path(folder)
         if not self.fs.exists(path):
             return []
         return sorted(s.getPath().getName() for s in self.fs.listStatus(path) if s.getPath().getName().endswith(".json"))
@@ -71,57 +75,49 @@ class BatchLog:
     def records(self, after: int = -1) -> list[dict]:
         """Commit records of batches after ``after``, in batch order (names are read, not files)."""
         names = [n for n in self._names(f"{self.root}/_commits") if int(n[:-5]) > after]
-        return [self._read(self._path(f"{self.root}/_commits/{n}")) for n in names]
+        return [self._read(self.path(f"{self.root}/_commits/{n}")) for n in names]
 
     def last(self) -> dict | None:
-        found = self.records()
-        return found[-1] if found else None
-
-    def rollup(self, label: str) -> dict | None:
-        """The latest rollup record of ``label``: ``{"upto": batch id, "path": folder}``."""
-        names = self._names(f"{self.root}/_rollups/{label}")
-        return self._read(self._path(f"{self.root}/_rollups/{label}/{names[-1]}")) if names else None
-
-    def paths(self, label: str, upto: int | None = None) -> list[str]:
-        """Folders holding ``label``: the latest rollup, then batches committed after it."""
-        rolled = self.rollup(label)
-        start = rolled["upto"] if rolled else -1
-        found = [rolled["path"]] if rolled else []
-        for r in self.records(after=start):
-            if upto is not None and r["batch_id"] > upto:
-                break
-            if label in r.get("outputs", {}):
-                found.append(r["outputs"][label])
-        return found
-
-    def read(self, label: str, schema: StructType, upto: int | None = None) -> DataFrame:
-        """Everything committed under ``label`` (up to batch ``upto``) as one DataFrame."""
-        paths = self.paths(label, upto)
+        """The commit record of the newest batch."""
+        names = self._names(f"{self.root}/_commits")
+        return self._read(self.path(f"{self.root}/_commits/{names[-1]}")) if names else None
+
+    def segments(self, label: str) -> list[dict]:
+        """The merged folders of ``label`` in order: ``{"upto": last batch in it, "path": folder}``."""
+        folder = f"{self.root}/_segments/{label}"
+        return [self._read(self.path(f"{folder}/{name}")) for name in self._names(folder)]
+
+    def _unmerged(self, label: str, after: int) -> list[str]:
+        return [r["outputs"][label] for r in self.records(after) if label in r.get("outputs", {})]
+
+    def paths(self, label: str) -> list[str]:
+        """Folders holding ``label``: its merged segments, then batches committed after them."""
+        merged = self.segments(label)
+        return [m["path"] for m in merged] + self._unmerged(label, merged[-1]["upto"] if merged else -1)
+
+    def read(self, label: str, schema: StructType) -> DataFrame:
+        """Everything committed under ``label`` as one DataFrame."""
+        paths = self.paths(label)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def roll_up(self, label: str, schema: StructType, upto: int, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Combine everything committed under ``label`` up to batch ``upto`` into one folder.
+    def merge(self, label: str, schema: StructType, upto: int, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Combine the batches of ``label`` since its last segment, up to the newest batch ``upto``, into a new one.
 
-        ``combine`` merges partial results (say, summing counts per key) and must give
-        the same answer when applied again to its own output.  Readers switch to the
-        rollup when its record appears; the per-batch folders stay where they are.
+        ``combine`` merges partial results (say, summing counts per key); readers combine
+        the segments in the same way.  Earlier segments are not read, so the work does not grow
+        with the age of the job.  Readers switch to the segment when its record appears; the
+        per-batch folders stay where they are.
         """
-        rolled = self.rollup(label)
-        if rolled and rolled["upto"] >= upto:
+        merged = self.segments(label)
+        after = merged[-1]["upto"] if merged else -1
+        paths = self._unmerged(label, after) if after < upto else []
+        if not paths:
             return
-        path = f"{self.root}/_rollups/{label}/data-{upto:020d}-{uuid.uuid4().hex[:12]}"
-        combine(self.read(label, schema, upto)).write.parquet(path)
-        final = self._path(f"{self.root}/_rollups/{label}/{upto:020d}.json")
-        temp = self._path(f"{self.root}/_rollups/{label}/.{upto:020d}-{uuid.uuid4().hex[:8]}.tmp")
-        out = self.fs.create(temp, False)
-        try:
-            out.write(bytearray(json.dumps({"upto": upto, "path": path}).encode("utf-8")))
-        finally:
-            out.close()
-        if not self.fs.exists(final):
-            self.fs.rename(temp, final)
+        path = f"{self.root}/_segments/{label}/data-{upto:020d}-{uuid.uuid4().hex[:12]}"
+        combine(self.spark.read.schema(schema).parquet(*paths)).write.parquet(path)
+        self._record(f"{self.root}/_segments/{label}", upto, {"upto": upto, "path": path})
 
 
 def write_once(

@@ -1,40 +1,56 @@
-"""Row writers for ``writeStream.foreach``: user code that runs on the workers."""
+"""Row writers: user code that receives a stream's records on the workers."""
 
 from __future__ import annotations
 
 import json
-import os
+from collections.abc import Callable, Iterator
+from typing import Protocol
+
+import pyarrow as pa
+from pyspark import TaskContext
+
+
+class RowWriter(Protocol):
+    """What a writer does: it is opened for each partition of a micro-batch, gets its rows one by one and is closed."""
+
+    def open(self, partition_id: int, epoch_id: int) -> None: ...
+
+    def process(self, row: dict) -> str:
+        """Take a row; returns the line of text to keep for it."""
+
+    def close(self, error: Exception | None) -> None: ...
 
 
 class JsonLinesWriter:
-    """Appends every row it receives as a JSON line, one file per partition and epoch.
+    """Keeps every row it receives as a line of JSON."""
+
+    def open(self, partition_id: int, epoch_id: int) -> None:
+        pass
+
+    def process(self, row: dict) -> str:
+        return json.dumps(row, ensure_ascii=False)
+
+    def close(self, error: Exception | None) -> None:
+        pass
+
+
+def handed_to(writer: RowWriter, epoch_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function for ``mapInArrow`` that hands all rows to ``writer`` and returns its lines as column ``line``.
 
-    ``open`` is called once per partition and micro-batch, ``process`` per row and
-    ``close`` at the end, as ``DataStreamWriter.foreach`` calls a writer.  The
-    folder must be reachable from every worker (a shared mount).  A retried epoch
-    finds its file already in place and drops its own copy, so a reader sees each
-    row once.
+    Spark stores the lines, so they reach the cluster's file system whichever worker ran the writer.
     """
 
-    def __init__(self, folder: str):
-        self.folder = folder
-        self._out = None
-
-    def open(self, partition_id: int, epoch_id: int) -> bool:
-        os.makedirs(self.folder, exist_ok=True)
-        self._final = os.path.join(self.folder, f"part-{epoch_id:012d}-{partition_id:06d}.jsonl")
-        self._temp = f"{self._final}.{os.getpid()}.tmp"
-        self._out = open(self._temp, "w", encoding="utf-8")
-        return True
-
-    def process(self, row) -> None:
-        self._out.write(json.dumps(row.asDict(), ensure_ascii=False) + "\n")
-
-    def close(self, error) -> None:
-        if self._out is None:
-            return
-        self._out.close()
-        if error is None and not os.path.exists(self._final):
-            os.rename(self._temp, self._final)
-        else:
-            os.remove(self._temp)
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        error = None
+        writer.open(TaskContext.get().partitionId(), epoch_id)
+        try:
+            for batch in batches:
+                lines = [writer.process(row) for row in batch.to_pylist()]
+                yield pa.RecordBatch.from_arrays([pa.array(lines, pa.string())], ["line"])
+        except Exception as failure:
+            error = failure
+            raise
+        finally:
+            writer.close(error)
+
+    return each

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from ..functions import clicks as C
-from ..functions.times import day_bucket, record_millis
+from ..functions.times import day_bucket, has_instant, record_millis
 from ..operators import lateness, traffic
 from ..operators.lines import parsed_lines, valid_lines
 from ..operators.ranking import top_n
@@ -33,7 +33,7 @@ from ..operators.words import tokenize
 from ..plans import click_table as table
 from ..sinks import archive as days
 from ..sinks.commits import BatchLog, write_once
-from ..sinks.writers import JsonLinesWriter
+from ..sinks.writers import JsonLinesWriter, RowWriter, handed_to
 from ..sources import lines as line_sources
 from ..sources import topics
 from ..workspace import new_run_dir
@@ -75,14 +75,16 @@ def _click_rows(records: DataFrame, once: bool = True) -> DataFrame:
 
 
 def _archive_rows(records: DataFrame, zone: str) -> DataFrame:
-    """Stream of archivable records: the message text and its day folder."""
-    text = C.message_text(F.col("value"))
+    """Stream of archivable records: the message text, its day folder and the click in it, if any (``c``)."""
     parsed = topics.once_per_record(records).select(
-        "partition", "offset", text.alias("value"), C.parse_message(F.col("value")).alias("v")
+        "partition", "offset", C.message_text(F.col("value")).alias("value"), C.parse_message(F.col("value")).alias("v")
     )
-    rows = parsed.select("partition", "offset", "value", C.json_ts(F.col("v")).alias("ts"))
+    rows = parsed.select("partition", "offset", "value", C.raw_click(F.col("v")).alias("c"), C.json_ts(F.col("v")).alias("ts"))
     # A generator rather than a filter, so the message is parsed once (see clicks.only_clicks).
-    kept = rows.select("partition", "offset", "value", F.explode(F.when(F.col("ts").isNotNull(), F.array("ts"))).alias("ts"))
+    kept = rows.select(
+        "partition", "offset", "value", F.when(C.is_click(F.col("c")), F.col("c")).alias("c"),
+        F.explode(F.when(F.col("ts").isNotNull(), F.array("ts"))).alias("ts"),
+    )
     return kept.withColumn("dt", day_bucket(F.col("ts"), zone))
 
 
@@ -120,11 +122,11 @@ def _as_is(df: DataFrame) -> DataFrame:
     return df
 
 
-def _roll_up(log: BatchLog, batch_id: int, every: int, specs: dict) -> None:
-    """Every ``every`` batches, roll each label's partials up: ``{label: (schema, combine)}``."""
+def _merge(log: BatchLog, batch_id: int, every: int, specs: dict) -> None:
+    """Every ``every`` batches, merge each label's newest partials: ``{label: (schema, combine)}``."""
     if every and (batch_id + 1) % every == 0:
         for label, (schema, combine) in specs.items():
-            log.roll_up(label, schema, batch_id, combine)
+            log.merge(label, schema, batch_id, combine)
 
 
 _PV_UV_LABELS = {
@@ -135,12 +137,12 @@ _PV_UV_LABELS = {
 }
 
 
-def pv_uv_job(spark: SparkSession, records: DataFrame, run: str | None = None, roll_up_every: int = 100) -> DataFrame:
+def pv_uv_job(spark: SparkSession, records: DataFrame, run: str | None = None, merge_every: int = 100) -> DataFrame:
     """Views by user and page, by user, by page, site views and unique visitors per 10 s window.
 
     ``records`` is a stream of topic records; windows follow the record time.  Every
-    ``roll_up_every`` batches the committed partial counts are summed into one
-    folder per output, so reading the result stays cheap however long the job runs.
+    ``merge_every`` batches their partial counts are summed into one folder per
+    output, so reading the result stays cheap.
     Returns ``output, window_start, window_end, id, page, cnt``.
     """
     run = run or new_run_dir(spark, "pv_uv")
@@ -164,8 +166,8 @@ def pv_uv_job(spark: SparkSession, records: DataFrame, run: str | None = None, r
         finally:
             users.unpersist()
             upv.unpersist()
-        _roll_up(log, batch_id, roll_up_every,
-                 {label: (_PV_UV_SCHEMAS[label], _sum_counts(*keys)) for label, keys in _PV_UV_LABELS.items()})
+        _merge(log, batch_id, merge_every,
+               {label: (_PV_UV_SCHEMAS[label], _sum_counts(*keys)) for label, keys in _PV_UV_LABELS.items()})
 
     run_stream(_click_rows(records).writeStream.foreachBatch(_batches(handle)), f"{run}/checkpoint")
     return pv_uv_result(log)
@@ -286,54 +288,36 @@ def raw_archive_job(
     suffix: str = ".txt",
     max_file_bytes: int = days.GIB,
     trigger: dict | None = None,
-    fail_after_write: Callable[[int], None] | None = None,
-    roll_up_every: int = 100,
+    decoded: bool = False,
+    before_commit: Callable[[int], None] | None = None,
+    merge_every: int = 100,
 ) -> str:
     """Archive every message with a readable ts under ``<run>/archive/dt=yyyyMMdd``.
 
-    A second output, ``<run>/decoded``, gets the decoded clicks of every batch.  The
-    checkpoint lives in ``<run>/checkpoint``; running the job again on the same
-    ``run`` resumes where it stopped.  ``fail_after_write`` is called between
-    writing a batch's files and committing them (for failure drills).  Returns ``run``.
+    With ``decoded`` the clicks in those messages are written to ``<run>/decoded`` as a second
+    output.  The checkpoint lives in ``<run>/checkpoint``; running the job again on the same
+    ``run`` resumes where it stopped.  ``before_commit`` is called between writing a
+    batch's files and committing them.  Returns ``run``.
     """
     run = run or new_run_dir(spark, "raw_archive")
     archive_log = BatchLog(spark, f"{run}/archive")
     decoded_log = BatchLog(spark, f"{run}/decoded")
-    rows = _archive_rows(records, zone)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if archive_log.get(batch_id) is None:
-            _write_days_checked(archive_log, batch, batch_id, prefix, suffix, max_file_bytes, fail_after_write)
-        fields = batch.select("partition", "offset", C.raw_click(C.parse_message(F.col("value"))).alias("c"))
-        clicks = fields.select("partition", "offset", F.explode(C.only_clicks(F.col("c"))).alias("c")).select(
-            "partition", "offset", "c.*"
-        )
-        write_once(decoded_log, batch_id, lambda: {"decoded": clicks})
-        _roll_up(decoded_log, batch_id, roll_up_every, {"decoded": (_DECODED, _as_is)})
-
-    run_stream(rows.writeStream.foreachBatch(_batches(handle)), f"{run}/checkpoint", trigger)
+        days.write_days(archive_log, batch, batch_id, prefix=prefix, suffix=suffix, max_file_bytes=max_file_bytes,
+                        before_commit=before_commit)
+        if decoded:
+            clicks = batch.where(F.col("c").isNotNull()).select("partition", "offset", "c.*")
+            write_once(decoded_log, batch_id, lambda: {"decoded": clicks})
+            _merge(decoded_log, batch_id, merge_every, {"decoded": (_DECODED, _as_is)})
+
+    run_stream(_archive_rows(records, zone).writeStream.foreachBatch(_batches(handle)), f"{run}/checkpoint", trigger)
     return run
 
 
 _DECODED = _schema("partition int, offset bigint, id string, url string, time string, ts bigint")
 
 
-def _write_days_checked(log, batch, batch_id, prefix, suffix, max_file_bytes, fail_after_write):
-    if fail_after_write is None:
-        return days.write_days(log, batch, batch_id, prefix=prefix, suffix=suffix, max_file_bytes=max_file_bytes)
-    original = log.commit
-
-    def commit_after_drill(bid, record):
-        fail_after_write(bid)
-        original(bid, record)
-
-    log.commit = commit_after_drill
-    try:
-        return days.write_days(log, batch, batch_id, prefix=prefix, suffix=suffix, max_file_bytes=max_file_bytes)
-    finally:
-        log.commit = original
-
-
 def archive_lines(spark: SparkSession, run: str) -> DataFrame:
     """The archive a raw archive run wrote, as ``(value, dt)``."""
     return days.read_days(spark, f"{run}/archive")
@@ -343,7 +327,7 @@ def archive_lines(spark: SparkSession, run: str) -> DataFrame:
 
 
 def click_sql_job(spark: SparkSession, records: DataFrame, run: str | None = None, delay_ms: int = 10_000,
-                  roll_up_every: int = 100) -> DataFrame:
+                  merge_every: int = 100) -> DataFrame:
     """Per 10 s window and user, clicks counted by SQL over the click table, late clicks dropped.
 
     The stream is registered as view ``click_stream`` with a watermark on
@@ -354,31 +338,25 @@ def click_sql_job(spark: SparkSession, records: DataFrame, run: str | None = Non
     """
     run = run or new_run_dir(spark, "click_sql")
     log = BatchLog(spark, f"{run}/out")
-    stream = _click_rows(records)
     table.register_click_stream(_click_rows(records, once=False), "click_stream", f"{delay_ms // 1000} seconds", once=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         previous = log.get(batch_id - 1)  # micro-batch ids are consecutive
         carry = previous.get("seen_max") if previous else None
-        rows = batch.select("partition", "offset", "t", "id", "url", "time", "ts")
-        marked = lateness.watermarks(rows, delay_ms, order=("t", "partition", "offset"), initial=carry)
-        view = marked.select(
-            "partition", "offset", "id", "url", "time", "ts", F.timestamp_millis("ts").alias("time_ltz"),
-            F.col("watermark").alias("watermark_ms"),
-        )
+        view = table.with_arrival_watermark(batch, delay_ms, ("id", "ts"), carry)
         # A micro-batch has a session of its own: views and SQL must go through it.
         session = batch.sparkSession
         name = f"clicks_batch_{batch_id}"
         view.createOrReplaceTempView(name)
-        top = batch.agg(F.max("ts")).first()[0]
+        top = batch.where(has_instant(F.col("ts"))).agg(F.max("ts")).first()[0]
         known = [x for x in (carry, top) if x is not None]
         seen = max(known) if known else None
         write_once(log, batch_id, lambda: {"counts": table.run(session, "window_counts", clicks=name)},
                    lambda: {"seen_max": seen})
         session.catalog.dropTempView(name)
-        _roll_up(log, batch_id, roll_up_every, {"counts": (_USER, _sum_counts("window_start", "window_end", "id"))})
+        _merge(log, batch_id, merge_every, {"counts": (_USER, _sum_counts("window_start", "window_end", "id"))})
 
-    run_stream(stream.writeStream.foreachBatch(_batches(handle)), f"{run}/checkpoint")
+    run_stream(_click_rows(records).writeStream.foreachBatch(_batches(handle)), f"{run}/checkpoint")
     counts = log.read("counts", _USER).groupBy("window_start", "window_end", "id").agg(F.sum("cnt").alias("cnt"))
     return counts.select(F.lit("+I").alias("op"), "window_start", "window_end", "id", "cnt")
 
@@ -390,6 +368,12 @@ _CLASSIFIED = _schema(
 )
 
 
+_LABELLED = _schema(
+    "output string, seq bigint, window_start bigint, window_end bigint, id string, cnt bigint, firing int"
+)
+_LATE_OUTPUTS = ("result", "late", "warn")
+
+
 def late_click_job(
     spark: SparkSession,
     lines: DataFrame,
@@ -399,49 +383,65 @@ def late_click_job(
     size_ms: int = TEN_SECONDS,
     delay_ms: int = 3_000,
     lateness_ms: int = 2_000,
-    roll_up_every: int = 100,
+    merge_every: int = 100,
 ) -> DataFrame:
     """Per-user window counts with a delay and allowed lateness, over a stream of click lines.
 
-    Each micro-batch sets bad lines aside (table ``bad``) and classes its good lines
-    in arrival order, starting from the largest event time of earlier batches (kept
-    in the commit log), into table ``classified``.  From the committed rows the job
-    writes its outputs as tables of their own under ``<run>/outputs``: ``result``
-    (firings), ``late`` (too-late rows), ``warn`` (watched users' rows at each
-    firing) and ``lines`` (firings rendered as report text).  Returns the union of
-    result, late and warn.
+    Each micro-batch classes its good lines in arrival order, starting from the largest event time of
+    earlier batches (kept in the commit log).  It then writes, once no further line can count in a
+    window, the window's firings (``result``), their report text (``lines``) and the watched users'
+    rows at each firing (``warn``); too-late lines (``late``) and bad ones (``bad``) are written at
+    once.  Rows of windows that can still fire wait in ``open`` for the next batch.  Running the
+    job again on the same ``run`` resumes where it stopped.
+
+    Returns the union of result, late and warn, with the windows still open as if the input ended here.
     """
     run = run or new_run_dir(spark, "late_clicks")
-    log = BatchLog(spark, f"{run}/batches")
+    log = BatchLog(spark, f"{run}/out")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         previous = log.get(batch_id - 1)  # micro-batch ids are consecutive
-        carry = previous.get("seen_max") if previous else None
+        carry = previous["seen_max"] if previous else None
         good = batch.where(F.col("reason").isNull()).select("seq", "id", "url", "ts")
-        classified = lateness.classify(
-            good, size_ms=size_ms, delay_ms=delay_ms, lateness_ms=lateness_ms, initial=carry
-        ).select(*_CLASSIFIED.fieldNames())
-        bad = batch.where(F.col("reason").isNotNull()).select("seq", "line", "reason")
+        rows = lateness.classify(good, size_ms=size_ms, delay_ms=delay_ms, lateness_ms=lateness_ms, initial=carry)
+        rows = rows.select(*_CLASSIFIED.fieldNames())
+        if previous:
+            rows = rows.union(batch.sparkSession.read.schema(_CLASSIFIED).parquet(previous["outputs"]["open"]))
         top = good.agg(F.max("ts")).first()[0]
-        known = [x for x in (carry, top) if x is not None]
-        write_once(log, batch_id, lambda: {"classified": classified, "bad": bad},
-                   lambda: {"seen_max": max(known) if known else None})
-        _roll_up(log, batch_id, roll_up_every,
-                 {"classified": (_CLASSIFIED, _as_is), "bad": (_schema("seq bigint, line string, reason string"), _as_is)})
+        seen = max((x for x in (carry, top) if x is not None), default=None)
+        final = F.coalesce(F.col("window_end") + F.lit(delay_ms + lateness_ms) <= F.lit(seen).cast("long"), F.lit(False))
+        rows = rows.withColumn("final", final).persist()
+        outputs = lateness.labelled_outputs(rows.where("final"), watched, size_ms).persist()
+
+        def written():
+            result = outputs.where("output = 'result'")
+            return {
+                **{label: outputs.where(F.col("output") == label) for label in _LATE_OUTPUTS},
+                "lines": lateness.render_report_lines(result),
+                "bad": batch.where(F.col("reason").isNotNull()).select("seq", "line", "reason"),
+                "open": rows.where("not final").drop("final"),
+            }
+
+        try:
+            write_once(log, batch_id, written, lambda: {"seen_max": seen})
+        finally:
+            outputs.unpersist()
+            rows.unpersist()
+        _merge(log, batch_id, merge_every, {
+            **{label: (_LABELLED, _as_is) for label in _LATE_OUTPUTS},
+            "lines": (_schema("window_start bigint, id string, text string"), _as_is),
+            "bad": (_schema("seq bigint, line string, reason string"), _as_is),
+        })
 
     run_stream(parsed_lines(lines).writeStream.foreachBatch(_batches(handle)), f"{run}/checkpoint")
-    classified = log.read("classified", _CLASSIFIED)
-    result = lateness.labelled_outputs(classified, watched, size_ms)
-    out = f"{run}/outputs"
-    for label in ("result", "late", "warn"):
-        result.where(F.col("output") == label).drop("output").write.parquet(f"{out}/{label}")
-    fired = spark.read.parquet(f"{out}/result")
-    lateness.render_report_lines(fired).write.parquet(f"{out}/lines")
-    return (
-        fired.select(F.lit("result").alias("output"), "seq", "window_start", "window_end", "id", "cnt", "firing")
-        .unionByName(spark.read.parquet(f"{out}/late").select(F.lit("late").alias("output"), "*"))
-        .unionByName(spark.read.parquet(f"{out}/warn").select(F.lit("warn").alias("output"), "*"))
-    )
+    last = log.last()
+    if last is None:
+        return spark.createDataFrame([], _LABELLED)
+    waiting = spark.read.schema(_CLASSIFIED).parquet(last["outputs"]["open"])
+    result = lateness.labelled_outputs(waiting, watched, size_ms)
+    for label in _LATE_OUTPUTS:
+        result = result.unionByName(log.read(label, _LABELLED))
+    return result
 
 
 # A running total.
@@ -454,7 +454,7 @@ def _last_total(df: DataFrame) -> DataFrame:
 
 
 def running_total_job(spark: SparkSession, records: DataFrame, run: str | None = None,
-                      roll_up_every: int = 100) -> DataFrame:
+                      merge_every: int = 100) -> DataFrame:
     """One growing count of valid clicks: each micro-batch commits the total so far.
 
     The count lives in the streaming aggregation's state (``update`` mode emits the
@@ -466,7 +466,7 @@ def running_total_job(spark: SparkSession, records: DataFrame, run: str | None =
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_once(log, batch_id, lambda: {"total": batch.withColumn("batch_id", F.lit(batch_id).cast("long"))})
-        _roll_up(log, batch_id, roll_up_every, {"total": (_schema("cnt bigint, batch_id bigint"), _last_total)})
+        _merge(log, batch_id, merge_every, {"total": (_schema("cnt bigint, batch_id bigint"), _last_total)})
 
     run_stream(totals.writeStream.outputMode("update").foreachBatch(_batches(handle)), f"{run}/checkpoint")
     committed = log.read("total", _schema("cnt bigint, batch_id bigint"))
@@ -479,7 +479,7 @@ _WORDS = StructType([StructField("word", StringType()), StructField("cnt", LongT
 
 
 def stream_word_count_job(spark: SparkSession, lines: DataFrame, run: str | None = None,
-                          roll_up_every: int = 100) -> DataFrame:
+                          merge_every: int = 100) -> DataFrame:
     """Running count per word; each micro-batch emits only the words whose count changed.
 
     The counts live in the streaming aggregation's state (restored from the
@@ -492,7 +492,7 @@ def stream_word_count_job(spark: SparkSession, lines: DataFrame, run: str | None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_once(log, batch_id, lambda: {"changed": batch})
-        _roll_up(log, batch_id, roll_up_every, {"changed": (_WORDS, _latest_counts("word"))})
+        _merge(log, batch_id, merge_every, {"changed": (_WORDS, _latest_counts("word"))})
 
     run_stream(counts.writeStream.outputMode("update").foreachBatch(_batches(handle)), f"{run}/checkpoint")
     return log.read("changed", _WORDS).groupBy("word").agg(F.max("cnt").alias("cnt"))
@@ -505,22 +505,22 @@ _RECEIVED = StructType([StructField(n, t) for n, t in [
 ]])
 
 
-def deliver(lines: DataFrame, writer, run: str) -> None:
-    """Hand every good click line of a stream to ``writer`` (``open/process/close``) on the workers."""
-    run_stream(valid_lines(lines).writeStream.foreach(writer), f"{run}/checkpoint")
+def deliver(lines: DataFrame, writer: RowWriter, run: str) -> BatchLog:
+    """Hand every good click line of a stream to ``writer`` on the workers; returns the log of what it kept."""
+    log = BatchLog(lines.sparkSession, f"{run}/out")
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_once(log, batch_id, lambda: {"received": batch.mapInArrow(handed_to(writer, batch_id), "line string")})
 
-def custom_sink_job(spark: SparkSession, lines: DataFrame, run: str | None = None) -> DataFrame:
-    """Deliver good click lines to a JSON-lines writer and return what it received, once per line."""
-    run = run or new_run_dir(spark, "custom_sink")
-    received = f"{run}/received"
-    deliver(lines, JsonLinesWriter(_local(received)), run)
-    got = spark.read.schema(_RECEIVED).json(received)
-    return got.dropDuplicates(["seq"])
+    run_stream(valid_lines(lines).writeStream.foreachBatch(handle), f"{run}/checkpoint")
+    return log
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def custom_sink_job(spark: SparkSession, lines: DataFrame, run: str | None = None) -> DataFrame:
+    """Deliver good click lines to a JSON-lines writer and return what it received, once per line."""
+    log = deliver(lines, JsonLinesWriter(), run or new_run_dir(spark, "custom_sink"))
+    got = log.read("received", _schema("line string")).select(F.from_json("line", _RECEIVED).alias("row"))
+    return got.select("row.*").dropDuplicates(["seq"])
 
 
 # Plain streams to files.
@@ -559,7 +559,7 @@ def stream_as_table_job(spark: SparkSession, lines: DataFrame, run: str | None =
 
 
 def processing_time_job(spark: SparkSession, lines: DataFrame, run: str | None = None,
-                        roll_up_every: int = 100) -> DataFrame:
+                        merge_every: int = 100) -> DataFrame:
     """Good lines per user in 10 s windows of arrival (processing) time, summed over windows.
 
     Arrival time only grows, so a zero-delay watermark on it closes old windows and
@@ -574,7 +574,7 @@ def processing_time_job(spark: SparkSession, lines: DataFrame, run: str | None =
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_once(log, batch_id, lambda: {"changed": batch})
-        _roll_up(log, batch_id, roll_up_every, {"changed": (schema, _latest_counts("window_start", "id"))})
+        _merge(log, batch_id, merge_every, {"changed": (schema, _latest_counts("window_start", "id"))})
 
     run_stream(flat.writeStream.outputMode("update").foreachBatch(_batches(handle)), f"{run}/checkpoint")
     latest = log.read("changed", schema).groupBy("window_start", "id").agg(F.max("cnt").alias("cnt"))
@@ -582,7 +582,7 @@ def processing_time_job(spark: SparkSession, lines: DataFrame, run: str | None =
 
 
 def labelled_fanout_job(spark: SparkSession, records: DataFrame, run: str | None = None,
-                        roll_up_every: int = 100) -> DataFrame:
+                        merge_every: int = 100) -> DataFrame:
     """One read of the click stream feeds two tables: ``decoded`` clicks and ``raw`` archive lines.
 
     Returns their union with the label: ``output, partition, offset, id, url, ts, raw``.
@@ -603,7 +603,7 @@ def labelled_fanout_job(spark: SparkSession, records: DataFrame, run: str | None
             return {"decoded": decoded, "raw": raw}
 
         write_once(log, batch_id, outputs)
-        _roll_up(log, batch_id, roll_up_every, {
+        _merge(log, batch_id, merge_every, {
             "decoded": (_schema(decoded_schema), _as_is),
             "raw": (_schema("partition int, offset bigint, raw string"), _as_is),
         })

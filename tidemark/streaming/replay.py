@@ -9,6 +9,7 @@ Kafka stream from :func:`tidemark.sources.topics.kafka_stream` instead.
 
 from __future__ import annotations
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from ..functions.clicks import encode_click
 from ..functions.times import format_time
 from ..operators.lines import valid_lines
 from ..sinks import archive as days
+from ..sinks.commits import BatchLog
 from ..sinks.topics import publish
 from ..sources import tables
 from ..workspace import new_run_dir
@@ -63,7 +65,7 @@ def click_sql_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_click_archive_job(spark: SparkSession, folder: str) -> DataFrame:
     """The raw archive job over the replayed click topic; returns the archive as ``(value, dt)``."""
-    run = jobs.raw_archive_job(spark, _records(spark, folder))
+    run = jobs.raw_archive_job(spark, _records(spark, folder), decoded=True)
     return jobs.archive_lines(spark, run)
 
 
@@ -73,14 +75,31 @@ def daily_archive(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFr
     return jobs.archive_lines(spark, run)
 
 
-def resumable_ingest(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
-    """The archive job started ``runs`` times on one checkpoint; the archive equals one run's."""
-    run = new_run_dir(spark, "resumable_ingest")
-    for _ in range(runs):
-        jobs.raw_archive_job(spark, _records(spark, folder), run)
+def resumable_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive job, stopped between writing and committing its first batch and then restarted."""
+    run, stopped = new_run_dir(spark, "resumable_ingest"), []
+
+    def stop(batch_id: int) -> None:
+        stopped.append(batch_id)
+        raise InterruptedError(f"stopped before batch {batch_id} was committed")
+
+    try:
+        jobs.raw_archive_job(spark, _records(spark, folder), run, before_commit=stop)
+    except StreamingQueryException:
+        if not stopped:
+            raise
+    jobs.raw_archive_job(spark, _records(spark, folder), run)
     return jobs.archive_lines(spark, run)
 
 
+def archive_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive table filed as text files under its days, each day then merged into few files."""
+    root = f"{new_run_dir(spark, 'archive_compaction')}/archive"
+    days.write_days(BatchLog(spark, root), tables.click_archive(spark, folder), 0)
+    days.compact_days(spark, root)
+    return days.read_days(spark, root)
+
+
 def rolling_files(spark: SparkSession, folder: str, max_file_bytes: int = days.GIB) -> DataFrame:
     """Archived lines per day and whether every part file is within the size limit."""
     run = jobs.raw_archive_job(spark, _records(spark, folder), max_file_bytes=max_file_bytes)

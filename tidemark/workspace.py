@@ -40,15 +40,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and go on from the copy.
 
-    Used where a later plan reads an intermediate result several times: the copy
-    cuts the lineage, so it is neither recomputed nor lost with an executor.
+    Used where a later plan reads an intermediate result several times, or where a job
+    leaves its result as a table of its own.  The copy cuts the lineage, so it is neither
+    recomputed nor lost with an executor, and readers load only the columns they use.
     """
-    spark = df.sparkSession
-    folder = shared_dir(spark)
-    context = spark.sparkContext
-    if not context.getCheckpointDir():  # the folder was named in the session conf only
-        context.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
