@@ -140,25 +140,36 @@ def test_running_total_stream_equals_batch(spark, parts, small_dir):
     _same(jobs.running_total_job(spark, _records(spark, parts)), reports.running_total(spark, small_dir))
 
 
-def test_native_windows_emit_closed_windows_exactly(spark, parts, small_dir):
-    # Parts are cut in record-time order, so with no delay no record is late; every
-    # window that closed before the input ended is emitted with its full counts.
-    out = jobs.pv_uv_windowed_job(spark, _records(spark, parts))
+def test_native_windows_emit_every_window_exactly(spark, parts, small_dir):
+    out = jobs.pv_uv_windowed_job(spark, _records(spark, parts), close=True)
+    emitted = out.where("output = 'user_page'").select("window_start", "window_end", "id", "page", "cnt")
+    _same(emitted, reports.user_page_views(spark, small_dir))
+
+
+def test_native_windows_stay_open_without_close(spark, parts, small_dir):
+    # Parts are cut in record-time order, so with no delay no record is late.
+    out = jobs.pv_uv_windowed_job(spark, _records(spark, parts), delay="0 seconds")
     emitted = out.where("output = 'user_page'").select("window_start", "window_end", "id", "page", "cnt")
     assert emitted.count() > 0
     last_end = emitted.agg(F.max("window_end")).first()[0]
-    want = reports.user_page_views(spark, small_dir).where(F.col("window_end") <= last_end)
-    _same(emitted, want)
+    _same(emitted, reports.user_page_views(spark, small_dir).where(F.col("window_end") <= last_end))
+
+
+def test_windowed_sql_stream_counts_every_click_within_the_delay(spark, parts, small_dir):
+    out = jobs.windowed_sql_stream(spark, _records(spark, parts), delay="30 days", close=True)
+    every = reports.tumbling_windows(spark, small_dir).groupBy("window_start", "window_end", "id").agg(F.count("*").alias("cnt"))
+    _same(out, every)
 
 
 def test_windowed_sql_stream_only_loses_late_clicks(spark, parts, small_dir):
-    out = jobs.windowed_sql_stream(spark, _records(spark, parts), delay="10 seconds")
+    out = jobs.windowed_sql_stream(spark, _records(spark, parts), delay="10 seconds", close=True)
     got = {(r["window_start"], r["id"]): r["cnt"] for r in out.collect()}
-    full = {(r["window_start"], r["id"]): r["cnt"] for r in reports.user_views(spark, small_dir).collect()}
     every = {(r["window_start"], r["id"]): r["cnt"] for r in reports.tumbling_windows(spark, small_dir)
              .groupBy("window_start", "id").count().withColumnRenamed("count", "cnt").collect()}
-    assert got and all(k in every and got[k] <= every[k] for k in got)
-    assert full
+    on_time = {(r["window_start"], r["id"]): r["cnt"] for r in reports.sql_window_counts(spark, small_dir).collect()}
+    assert all(got[k] <= every[k] for k in got)
+    # The watermark moves once a micro-batch, so no click is late that would be on time row by row.
+    assert all(got[k] >= on_time[k] for k in on_time)
 
 
 def test_merged_partials_give_the_same_result(spark, parts, small_dir):

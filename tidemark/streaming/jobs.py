@@ -18,10 +18,12 @@ continuously.  Each job returns the job's result read back from what it wrote.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.readwriter import DataStreamWriter
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from ..functions import clicks as C
@@ -36,6 +38,7 @@ from ..sinks.commits import BatchLog, write_once
 from ..sinks.writers import JsonLinesWriter, RowWriter, handed_to
 from ..sources import lines as line_sources
 from ..sources import topics
+from ..sources.tables import ENVELOPE
 from ..workspace import new_run_dir
 
 TEN_SECONDS = 10_000
@@ -191,9 +194,38 @@ def pv_uv_result(log: BatchLog) -> DataFrame:
     )
 
 
+_LAST_DAY = 253_402_214_400_000  # 9999-12-31
+
+
+def run_windows(
+    spark: SparkSession, records: DataFrame, run: str, query: Callable[[DataFrame], DataStreamWriter],
+    trigger: dict | None = None, close: bool = False,
+) -> None:
+    """Run a windowed ``query`` over a stream of topic records.
+
+    Spark emits a window once the watermark has passed it, so the last windows of a bounded input would stay
+    open.  With ``close`` the query runs to the end of the input and then once more, with one added
+    click on the last day of the year 9999 that closes every window before it.  The run then takes no more records.
+    """
+    if not close:
+        return run_stream(query(records), f"{run}/checkpoint", trigger)
+    end = f"{run}/end"
+    spark.createDataFrame([], ENVELOPE).write.mode("ignore").parquet(end)
+    writer = query(records.unionByName(spark.readStream.schema(ENVELOPE).parquet(end)))
+    run_stream(writer, f"{run}/checkpoint")
+    value = json.dumps({"id": "end", "url": "", "time": "", "ts": _LAST_DAY}).encode()
+    last = spark.createDataFrame([(value,)], "value binary").select(
+        F.lit(None).cast("binary").alias("key"), "value", F.lit("end").alias("topic"), F.lit(0).alias("partition"),
+        F.lit(0).cast("long").alias("offset"), F.timestamp_millis(F.lit(_LAST_DAY)).alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+    last.write.mode("append").parquet(end)
+    run_stream(writer, f"{run}/checkpoint")
+
+
 def pv_uv_windowed_job(
-    spark: SparkSession, records: DataFrame, run: str | None = None, delay: str = "0 seconds",
-    trigger: dict | None = None,
+    spark: SparkSession, records: DataFrame, run: str | None = None, delay: str = "1 hour",
+    trigger: dict | None = None, close: bool = False,
 ) -> DataFrame:
     """The page-view job with Spark's own event-time windows, for a job that runs for good.
 
@@ -201,22 +233,12 @@ def pv_uv_windowed_job(
     the record time with a watermark ``delay`` behind the newest record time, in
     ``append`` mode, so each micro-batch receives whole windows once they have closed
     and their state is dropped.  ``foreachBatch`` derives the user, page and site
-    summaries from those closed windows with no further state.  Records later than the
-    watermark are dropped by Spark, and windows still open when a bounded input ends
-    are not emitted.  Returns the committed outputs like :func:`pv_uv_job`.
+    summaries from those closed windows with no further state.  Spark drops records later than
+    the watermark, so ``delay`` must cover how far one topic partition can lag behind another.
+    ``close`` also emits the windows still open when a bounded input ends (see :func:`run_windows`).  Returns the committed outputs like :func:`pv_uv_job`.
     """
     run = run or new_run_dir(spark, "pv_uv_windowed")
     log = BatchLog(spark, f"{run}/out")
-    # One watermark serves both stateful steps: copies of a record share its time.
-    rows = _click_rows(records, once=False).withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(
-        ["topic", "partition", "offset"]
-    )
-    upv = rows.groupBy(F.window("timestamp", "10 seconds").alias("w"), "id", C.page(F.col("url")).alias("page")).agg(
-        F.count(F.lit(1)).alias("cnt")
-    ).select(
-        F.unix_millis(F.col("w.start")).alias("window_start"), F.unix_millis(F.col("w.end")).alias("window_end"),
-        "id", "page", "cnt",
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def outputs():
@@ -230,48 +252,72 @@ def pv_uv_windowed_job(
 
         write_once(log, batch_id, outputs)
 
-    run_stream(upv.writeStream.outputMode("append").foreachBatch(_batches(handle)), f"{run}/checkpoint", trigger)
+    def query(records: DataFrame) -> DataStreamWriter:
+        # One watermark serves both stateful steps: copies of a record share its time.
+        rows = _click_rows(records, once=False).withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(
+            ["topic", "partition", "offset"]
+        )
+        upv = rows.groupBy(F.window("timestamp", "10 seconds").alias("w"), "id", C.page(F.col("url")).alias("page")).agg(
+            F.count(F.lit(1)).alias("cnt")
+        ).select(
+            F.unix_millis(F.col("w.start")).alias("window_start"), F.unix_millis(F.col("w.end")).alias("window_end"),
+            "id", "page", "cnt",
+        )
+        return upv.writeStream.outputMode("append").foreachBatch(_batches(handle))
+
+    run_windows(spark, records, run, query, trigger, close)
     return pv_uv_result(log)
 
 
 def windowed_sql_stream(
     spark: SparkSession, records: DataFrame, run: str | None = None, delay: str = "10 seconds",
-    trigger: dict | None = None,
+    trigger: dict | None = None, close: bool = False,
 ) -> DataFrame:
     """Windowed SQL run as a streaming query over the click stream's view, in append mode.
 
     The view ``click_stream`` carries a watermark on ``time_ltz``; Spark emits each
     (window, user) count once the watermark passes the window's end and drops
     clicks that arrive later.  Results go to Spark's exactly-once Parquet sink.
+    ``close`` also emits the windows still open when a bounded input ends.
     """
     run = run or new_run_dir(spark, "windowed_sql")
-    name = table.register_click_stream(_click_rows(records, once=False), "click_stream", delay, once=True)
-    counts = table.run(spark, "stream_window_counts", clicks=name)
     out = f"{run}/out"
-    run_stream(counts.writeStream.outputMode("append").format("parquet").option("path", out), f"{run}/checkpoint", trigger)
-    return spark.read.schema(counts.schema).parquet(out)
+
+    def query(records: DataFrame) -> DataStreamWriter:
+        return _window_counts(spark, records, delay).writeStream.outputMode("append").format("parquet").option("path", out)
+
+    run_windows(spark, records, run, query, trigger, close)
+    return spark.read.schema(_USER).parquet(out)
+
+
+def _window_counts(spark: SparkSession, records: DataFrame, delay: str) -> DataFrame:
+    """Clicks per event-time window and user, as SQL over the stream registered as ``click_stream``."""
+    name = table.register_click_stream(_click_rows(records, once=False), "click_stream", delay, once=True)
+    return table.run(spark, "stream_window_counts", clicks=name)
 
 
 def window_top_users_stream(
     spark: SparkSession, records: DataFrame, run: str | None = None, n: int = 3, delay: str = "10 seconds",
-    trigger: dict | None = None,
+    trigger: dict | None = None, close: bool = False,
 ) -> DataFrame:
     """The n most active users of each closed 10 s event-time window, on a stream.
 
     Window counts run in ``append`` mode, so a micro-batch holds whole windows that
     the watermark has closed; ranking inside ``foreachBatch`` is then exact, and
-    ranks are never revised.  Returns ``window_start, id, cnt, rn``.
+    ranks are never revised.  ``close`` also ranks the windows still open when a bounded input
+    ends.  Returns ``window_start, id, cnt, rn``.
     """
     run = run or new_run_dir(spark, "window_top_users")
     log = BatchLog(spark, f"{run}/out")
-    name = table.register_click_stream(_click_rows(records, once=False), "click_stream", delay, once=True)
-    counts = table.run(spark, "stream_window_counts", clicks=name)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ranked = top_n(batch, ["window_start"], [F.desc("cnt"), F.asc("id")], n)
         write_once(log, batch_id, lambda: {"top": ranked.select("window_start", "id", "cnt", "rn")})
 
-    run_stream(counts.writeStream.outputMode("append").foreachBatch(_batches(handle)), f"{run}/checkpoint", trigger)
+    def query(records: DataFrame) -> DataStreamWriter:
+        return _window_counts(spark, records, delay).writeStream.outputMode("append").foreachBatch(_batches(handle))
+
+    run_windows(spark, records, run, query, trigger, close)
     return log.read("top", _schema("window_start bigint, id string, cnt bigint, rn int"))
 
 

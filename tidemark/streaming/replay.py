@@ -40,22 +40,22 @@ def running_total(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.running_total_job(spark, _records(spark, folder))
 
 
-def pv_uv_windowed_job(spark: SparkSession, folder: str, delay: str = "0 seconds") -> DataFrame:
+def pv_uv_windowed_job(spark: SparkSession, folder: str, delay: str = "1 hour") -> DataFrame:
     """The page-view job with Spark's event-time windows and watermark over the replayed topic.
 
-    Only windows closed by the watermark are emitted, and records behind it are dropped.
+    Every window is emitted; records over ``delay`` behind the newest one of earlier batches are dropped.
     """
-    return jobs.pv_uv_windowed_job(spark, _records(spark, folder), delay=delay)
+    return jobs.pv_uv_windowed_job(spark, _records(spark, folder), delay=delay, close=True)
 
 
 def windowed_sql_stream(spark: SparkSession, folder: str, delay: str = "10 seconds") -> DataFrame:
     """Windowed click counts per user as streaming SQL in append mode over the replayed topic."""
-    return jobs.windowed_sql_stream(spark, _records(spark, folder), delay=delay)
+    return jobs.windowed_sql_stream(spark, _records(spark, folder), delay=delay, close=True)
 
 
 def window_top_users_stream(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
     """The n most active users of each closed 10 s window, ranked on the replayed stream."""
-    return jobs.window_top_users_stream(spark, _records(spark, folder), n=n)
+    return jobs.window_top_users_stream(spark, _records(spark, folder), n=n, close=True)
 
 
 def click_sql_job(spark: SparkSession, folder: str) -> DataFrame:
