@@ -72,11 +72,6 @@ def pv_from_users(uv: DataFrame) -> DataFrame:
     return out.select("window_start", "window_end", F.lit("pv").alias("metric"), "cnt")
 
 
-def uv_from_users(uv: DataFrame) -> DataFrame:
-    out = uv.groupBy("window_start", "window_end").agg(F.count(F.lit(1)).alias("cnt"))
-    return out.select("window_start", "window_end", F.lit("uv").alias("metric"), "cnt")
-
-
 def pv_uv(clicks: DataFrame, size_ms: int = MS_PER_HOUR, time_col: str = "ts") -> DataFrame:
     """Page views and exact unique visitors per window: ``window_start, window_end, pv, uv``."""
     per_user = user_views(clicks, time_col, size_ms)
