@@ -143,6 +143,35 @@ def page(url: Column) -> Column:
     return F.substring_index(url, "?", 1)
 
 
+def query_parts(url: Column) -> Column:
+    """The URL's query string, after its first ``?``, split at ``&``; null without a ``?``."""
+    query = F.when(F.instr(url, "?") > 0, F.substring(url, F.instr(url, "?") + 1, 1 << 30))
+    return F.split(query, "&", -1)
+
+
+def parameter(url: Column, name: str) -> Column:
+    """What follows ``name=`` in the first part of the query string that begins so, else null."""
+    first = F.get(F.filter(query_parts(url), lambda part: part.startswith(f"{name}=")), 0)
+    return F.substring(first, len(name) + 2, 1 << 30)
+
+
+def is_product_page(url: Column) -> Column:
+    return page(url).isin("/prod", "prod")
+
+
+def form_text(value: Column) -> Column:
+    """A form value as text: ``+`` is a space and ``%XX`` a byte of UTF-8.
+
+    A value with a broken escape, or whose bytes are not UTF-8, stays as it is.
+    """
+    parts = F.split(F.translate(value, "+", " "), "%", -1)
+    coded = F.transform(
+        parts, lambda part, nth: F.when(nth == 0, F.hex(part)).otherwise(F.concat(F.substring(part, 1, 2), F.hex(F.substring(part, 3, 1 << 30))))
+    )
+    text = F.when(~value.rlike("%(?![0-9A-Fa-f]{2})"), F.unhex(F.array_join(coded, ""))).cast("string")
+    return F.when(F.is_valid_utf8(text), text).otherwise(value)
+
+
 def product_id(url: Column) -> Column:
     """Product number of a product-page URL, else null.
 
@@ -150,11 +179,10 @@ def product_id(url: Column) -> Column:
     first ``?``, split at ``&``) must hold a parameter ``id`` of 1 to 18 digits.
     The first such parameter wins.
     """
-    query = F.when(F.instr(url, "?") > 0, F.substring(url, F.instr(url, "?") + 1, 1 << 30))
-    params = F.split(query, "&")
+    params = query_parts(url)
     ids = F.filter(params, lambda p: p.rlike(r"^id=[0-9]{1,18}\z"))
     first = F.get(ids, 0)
-    return F.when(page(url).isin("/prod", "prod"), F.substring(first, 4, 18).cast("bigint"))
+    return F.when(is_product_page(url), F.substring(first, 4, 18).cast("bigint"))
 
 
 def encode_click(cid: Column, url: Column, time: Column, ts: Column) -> Column:

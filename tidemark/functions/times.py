@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
 _LAST_MILLIS = (2**63 - 1) // 1000  # Spark's instants are microseconds in a long
+_LAST_DATED = 253_402_300_799_999  # 9999-12-31 23:59:59.999 UTC
 _UTC_NAMES = {"UTC", "Z", "GMT", "ETC/UTC", "+00:00"}
 
 
@@ -31,6 +32,11 @@ def has_instant(ts: Column) -> Column:
     return ts.between(-_LAST_MILLIS, _LAST_MILLIS)
 
 
+def has_date(ts: Column) -> Column:
+    """Whether epoch millis ``ts`` fall in the UTC years 1970 to 9999."""
+    return ts.between(0, _LAST_DATED)
+
+
 def event_time(ts: Column) -> Column:
     """The instant ``ts`` milliseconds after 1970-01-01 00:00:00 UTC; null if too far for one."""
     return F.timestamp_millis(F.when(has_instant(ts), ts))

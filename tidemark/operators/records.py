@@ -53,6 +53,18 @@ def decoded(records: DataFrame) -> DataFrame:
 CLICK_COLUMNS = ("t", "key_text", "id", "url", "time", "ts")
 
 
+def click_rows(records: DataFrame, *columns: str) -> DataFrame:
+    """Valid clicks with the record key and the requested columns, copies of a record included.
+
+    For results that repeated rows cannot change; :func:`clicks` gives each record once.
+    """
+    wanted = list(columns or CLICK_COLUMNS)
+    valid = _raw(records, with_time="time" in wanted).select(
+        "topic", "partition", "offset", "t", "key_text", F.explode(C.only_clicks(F.col("c"))).alias("c")
+    ).select("topic", "partition", "offset", "t", "key_text", "c.*")
+    return valid.select(*RECORD_KEY, *wanted)
+
+
 def clicks(records: DataFrame, *columns: str) -> DataFrame:
     """Valid clicks, one per record, with the record key and the requested columns.
 
@@ -62,11 +74,7 @@ def clicks(records: DataFrame, *columns: str) -> DataFrame:
     aggregate with a partial step before the shuffle, and the shuffle carries only
     the chosen columns.
     """
-    wanted = list(columns or CLICK_COLUMNS)
-    valid = _raw(records, with_time="time" in wanted).select(
-        "topic", "partition", "offset", "t", "key_text", F.explode(C.only_clicks(F.col("c"))).alias("c")
-    ).select("topic", "partition", "offset", "t", "key_text", "c.*")
-    return valid.select(*RECORD_KEY, *wanted).distinct()
+    return click_rows(records, *columns).distinct()
 
 
 def archivable(records: DataFrame) -> DataFrame:

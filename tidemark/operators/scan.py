@@ -53,7 +53,7 @@ def running_aggregate(
     """Add ``out`` = aggregate ``how`` ('max' or 'sum') of ``value`` over earlier rows.
 
     Rows are ordered by ``order``, a total order within ``keys``.  ``inclusive`` also counts the
-    row itself.  ``initial`` is the aggregate of rows before all of these (say, an earlier
+    row itself.  The 'max' of a struct that begins with the ``order`` columns is the row before.  ``initial`` is the aggregate of rows before all of these (say, an earlier
     micro-batch).  For 'max' the result is null when nothing precedes; for 'sum' it is 0.
     """
     agg = _AGGREGATES[how]
@@ -67,7 +67,7 @@ def running_aggregate(
 
     upto = Window.currentRow if inclusive else -1
     within = agg(_VALUE).over(Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, upto))
-    start = F.lit(initial).cast("bigint")
+    start = F.lit(initial)
     if how == "max":
         result = F.greatest(start, F.col(_CARRY), within)
     else:

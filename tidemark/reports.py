@@ -15,9 +15,9 @@ from .functions import clicks as C
 from .functions.times import MS_PER_HOUR, day_bucket as day_bucket_of, event_time as event_time_of
 from .functions.times import format_time as format_time_of
 from .functions.times import window_start
-from .operators import approx, archive, changelog as changes, lateness, quality, traffic, words
+from .operators import approx, archive, changelog as changes, journeys, lateness, quality, traffic, words
 from .operators.lines import parsed_lines, valid_lines
-from .operators.records import archivable, clicks, decoded, once
+from .operators.records import archivable, click_rows, clicks, decoded, once
 from .plans import click_table as table
 from .sources import tables
 from .workspace import written
@@ -148,6 +148,35 @@ def approx_event_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return approx.lag_quantiles(_clicks(spark, folder, "t", "ts"))
 
 
+# What users do one click after another.
+
+
+def session_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's sessions, split at 30 minutes without a click, with entry page, exit page and length."""
+    return journeys.sessions(_clicks(spark, folder, "id", "url", "ts"))
+
+
+def funnel_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour, the users who reach product page, cart and each checkout step in that order."""
+    return journeys.funnel(click_rows(tables.click_records(spark, folder), "id", "url", "ts"))
+
+
+def search_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Searches and users per search term, and how often a product view follows within 30 minutes."""
+    return journeys.search_terms(click_rows(tables.click_records(spark, folder), "id", "url", "ts"))
+
+
+def viewed_next_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For each product, the ten products that most users went on to view next."""
+    return journeys.next_products(click_rows(tables.click_records(spark, folder), "id", "url", "ts"))
+
+
+def daily_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Users by the day they were first seen, and how many return on each later day, over archive and topic."""
+    live = click_rows(tables.click_records(spark, folder), "id", "ts").select("id", "ts")
+    return journeys.retention(archive.archive_clicks(tables.click_archive(spark, folder)).select("id", "ts").union(live))
+
+
 # Record-level views of the topic.
 
 
