@@ -19,8 +19,9 @@ from .operators import approx, archive, changelog as changes, journeys, lateness
 from .operators.lines import parsed_lines, valid_lines
 from .operators.records import archivable, click_rows, clicks, decoded, once
 from .plans import click_table as table
+from .sinks import history
 from .sources import tables
-from .workspace import written
+from .workspace import new_run_dir, written
 
 TEN_SECONDS = 10_000
 
@@ -399,3 +400,11 @@ def archive_day_counts(spark: SparkSession, folder: str) -> DataFrame:
 def archive_backfill_pv_uv(spark: SparkSession, folder: str, days: list[str] | None = None) -> DataFrame:
     """Hourly page views and unique visitors recomputed from the archive."""
     return archive.backfill_pv_uv(tables.click_archive(spark, folder), days)
+
+
+def click_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Archived and live clicks merged into one clean table by day, each click once."""
+    root = new_run_dir(spark, "click_history")
+    history.merge_messages(spark, root, tables.click_archive(spark, folder))
+    history.merge_messages(spark, root, tables.click_records(spark, folder))
+    return history.read_history(spark, root)

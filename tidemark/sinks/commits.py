@@ -102,6 +102,14 @@ class BatchLog:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def read_filed(self, label: str, schema: StructType) -> DataFrame:
+        """Like :meth:`read`, for a label whose rows are filed by a column and never merged."""
+        paths = self.paths(label)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{label}")
+        return reader.parquet(*paths).select(*schema.fieldNames())
+
     def merge(self, label: str, schema: StructType, upto: int, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Combine the batches of ``label`` since its last segment, up to the newest batch ``upto``, into a new one.
 
@@ -125,9 +133,11 @@ def write_once(
     batch_id: int,
     outputs: Callable[[], dict[str, DataFrame]],
     state: Callable[[], dict] | None = None,
+    by: dict[str, str] | None = None,
 ) -> bool:
     """Write a batch's labelled outputs and commit them, unless the batch already committed.
 
+    ``by`` names the column that files a label's rows into folders of their own.
     ``outputs`` builds the DataFrames lazily, so a skipped batch computes nothing.
     ``state`` may add values to carry into the next batch (read back with
     :meth:`BatchLog.last`).  Returns whether the batch was written now.
@@ -137,7 +147,7 @@ def write_once(
     written = {}
     for label, df in outputs().items():
         path = log.attempt_dir(label, batch_id)
-        df.write.parquet(path)
+        df.write.parquet(path, partitionBy=(by or {}).get(label))
         written[label] = path
     log.commit(batch_id, {"outputs": written, **(state() if state else {})})
     return True

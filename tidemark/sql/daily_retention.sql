@@ -1,20 +1,10 @@
 -- Users by the UTC day they were first seen, and how many return on each later day, over archive and topic.
 WITH {clicks},
-a AS (
-  SELECT CASE WHEN json_valid(value) THEN value END AS j FROM click_archive
-),
-archived AS (
-  SELECT CASE WHEN json_type(j, '$.id') IN ('VARCHAR', 'BIGINT', 'UBIGINT') THEN json_extract_string(j, '$.id') END AS id,
-    json_type(j, '$.url') = 'VARCHAR' AS url_ok,
-    CASE WHEN json_type(j, '$.ts') IN ('BIGINT', 'UBIGINT') THEN try_cast(json_extract_string(j, '$.ts') AS BIGINT)
-         WHEN json_type(j, '$.ts') = 'VARCHAR' AND regexp_full_match(json_extract_string(j, '$.ts'), '[0-9]+')
-           THEN try_cast(json_extract_string(j, '$.ts') AS BIGINT) END AS ts
-  FROM a
-),
+{archived},
 seen AS (
   SELECT id, ts // 86400000 AS day FROM clicks WHERE ts BETWEEN 0 AND 253402300799999
   UNION
-  SELECT id, ts // 86400000 FROM archived WHERE id IS NOT NULL AND url_ok AND ts BETWEEN 0 AND 253402300799999
+  SELECT id, ts // 86400000 FROM archived WHERE ts BETWEEN 0 AND 253402300799999
 ),
 days AS (SELECT day, min(day) OVER (PARTITION BY id) AS first_day FROM seen),
 counts AS (SELECT first_day, day - first_day AS day_number, count(*) AS users FROM days GROUP BY 1, 2)
