@@ -27,8 +27,8 @@ from pyspark.sql.streaming.readwriter import DataStreamWriter
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from ..functions import clicks as C
-from ..functions.times import day_bucket, has_instant, record_millis
-from ..operators import lateness, traffic
+from ..functions.times import MS_PER_HOUR, day_bucket, has_instant, record_millis
+from ..operators import hourly, lateness, traffic
 from ..operators.lines import parsed_lines, valid_lines
 from ..operators.ranking import top_n
 from ..operators.words import tokenize
@@ -407,6 +407,80 @@ def click_sql_job(spark: SparkSession, records: DataFrame, run: str | None = Non
     return counts.select(F.lit("+I").alias("op"), "window_start", "window_end", "id", "cnt")
 
 
+# Hourly site metrics with corrections.
+
+_FIRINGS = _schema("window_start bigint, firing int, pv bigint, uv bigint")
+_LATE_CLICKS = _schema("window_start bigint, partition int, offset bigint, id string, ts bigint")
+_VISITORS = _schema(hourly.VISITORS)
+
+
+def live_hourly_job(
+    spark: SparkSession,
+    records: DataFrame,
+    run: str | None = None,
+    *,
+    size_ms: int = MS_PER_HOUR,
+    delay_ms: int = 18 * 60_000,
+    lateness_ms: int = 12 * 60_000,
+    trigger: dict | None = None,
+    merge_every: int = 100,
+) -> DataFrame:
+    """Page views and unique visitors per hour of ``ts``, published as hours close and corrected for late clicks.
+
+    An hour is published once a click ``delay_ms`` past its end has arrived.  Each click that comes up to ``lateness_ms``
+    later publishes it again; those still later go to the ``late`` output.  Every micro-batch writes what
+    it publishes and the visitors of hours that can still change (``open``), which the next one starts from.
+    Running the job again on the same ``run`` resumes where it stopped.
+
+    Returns ``output, window_start, firing, pv, uv, partition, offset, id, ts``, with the hours still open as
+    if the input ended here.
+    """
+    run = run or new_run_dir(spark, "live_hourly")
+    log = BatchLog(spark, f"{run}/out")
+    order = ["timestamp", "partition", "offset"]
+    closes = F.col("window_start") + F.lit(size_ms + delay_ms)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if log.get(batch_id) is not None:
+            return
+        session, previous = batch.sparkSession, log.get(batch_id - 1)  # micro-batch ids are consecutive
+        carry = previous["seen_max"] if previous else None
+        rows = lateness.classify(
+            batch.select(*order, "id", "ts"), size_ms=size_ms, delay_ms=delay_ms, lateness_ms=lateness_ms, order=order, initial=carry
+        )
+        before = session.read.schema(_VISITORS).parquet(previous["outputs"]["open"]) if previous else session.createDataFrame([], _VISITORS)
+        top = batch.agg(F.max("ts")).first()[0]
+        seen = max((x for x in (carry, top) if x is not None), default=None)
+
+        def reached(at, time):
+            return F.coalesce(time <= F.lit(at).cast("long"), F.lit(False))
+
+        late = hourly.numbered_late(rows, before, order).persist()
+        visitors = hourly.add_visitors(before, rows, late).persist()
+        closing = visitors.where(reached(seen, closes) & ~reached(carry, closes))
+        try:
+            write_once(log, batch_id, lambda: {
+                "result": hourly.first_firings(closing).union(hourly.corrections(visitors, late)),
+                "late": rows.where(F.col("class") == lateness.TOO_LATE).select(*_LATE_CLICKS.fieldNames()),
+                "open": visitors.where(~reached(seen, closes + F.lit(lateness_ms))),
+            }, lambda: {"seen_max": seen})
+        finally:
+            visitors.unpersist()
+            late.unpersist()
+        _merge(log, batch_id, merge_every, {"result": (_FIRINGS, _as_is), "late": (_LATE_CLICKS, _as_is)})
+
+    run_stream(_click_rows(records).writeStream.foreachBatch(_batches(handle)), f"{run}/checkpoint", trigger)
+    result, last = log.read("result", _FIRINGS), log.last()
+    if last:
+        still_open = spark.read.schema(_VISITORS).parquet(last["outputs"]["open"])
+        still_open = still_open.where(F.coalesce(closes > F.lit(last["seen_max"]).cast("long"), F.lit(True)))
+        result = result.union(hourly.first_firings(still_open))
+    both = result.withColumn("output", F.lit("result")).unionByName(
+        log.read("late", _LATE_CLICKS).withColumn("output", F.lit("late")), allowMissingColumns=True
+    )
+    return both.select("output", "window_start", "firing", "pv", "uv", "partition", "offset", "id", "ts")
+
+
 # Late data on a line stream.
 
 _CLASSIFIED = _schema(

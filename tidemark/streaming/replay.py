@@ -58,6 +58,11 @@ def window_top_users_stream(spark: SparkSession, folder: str, n: int = 3) -> Dat
     return jobs.window_top_users_stream(spark, _records(spark, folder), n=n, close=True)
 
 
+def live_hourly_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly page views and unique visitors over the replayed topic, with corrections and too-late clicks."""
+    return jobs.live_hourly_job(spark, _records(spark, folder))
+
+
 def click_sql_job(spark: SparkSession, folder: str) -> DataFrame:
     """The windowed SQL job over the replayed click topic."""
     return jobs.click_sql_job(spark, _records(spark, folder))
