@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.llm import near_duplicates
 from tidemark.llm.byte_model import build, events, merged
 from tidemark.llm.decontamination import contained_items, without_items
 from tidemark.llm.embeddings import similar_vectors
@@ -108,6 +109,38 @@ def test_near_duplicates(documents, nothing, rows):
     assert similar_documents(nothing).count() == 0
 
 
+def test_large_families_are_compared_in_bounded_blocks(spark, monkeypatch):
+    """Made-up texts: many share a passage only, many are differing copies of one text, and a stray comes first."""
+    rng = random.Random(4)
+    passage, copied = ([f"{rng.choice(VOCABULARY)}{rng.randrange(10**6)}" for _ in range(n)] for n in (60, 100))
+
+    def own(n: int) -> list[str]:
+        return [f"{rng.choice(VOCABULARY)}{rng.randrange(10**6)}" for _ in range(n)]
+
+    texts = [passage + copied[:60]] + [passage + own(40) for _ in range(250)]
+    for _ in range(250):
+        at = rng.randrange(96)
+        texts.append([*copied[:at], *own(rng.randrange(1, 5)), *copied[at + 1 :]])
+    texts += [[*texts[-1 - k], *own(12)] for k in range(20)]
+    sets = [{tuple(t[k : k + 5]) for k in range(len(t) - 4)} for t in texts]
+    linked = [(a, b) for b in range(len(sets)) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    groups = near_duplicates.connected(spark.createDataFrame(linked, "a bigint, b bigint")).collect()
+    expected = {n: n for n in range(len(sets))} | {r["node"]: r["component"] for r in groups}
+
+    held, joined = [], near_duplicates._joined
+
+    def watched(members, *others):
+        held.extend(r["count"] for r in members.groupBy("family", "block").count().collect())
+        return joined(members, *others)
+
+    monkeypatch.setattr(near_duplicates, "_BLOCK", 40)
+    monkeypatch.setattr(near_duplicates, "_SHARED", 8, raising=False)
+    monkeypatch.setattr(near_duplicates, "_joined", watched)
+    table = spark.createDataFrame([(n, " ".join(t)) for n, t in enumerate(texts)], "doc_id bigint, text string")
+    assert {r["doc_id"]: r["component_id"] for r in similar_documents(table).collect()} == expected
+    assert max(held) < 120
+
+
 @pytest.mark.parametrize("largest", [12, 60, 400])
 def test_prefix_tree_links_all_similar_sets(largest):
     rng = np.random.default_rng(largest)

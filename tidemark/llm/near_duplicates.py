@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected
@@ -19,7 +19,8 @@ from tidemark.sources.tables import read_table
 _SMALL = 24  # sets below this size are looked up by single members
 _GROWTH = 1.5  # from one size class to the next
 _MOST = 48  # bands of a set that are looked up
-_BLOCK = 4096  # sets joined in one task
+_BLOCK = 4096  # sets joined in one task, or of each of two kinds that must meet
+_SHARED = 32  # sets of a large family that all its blocks hold
 
 
 def lookup_keys(members: np.ndarray, percent: int) -> np.ndarray:
@@ -103,13 +104,83 @@ def _joined(members: DataFrame, documents: DataFrame, width: int, percent: int)
     return sets.groupBy("family", "block").applyInArrow(grouped, "node bigint, first bigint, family bigint")
 
 
+def _tied(large: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """Split large families into sets that rare shingles tie together, as (``node``, ``family``).
+
+    With the shingles of all sets in one order, the rarest first, two similar sets share one of the first of each: of
+    the larger set those that leave less than ``percent`` of it, of the smaller one even fewer, as the two
+    must share more of that.  What a passage found in many sets has in common is thus no reason to compare
+    them.  Sets that are tied to no other are left out.
+    """
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for texts in by_bytes(batch["text"]):
+                sets = list(shingle_sets(texts, width))
+                sizes = np.array([len(s) for s in sets], dtype=np.int64)
+                row = pa.array(np.repeat(np.arange(len(sets)), sizes))
+                own = [batch[c].slice(at, len(texts)).take(row) for c in ("nth", "node", "family")]
+                shingle = pa.array(np.concatenate(sets).view(np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [*own, pa.array(np.repeat(sizes, sizes)), shingle], ["nth", "node", "family", "size", "shingle"]
+                )
+                at += len(texts)
+
+    texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text").join(broadcast_upto(large), "node")
+    texts = texts.select(F.monotonically_increasing_id().alias("nth"), "node", "family", "text")
+    shingles = written(texts.mapInArrow(listed, "nth bigint, node bigint, family bigint, size bigint, shingle bigint"), "shingles")
+    key = ["family", "shingle"]
+    times = written(shingles.groupBy(key).agg(F.count("*").alias("times")).where("times > 1"), "shingle-counts")
+    rank = F.row_number().over(Window.partitionBy("nth").orderBy(F.desc("times"), F.desc("shingle")))
+    rare = shingles.join(broadcast_upto(times), key).withColumn("rank", rank).where(F.col("rank") * 100 >= F.col("size") * percent)
+    of_smaller = F.col("rank") * (100 + percent) >= F.col("size") * 2 * percent
+    rare = written(rare.select("node", *key, of_smaller.alias("of_smaller")), "rare-shingles")
+    first = rare.groupBy(key).agg(F.min(F.when(F.col("of_smaller"), F.col("node"))).alias("first")).where("first is not null")
+    ties = rare.join(broadcast_upto(written(first, "ties")), key).select("node", "first")
+    return connected(ties).withColumnRenamed("component", "family")
+
+
+def _sized(families: DataFrame) -> DataFrame:
+    """Each set with the number of sets in its family and of blocks they fill, and its own block."""
+    sizes = families.groupBy("family").agg(F.count("*").alias("sets"))
+    sizes = written(sizes.withColumn("blocks", F.ceil(F.col("sets") / _BLOCK).cast("int")), "family-sizes")
+    members = families.join(broadcast_upto(sizes), "family").withColumn("block", F.pmod(F.hash("node"), "blocks"))
+    return written(members.select("node", "family", "sets", "blocks", "block"), "families")
+
+
+def _each(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
+
+
+def _unmet(large: DataFrame, links: DataFrame) -> DataFrame:
+    """Blocks in which the sets outside the largest group of their family meet all others of it.
+
+    Those sets are dealt into parts of their own, and each part meets each block of the family.
+    """
+    reached = large.join(connected(links.select("node", "first")), "node", "left")
+    reached = written(reached.withColumn("component", F.coalesce("component", "node")), "reached")
+    groups = reached.groupBy("family", "component").agg(F.count("*").alias("n"))
+    largest = groups.groupBy("family").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
+    rest = reached.join(broadcast_upto(written(largest, "largest")), "family").where("component != largest")
+    parts = rest.groupBy("family").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("parts"))
+    parts = broadcast_upto(written(parts, "parts"))
+    moved = rest.join(parts, "family").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+    moved = moved.select("node", "family", "parts", "part", _each(F.col("blocks")).alias("block"))
+    stay = large.join(parts, "family").select("node", "family", "parts", _each(F.col("parts")).alias("part"), "block")
+    block = (F.col("block") * F.col("parts") + F.col("part")).alias("block")
+    return written(moved.select("node", "family", block).union(stay.select("node", "family", block)).distinct(), "unmet")
+
+
 def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by word n-gram sets of at least ``percent`` Jaccard similarity.
 
     Equal sets count once.  The others meet by keys that similar sets share (``lookup_keys``), which gives
-    families; a family's sets are then compared exactly in a prefix tree.  Of a family too large
-    for one task, each block holds the family's first set, and sets not linked to that one go
-    to all blocks, so that no link is lost and no group is ever compared pair by pair.
+    families; a family's sets are then compared exactly in a prefix tree.  A family too large for one
+    task is first split by its rare shingles (``_tied``).  What is still too large, as many copies of one text
+    are, is dealt into blocks that have some sets in common, which joins the groups found in them;
+    only sets outside the largest group then meet the other blocks.  No link is lost, and no task holds more
+    than about two blocks.
 
     Returns ``doc_id``, ``n_shingles`` (distinct n-grams; a text with fewer words is one) and
     ``component_id``, the smallest ``doc_id`` that can be reached by links.  Texts without words link with
@@ -124,20 +195,20 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     keyed = classes.select("node", F.explode("keys").alias("key"))
     met = keyed.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last")
     met = keyed.join(met.select("key", "first"), "key").select("node", "first").where("node != first")
-    families = connected(met).withColumnRenamed("component", "family")
-    blocks = families.groupBy("family").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
-    members = families.join(blocks, "family").withColumn("block", F.pmod(F.hash("node"), "blocks"))
-    members = written(members, "families")
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-    spread = members.where("node = family and blocks > 1").select("node", "family", every_block)
-    own = members.select("node", "family", "block")
-    links = written(_joined(own.union(spread).distinct(), documents, width, percent), "links")
+    members = _sized(connected(met).withColumnRenamed("component", "family"))
+    large = members.where("blocks > 1").select("node", "family")
+    if not large.isEmpty():
+        tied = _tied(large, documents, width, percent)
+        members = _sized(members.where("blocks = 1").select("node", "family").union(tied.select("node", "family")))
     large = members.where("blocks > 1")
-    apart = large.join(links.where("first != family").select("node").distinct(), "node", "left_semi")
-    apart = written(apart.select("node", "family", every_block), "apart")
-    if not apart.isEmpty():
-        again = large.select("node", "family", "block").union(apart).distinct()
-        links = links.union(written(_joined(again, documents, width, percent), "links"))
+    shared = large.where(F.pmod(F.xxhash64("node"), "sets") < _SHARED)
+    shared = shared.select("node", "family", _each(F.col("blocks")).alias("block"))
+    own = members.select("node", "family", "block")
+    links = written(_joined(own.union(shared).distinct(), documents, width, percent), "links")
+    if not large.isEmpty():
+        unmet = _unmet(large, links)
+        if not unmet.isEmpty():
+            links = links.union(written(_joined(unmet, documents, width, percent), "links"))
     reached = connected(links.select("node", "first"))
     classes = classes.drop("keys").join(reached, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
     result = described.drop("keys").join(classes, same, "left")
