@@ -24,7 +24,7 @@ from tidemark.llm.prefix_tree import group_similar
 from tidemark.llm.quality import score_quality
 from tidemark.llm.shards import balanced_shards
 from tidemark.llm.tokens import TokenCounter, count_tokens
-from tidemark.llm.toxicity import score_toxicity
+from tidemark.llm.toxicity import fit, score_toxicity
 
 SCHEMA = "doc_id bigint, text string, source string, size string, row string"
 VOCABULARY = [a + b for a in ("ba", "ke", "mo", "ti", "su", "ra") for b in ("lo", "nim", "ter", "vash", "qu", "dé")]
@@ -255,3 +255,12 @@ def test_classifiers_on_held_out_documents(spark):
     assert toxic[900]["score"] == toxic[901]["score"] == 0 and good[900] == good[901]
     found = [r["text"].encode()[s["begin"] : s["end"]].lower() for r in toxic.values() if r["toxic"] for s in r["offending"]]
     assert np.mean([b"grobnik" in s or b"zulfard" in s for s in found]) > 0.9
+
+
+def test_words_of_most_toxic_documents_tell():
+    """Made-up insult that every toxic text holds, as copies of one text do."""
+    rng = random.Random(6)
+    texts = [" ".join(sentence(rng, 9) for _ in range(4)) + (" you grobnik." if n % 2 else "") for n in range(400)]
+    labels = np.arange(400, dtype=np.float32) % 2
+    score, _ = fit(pa.array(texts[:300]), labels[:300]).judge(pa.array(texts[300:]))
+    assert np.mean((score >= 0.5) == (labels[300:] > 0)) > 0.95

@@ -84,7 +84,8 @@ class SentenceModel:
 def fit(texts: pa.Array, labels: np.ndarray, rounds: int = 150, least: int = 3, shrink: float = 2e-5) -> SentenceModel:
     """Learn the weights of words from the labels of whole documents.
 
-    Words in fewer than ``least`` documents, and those in over a fifth of them, are left out.
+    Words in fewer than ``least`` documents are left out, and so are those in over a fifth of the clean ones, which
+    cannot make a sentence toxic.  How many toxic documents hold a word does not count against it.
     """
     kinds, first, bounds, _ = sentence_features(texts)
     bounds_of_words = np.append(first, len(kinds))[bounds]
@@ -93,7 +94,9 @@ def fit(texts: pa.Array, labels: np.ndarray, rounds: int = 150, least: int = 3,
     index = index.reshape(kinds.shape)
     pairs = np.unique(index.astype(np.int64) * len(texts) + text[:, None])
     spread = np.bincount(pairs // len(texts), minlength=len(features))
-    used = (spread >= least) & (spread <= max(least, len(texts) // 5))
+    clean = labels == 0
+    in_clean = np.bincount(pairs // len(texts), clean[pairs % len(texts)], minlength=len(features))
+    used = (spread >= least) & (in_clean <= max(least, clean.sum() // 5))
     if not used.any() or labels.min() == labels.max():
         return SentenceModel(np.zeros(1, np.uint64), np.zeros(1), -20.0 if not labels.any() else 0.0)
     place = np.cumsum(used) - 1
