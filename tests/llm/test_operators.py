@@ -23,6 +23,7 @@ from tidemark.llm.near_duplicates import lookup_keys, similar_documents, without
 from tidemark.llm.prefix_tree import group_similar
 from tidemark.llm.quality import score_quality
 from tidemark.llm.shards import balanced_shards
+from tidemark.llm.shingles import text_key
 from tidemark.llm.tokens import TokenCounter, count_tokens
 from tidemark.llm.toxicity import fit, score_toxicity
 
@@ -197,6 +198,22 @@ def test_license_notices(spark, nothing):
     assert license_notices(nothing, known_notices(spark)).count() == 0
 
 
+def test_license_versions_and_brief_notices(spark):
+    gpl = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+    gpl += "License as published by the Free Software Foundation, either version {} of the License."
+    texts = {
+        "Kelo ramo. This work is licensed under the GNU General Public License, version 2. Sutit bani.": None,
+        gpl.format(2): None,
+        gpl.format(3): "GPL-3.0",
+        "Kelo ramo sutit. All rights reserved.": "LicenseRef-All-Rights-Reserved",
+        "all RIGHTS reserved": "LicenseRef-All-Rights-Reserved",
+        "All rights are reserved.": None,
+    }
+    table = spark.createDataFrame([(text,) for text in texts], "text string")
+    found = license_notices(table, known_notices(spark)).join(table.withColumn("doc_key", text_key(F.col("text"))), "doc_key")
+    assert {r["text"]: r["license"] for r in found.collect()} == {text: name for text, name in texts.items() if name}
+
+
 def test_token_counts(documents, nothing):
     from tokenizers import Tokenizer
 

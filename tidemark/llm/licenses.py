@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.shingles import once, shingles, text_key
+from tidemark.llm.shingles import WIDTH, once, shingles, text_key, word_list
 from tidemark.llm.tables import broadcast_upto, written
 from tidemark.sources.tables import read_table
 
@@ -35,8 +35,14 @@ NOTICES = [
     (
         "GPL-3.0",
         "This program is free software: you can redistribute it and/or modify it under the terms of the "
-        "GNU General Public License as published by the Free Software Foundation",
+        "GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
     ),
+    (
+        "GPL-3.0",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the "
+        "GNU General Public License as published by the Free Software Foundation, version 3",
+    ),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     ("MIT", "Released under the MIT License."),
     (
         "MIT",
@@ -69,6 +75,26 @@ def windows(text: Column, step: int) -> Column:
     )
 
 
+def numbered(text: Column) -> Column:
+    """For each word of a notice that has a digit, the shingles that hold it."""
+    words = word_list(text)
+    at = F.filter(F.transform(words, lambda word, k: F.when(word.rlike("[0-9]"), k)), lambda k: k.isNotNull())
+    first = F.transform(at, lambda k: F.struct(F.greatest(k - WIDTH + 1, F.lit(0)).alias("first"), k.alias("last")))
+    return once(shingles(text), lambda s: F.transform(first, lambda k: F.slice(s, k["first"] + 1, k["last"] - k["first"] + 1)))
+
+
+def brief_notices(texts: DataFrame, notices: DataFrame) -> DataFrame:
+    """Texts that contain all words of a notice too short for a shingle, in a row."""
+    words = F.size(word_list(F.col("text")))
+    brief = written(notices.select("license", "text", words.alias("words")).where(f"words between 1 and {WIDTH - 1}"), "brief-notices")
+    found = texts.select("doc_key", F.lit("").alias("license"), F.lit(0).alias("word")).limit(0)
+    for (width,) in brief.select("words").distinct().collect():
+        wanted = brief.where(F.col("words") == width).select("license", shingles(F.col("text"), width)[0].alias("shingle")).distinct()
+        runs = texts.select("doc_key", F.posexplode(shingles(F.col("text"), width)).alias("word", "shingle"))
+        found = found.union(runs.join(broadcast_upto(wanted), "shingle").select("doc_key", "license", "word"))
+    return found.select("doc_key", "license", F.lit(1.0).alias("containment"), "word")
+
+
 def license_notices(documents: DataFrame, notices: DataFrame, containment: float = 0.8) -> DataFrame:
     """Texts that contain a licence notice.
 
@@ -76,14 +102,16 @@ def license_notices(documents: DataFrame, notices: DataFrame, containment: float
     them.  Windows that begin with no shingle of any notice cannot lead to one and are not hashed.
     Notices shorter than a window are retrieved by windows of one shingle: of their smallest
     hashes, so many are looked up that one must agree.  A retrieved notice counts if the text has at
-    least the part ``containment`` of its distinct five-word shingles.
+    least the part ``containment`` of its distinct five-word shingles, among them one for each number in the
+    notice, so that another version of a licence does not count.  Notices of fewer than five words must
+    occur word for word.
 
     ``notices`` has ``notice_id``, ``license`` and ``text``.  Returns ``doc_key`` (see ``text_key``), ``license``,
     the best ``containment`` and ``word``, about where in the text the first such notice begins, for
-    each text and licence; equal texts give one row.  Null texts, and notices of fewer than five
-    words, match nothing.
+    each text and licence; equal texts give one row.  Null texts and notices without words match nothing.
     """
     sets = notices.select("notice_id", "license", F.array_distinct(shingles(F.col("text"))).alias("notice"), "text")
+    sets = sets.withColumn("numbers", numbered(F.col("text")))
     sets = written(sets.where(F.size("notice") > 0), "notices")
     short = F.size("notice") < WINDOW
     sure = F.floor(F.size("notice") * (1 - containment) + 1e-9).cast("int") + 1
@@ -104,8 +132,15 @@ def license_notices(documents: DataFrame, notices: DataFrame, containment: float
     retrieved = retrieved.groupBy("doc_key", "notice_id").agg(F.min("at").alias("word"))
     retrieved = written(retrieved, "retrieved")
     found = texts.join(broadcast_upto(retrieved), "doc_key").join(broadcast_upto(sets.drop("text")), "notice_id")
-    part = once(shingles(F.col("text")), lambda own: F.size(F.array_intersect(own, F.col("notice")))) / F.size("notice")
+    held = once(shingles(F.col("text")), lambda own: F.array_intersect(own, F.col("notice")))
+    part = once(
+        held,
+        lambda part: F.when(
+            F.forall("numbers", lambda number: F.arrays_overlap(number, part)), F.size(part) / F.size("notice")
+        ),
+    )
     found = found.select("doc_key", "license", part.alias("containment"), "word").where(F.col("containment") >= containment)
+    found = found.union(brief_notices(texts, notices))
     return found.groupBy("doc_key", "license").agg(F.max("containment").alias("containment"), F.min("word").alias("word"))
 
 

@@ -13,14 +13,18 @@ def once(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def word_list(text: Column) -> Column:
+    """A text's words in lower case: runs of letters and digits."""
+    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda word: word != "")
+
+
 def shingles(text: Column, width: int = WIDTH) -> Column:
     """Hashes of a text's runs of ``width`` words, in order.
 
     Words are runs of letters and digits; case and punctuation do not count.  Null texts and
     texts with fewer words have no shingles.
     """
-    words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
-    hashes = F.transform(F.filter(words, lambda word: word != ""), lambda word: F.xxhash64(word))
+    hashes = F.transform(word_list(text), lambda word: F.xxhash64(word))
     return once(
         hashes,
         lambda h: F.when(
