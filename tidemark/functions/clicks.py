@@ -34,13 +34,15 @@ def message_text(value: Column) -> Column:
 
 
 def parse_message(value: Column) -> Column:
-    """VARIANT of a binary or string message; null when it is not JSON.
+    """VARIANT of a binary or string message; null when it is not exactly one JSON value.
 
-    The message is parsed as the only element of an array, since text after a complete value is
-    refused there and passed over elsewhere.
+    Spark's parser passes over whatever follows a complete value.  So the message is parsed as an array's first
+    element, and its length as the second: that one is missing or comes later if anything follows the message's value.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), message_text(value), F.lit("]")))
-    return F.variant_get(wrapped, "$[0]", "variant")
+    text = message_text(value)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.length(text).cast("string"), F.lit("]")))
+    alone = (F.try_variant_get(pair, "$[1]", "bigint") == F.length(text)) & F.variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(alone, F.variant_get(pair, "$[0]", "variant"))
 
 
 def _field(v: Column, name: str) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.clicks import reject_reason
+from ..functions.clicks import parse_message, reject_reason
 from ..functions.times import format_time, record_millis
 from .lines import parsed_lines
 from .records import clicks, once
@@ -18,9 +18,7 @@ from .records import clicks, once
 
 def bad_clicks(records: DataFrame) -> DataFrame:
     """Records that are not valid clicks: ``partition, offset, value, reason``."""
-    parsed = records.select(
-        "topic", "partition", "offset", "value", F.try_parse_json(F.when(F.is_valid_utf8(F.col("value").cast("string")), F.col("value").cast("string"))).alias("v")
-    )
+    parsed = records.select("topic", "partition", "offset", "value", parse_message(F.col("value")).alias("v"))
     rows = parsed.select(
         "topic", "partition", "offset", F.col("value").cast("string").alias("value"),
         reject_reason(F.col("value"), F.col("v")).alias("reason"),
