@@ -7,7 +7,6 @@ import json
 import pytest
 
 from tidemark.sinks import history
-from tidemark.sinks.commits import BatchLog
 
 
 def message(user, url="/a?b", ts=1_709_505_251_120):
@@ -40,17 +39,15 @@ def test_merging_again_adds_no_row(spark, tmp_path):
     assert [c[0] for c in clicks] == ["A", "a", "b"] and invalid == want[1]
 
 
-def test_a_run_stopped_before_its_commit_changes_nothing(spark, tmp_path, monkeypatch):
+def test_a_run_that_stopped_is_repeated(spark, tmp_path, monkeypatch):
     root = f"{tmp_path}/history"
     history.merge_messages(spark, root, table(spark, message("a")))
-    before = contents(spark, root)
 
     def stop(*_):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(BatchLog, "commit", stop)
+        patch.setattr(history, "read_invalid", stop)  # the clicks are written by then
         history.merge_messages(spark, root, table(spark, message("b"), "junk"))
-    assert contents(spark, root) == before
     history.merge_messages(spark, root, table(spark, message("b"), "junk"))
     assert [len(part) for part in contents(spark, root)] == [2, 1]

@@ -7,7 +7,7 @@ import os
 import pyarrow.parquet as pq
 
 from tidemark import sql
-from tidemark.sinks.commits import BatchLog
+from tidemark.sinks.batches import BatchTables
 from tidemark.sources import topics
 from tidemark.streaming import jobs
 
@@ -32,10 +32,9 @@ def test_hours_are_published_and_corrected_while_the_stream_runs(spark, tmp_path
         return jobs.live_hourly_job(spark, topics.envelope_stream(spark, folder, files_per_trigger=1), run)
 
     arrive([0, 1])
-    log = BatchLog(spark, f"{run}/out")
-    early = [spark.read.parquet(r["outputs"]["result"]).count() for r in log.records()]
-    assert sum(early) > 0
+    tables, firings = BatchTables(f"{run}/out"), "window_start bigint, firing int"
+    assert tables.read(spark, "result", firings).count() > 0
     result = arrive([2, 3])
-    assert len(log.records()) == PARTS
+    assert tables.newest(spark, "offsets", "topic string") == PARTS - 1
     problem = diff(result.collect(), duck_rows(mid_dir, sql.statement("live_hourly_metrics")))
     assert not problem, problem

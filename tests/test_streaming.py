@@ -11,17 +11,19 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tidemark import reports
-from tidemark.sinks.archive import compact_days, day_file_report, read_days
-from tidemark.sinks.commits import BatchLog
+from tidemark.sinks.archive import day_file_report, read_days
+from tidemark.sinks.batches import OFFSETS, BatchTables
 from tidemark.sources import lines as line_sources
 from tidemark.sources import topics
 from tidemark.streaming import jobs
 from tidemark.workspace import new_run_dir
 
 from .compare import normalize
+from .tables import write_lines
 
 PARTS = 3
 
@@ -77,27 +79,24 @@ def test_stream_word_count_equals_batch(spark, parts, small_dir):
     _same(out, reports.word_count(spark, small_dir))
 
 
-def test_archive_survives_failure_between_write_and_commit(spark, parts, small_dir):
-    run = new_run_dir(spark, "archive_drill")
+def test_archive_survives_a_stop_after_writing(spark, parts, small_dir):
+    run, stopped = new_run_dir(spark, "archive_drill"), []
 
-    def fail_once(batch_id):
-        if batch_id == 1 and not os.path.exists(os.path.join(_local(run), "failed")):
-            open(os.path.join(_local(run), "failed"), "w").close()
-            raise RuntimeError("drill: stop between write and commit")
+    def stop_once(batch_id):
+        if batch_id == 1 and not stopped:
+            stopped.append(batch_id)
+            raise InterruptedError
 
-    os.makedirs(_local(run), exist_ok=True)
-    with pytest.raises(Exception):
-        jobs.raw_archive_job(spark, _records(spark, parts), run, before_commit=fail_once)
-    jobs.raw_archive_job(spark, _records(spark, parts), run)
-    got = read_days(spark, f"{run}/archive")
+    with pytest.raises(StreamingQueryException):
+        jobs.raw_archive_job(spark, _records(spark, parts), run, after_write=stop_once, decoded=True)
+    assert stopped
+    jobs.raw_archive_job(spark, _records(spark, parts), run, after_write=stop_once, decoded=True)
     want = reports.day_bucket(spark, small_dir).join(
         reports.click_dedup(spark, small_dir).select("partition", "offset", "value"), ["partition", "offset"]
     ).select("value", "dt")
-    _same(got, want)
-    in_folders = spark.read.text(f"{run}/archive").select("value", F.col("dt").cast("string"))
-    _same(in_folders, want)  # also for readers that know nothing of commits
-    assert compact_days(spark, f"{run}/archive")
     _same(read_days(spark, f"{run}/archive"), want)
+    _same(spark.read.text(f"{run}/archive").select("value", F.col("dt").cast("string")), want)  # any reader sees the same
+    assert BatchTables(f"{run}/out").read(spark, "decoded", "id string").count() == reports.table_scan(spark, small_dir).count()
     report = day_file_report(spark, f"{run}/archive", "clickEvent", ".txt", 1 << 30).collect()
     assert report and all(r["small"] and r["named"] for r in report)
 
@@ -106,7 +105,7 @@ def test_archive_bounds_file_size(spark, parts):
     run = jobs.raw_archive_job(spark, _records(spark, parts), max_file_bytes=4096)
     report = day_file_report(spark, f"{run}/archive", "clickEvent", ".txt", 4096).collect()
     assert report and all(r["small"] for r in report)
-    files = read_days(spark, f"{run}/archive").select(F.col("_metadata.file_name")).distinct().count()
+    files = spark.read.text(f"{run}/archive").select(F.col("_metadata.file_name")).distinct().count()
     assert files > len(report)
 
 
@@ -132,8 +131,25 @@ def test_late_click_outputs_exist_while_the_stream_runs_and_restart(spark, parts
             lines = line_sources.line_stream(spark, str(tmp_path), "click_lines", files_per_trigger=1)
             out = jobs.late_click_job(spark, lines, run)
     _same(out, reports.late_click_job(spark, small_dir))
-    first = BatchLog(spark, f"{run}/out").get(0)["outputs"]
-    assert all(spark.read.parquet(first[label]).count() for label in ("result", "late", "lines"))
+    first = BatchTables(f"{run}/out")
+    assert all(first.of_batch(spark, 0, name, "id string").count() for name in ("fired", "late", "lines"))
+
+
+def test_windows_fire_in_the_batch_that_closes_them(spark, tmp_path):
+    """Made-up lines, one batch each: the window up to 10 s fires once a time of 13 s has come, then again for a late line."""
+    lines = ["wu,/a,1000", "b,/,2000", "b,/,12999", "b,/,13000", "wu,/b,9000", "wu,/c,1", "b,/,15000", "wu,/d,2"]
+    for nth, line in enumerate(lines):
+        write_lines(str(tmp_path), f"click_lines-{nth}", [(nth, line)])
+        os.utime(tmp_path / f"click_lines-{nth}.parquet", (1_700_000_000 + nth * 60,) * 2)
+    run = new_run_dir(spark, "firing_test")
+    jobs.late_click_job(spark, line_sources.line_stream(spark, str(tmp_path), "click_lines", files_per_trigger=1), run)
+    fired = BatchTables(f"{run}/out").read(spark, "fired", "output string, seq bigint, id string, cnt bigint, firing int").collect()
+    results = sorted((r["batch_id"], r["id"], r["cnt"], r["firing"]) for r in fired if r["output"] == "result")
+    assert results == [(3, "b", 1, 1), (3, "wu", 1, 1), (4, "wu", 2, 2), (5, "wu", 3, 3)]
+    warned = sorted((r["batch_id"], r["firing"], r["seq"]) for r in fired if r["output"] == "warn")
+    assert warned == [(3, 1, 0), (4, 2, 0), (4, 2, 4), (5, 3, 0), (5, 3, 4), (5, 3, 5)]
+    late = BatchTables(f"{run}/out").read(spark, "late", "seq bigint").collect()
+    assert [(r["batch_id"], r["seq"]) for r in late] == [(7, 7)]
 
 
 def test_running_total_stream_equals_batch(spark, parts, small_dir):
@@ -172,28 +188,22 @@ def test_windowed_sql_stream_only_loses_late_clicks(spark, parts, small_dir):
     assert all(got[k] >= on_time[k] for k in on_time)
 
 
-def test_merged_partials_give_the_same_result(spark, parts, small_dir):
-    run = new_run_dir(spark, "pv_uv_merge")
-    out = jobs.pv_uv_job(spark, _records(spark, parts), run, merge_every=2)
-    log = BatchLog(spark, f"{run}/out")
-    merged = log.segments("user_page")
-    assert merged and all(m["upto"] % 2 == 1 for m in merged)
-    later = [r for r in log.records() if r["batch_id"] > merged[-1]["upto"]]
-    assert len(log.paths("user_page")) == len(merged) + len(later) < len(log.records())
-    _same(out.where("output = 'user_page'").select("window_start", "window_end", "id", "page", "cnt"),
-          reports.user_page_views(spark, small_dir))
-    _same(out.where("output = 'uv'").select("window_start", "window_end", "cnt"),
-          reports.site_uv(spark, small_dir).select("window_start", "window_end", "cnt"))
+def test_windows_counted_in_sql_are_never_revised(spark, parts, small_dir):
+    run = new_run_dir(spark, "click_sql_test")
+    result = jobs.click_sql_job(spark, _records(spark, parts), run)
+    written = BatchTables(f"{run}/out").read(spark, "counts", "window_start bigint, id string, cnt bigint")
+    assert written.where("batch_id = 1").count() and not written.groupBy("window_start", "id").count().where("count > 1").count()
+    final = reports.sql_window_counts(spark, small_dir).select("window_start", "id", "cnt")
+    assert not written.drop("batch_id").exceptAll(final).count() and result.count() == final.count()
 
 
-def test_merges_in_every_stream_job(spark, parts, small_dir):
-    records = _records(spark, parts)
-    lines = line_sources.line_stream(spark, parts, "click_lines", files_per_trigger=1)
-    text = line_sources.line_stream(spark, parts, "text_lines", files_per_trigger=1)
-    _same(jobs.click_sql_job(spark, records, merge_every=1).drop("op"), reports.sql_window_counts(spark, small_dir))
-    _same(jobs.late_click_job(spark, lines, merge_every=1), reports.late_click_job(spark, small_dir))
-    _same(jobs.running_total_job(spark, _records(spark, parts), merge_every=1), reports.running_total(spark, small_dir))
-    _same(jobs.stream_word_count_job(spark, text, merge_every=1), reports.word_count(spark, small_dir))
+def test_state_is_one_row_per_partition(spark, parts, small_dir):
+    run = new_run_dir(spark, "offsets_test")
+    jobs.running_total_job(spark, _records(spark, parts), run)
+    read = BatchTables(f"{run}/out").read(spark, "offsets", OFFSETS).groupBy("batch_id", "topic", "partition").count().collect()
+    partitions = reports.offset_gaps(spark, small_dir).count()
+    assert all(r["count"] == 1 for r in read) and sum(r["batch_id"] == PARTS - 1 for r in read) == partitions
+    assert not os.path.exists(os.path.join(_local(run), "checkpoint", "state"))
 
 
 def test_stream_ranks_closed_windows(spark, parts, small_dir):

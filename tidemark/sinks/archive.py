@@ -1,189 +1,152 @@
-"""The day-bucketed raw archive: text files under ``dt=yyyyMMdd/batch=N`` folders.
-
-Spark writes a micro-batch under its final file names into a hidden staging folder.  The
-batch is then committed in a :class:`~tidemark.sinks.commits.BatchLog`, and its day
-folders are moved into place, one rename a day.  A stop at any point loses and repeats
-nothing: an attempt that was not committed stays hidden, and the moves of a committed
-batch are completed when the job runs it again.  The file system must rename folders
-atomically, as HDFS does.
-
-Lines without a day (``dt`` is null) go to the folder Spark keeps for null partition values.
-Files are closed at the end of every micro-batch, so a trigger interval of at most an hour
-bounds their age and none is ever left idle.
+"""The raw archive: text files under ``dt=yyyyMMdd``, one message a line.
+
+A stream files each micro-batch under ``dt=yyyyMMdd/batch=N`` and replaces just those folders if the batch runs again,
+so a restart loses and repeats nothing.  Files are closed at the end of every micro-batch: how long one stays
+open, or waits without new lines, is bounded by the trigger interval (see :func:`rolling_trigger`).
+
+JSON may hold line breaks between its fields.  Such a message would come back as several lines, so it is kept
+in a Parquet table beside the archive (``<root>-multiline``) and added on reading.  Lines without a day (``dt`` is
+null) go to the folder that Spark keeps for null partition values.
+
+Stored lines are rewritten, to merge files or to erase users, from a finished copy beside the archive
+(``<root>-rewrite``).  Spark removes a folder's old files just before it moves the new ones in; a file system has no
+single step for both.  If a run stops in between, the next one completes it from the copy.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .commits import BatchLog
+from ..functions.clicks import json_id, parse_message
+from .batches import stored
 
 GIB = 1 << 30
+LINES = "value string, dt string"
 _TXT = ".txt"  # Spark's text writer ends file names with this
-_NO_DAY = "dt=__HIVE_DEFAULT_PARTITION__"
-
 
-def rows_per_file(batch: DataFrame, max_file_bytes: int) -> int:
-    """Lines per file that keep every file within ``max_file_bytes`` (one small aggregate)."""
-    longest = batch.agg(F.max(F.octet_length("value"))).first()[0] or 0
-    return max(1, max_file_bytes // (longest + 1))
 
+def rolling_trigger(roll_after: int = 3600, idle_after: int = 60) -> dict[str, str]:
+    """The trigger of an archive stream whose files close within both times, given in seconds.
 
-def _folders(log: BatchLog, path: str, start: str) -> list[str]:
-    """Names of the folders under ``path`` that begin with ``start``."""
-    at = log.path(path)
-    if not log.fs.exists(at):
-        return []
-    names = (s.getPath().getName() for s in log.fs.listStatus(at) if s.isDirectory())
-    return sorted(name for name in names if name.startswith(start))
+    ``roll_after`` bounds the age of a file that gets lines, ``idle_after`` how long a file waits for more of them.
+    """
+    return {"processingTime": f"{min(roll_after, idle_after)} seconds"}
 
 
-def _rename(log: BatchLog, source: str, target: str) -> None:
-    if not log.fs.rename(log.path(source), log.path(target)):
-        raise RuntimeError(f"could not move {source} to {target}")
+def _several(line: str = "value"):
+    return F.contains(line, F.lit("\n"))
 
 
-def _publish(log: BatchLog, record: dict) -> None:
-    """Move the day folders of a committed batch into place; those already moved are left alone."""
-    for day in _folders(log, record["staging"], "dt="):
-        log.fs.mkdirs(log.path(f"{log.root}/{day}"))
-        _rename(log, f"{record['staging']}/{day}", f"{log.root}/{day}/batch={record['batch_id']}")
+def _file(lines: DataFrame, root: str, options: dict[str, object] | None = None) -> None:
+    """Write lines under their folders, the columns beside ``value``; folders that get lines are replaced."""
+    folders = [name for name in lines.columns if name != "value"]
+    parts = [("text", root, ~_several())]
+    if not lines.where(_several()).isEmpty():
+        parts.append(("parquet", f"{root}-multiline", _several()))
+    for form, path, kept in parts:
+        writer = lines.where(kept).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**options or {})
+        writer.partitionBy(*folders).format(form).save(path)
 
 
 def write_days(
-    log: BatchLog,
-    batch: DataFrame,
-    batch_id: int,
-    *,
-    prefix: str = "clickEvent",
-    suffix: str = _TXT,
-    max_file_bytes: int = GIB,
-    before_commit: Callable[[int], None] | None = None,
+    batch: DataFrame, batch_id: int, root: str, *, prefix: str = "clickEvent", suffix: str = _TXT, max_file_bytes: int = GIB
 ) -> None:
-    """Write ``(value, dt)`` rows of one batch into the archive under ``log.root``, once.
+    """File the ``(value, dt)`` rows of one micro-batch, in place of what an earlier try at it wrote.
 
-    File names begin with ``prefix`` and the batch id and end with ``suffix``; a suffix other than
-    ``.txt`` costs one rename a file.  ``before_commit`` is called once the files are written.
+    File names begin with ``prefix`` and the batch id and end with ``suffix``; one other than ``.txt`` costs a rename a file.
+    No file exceeds ``max_file_bytes``, unless a single line does.
     """
-    record = log.get(batch_id)
-    if record is None:
-        staging = f"{log.root}/_staging/{batch_id:020d}-{uuid.uuid4().hex[:12]}"
-        (
-            batch.select("value", "dt")
-            .write.option("maxRecordsPerFile", rows_per_file(batch, max_file_bytes))
-            .option("mapreduce.output.basename", f"{prefix}-{batch_id:08d}")
-            .partitionBy("dt")
-            .text(staging)
-        )
-        if suffix != _TXT:
-            for day in _folders(log, staging, "dt="):
-                for file in log.fs.listStatus(log.path(f"{staging}/{day}")):
-                    name = file.getPath().getName()
-                    _rename(log, f"{staging}/{day}/{name}", f"{staging}/{day}/{name.removesuffix(_TXT)}{suffix}")
-        if before_commit is not None:
-            before_commit(batch_id)
-        log.commit(batch_id, {"staging": staging})
-        record = log.get(batch_id)
-    _publish(log, record)
-
-
-def _lines(spark: SparkSession, root: str, part: str) -> DataFrame:
-    """Text files under ``root`` with their partition columns ``dt`` and ``part``."""
-    return spark.read.schema(f"value string, dt string, {part}").option("lineSep", "\n").text(root)
-
-
-def _compactions(log: BatchLog) -> BatchLog:
-    return BatchLog(log.spark, f"{log.root}/_compacted")
-
-
-def _compacted_days(log: BatchLog) -> dict[str, dict]:
-    """By compacted day, the ``version`` that holds it and the last batch that went into it (``upto``)."""
-    last = _compactions(log).last()
-    return last["days"] if last else {}
-
-
-def archive_files(spark: SparkSession, root: str) -> list[DataFrame]:
-    """The archive's lines, each once: those in compacted files, if any, and those of later batches."""
-    log = BatchLog(spark, root)
-    if not _folders(log, log.root, "dt="):
-        return []
-    written, days = _lines(spark, log.root, "batch bigint"), _compacted_days(log)
-    if not days:
-        return [written]
-    upto = F.create_map(*(F.lit(x) for day, at in days.items() for x in (day, at["upto"])))
-    version = F.create_map(*(F.lit(x) for day, at in days.items() for x in (day, at["version"])))
-    return [
-        written.where(F.coalesce(F.try_element_at(upto, F.col("dt")), F.lit(-1)) < F.col("batch")),
-        _lines(spark, _compactions(log).root, "version string").where(
-            F.try_element_at(version, F.col("dt")) == F.col("version")
-        ),
-    ]
+    longest = batch.agg(F.max(F.octet_length("value"))).first()[0] or 0
+    options = {"maxRecordsPerFile": max(1, max_file_bytes // (longest + 1)), "mapreduce.output.basename": f"{prefix}-{batch_id:08d}"}
+    _file(batch.select("value", "dt", F.lit(batch_id).alias("batch")), root, options)
+    if suffix != _TXT:
+        spark = batch.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path
+        files = path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        for file in files.globStatus(path(f"{root}/dt=*/batch={batch_id}/*{_TXT}")) or []:
+            old = file.getPath()
+            if not files.rename(old, path(old.getParent(), old.getName().removesuffix(_TXT) + suffix)):
+                raise RuntimeError(f"could not rename {old}")
+
+
+def file_lines(lines: DataFrame, root: str) -> None:
+    """File a table of ``(value, dt)`` under its days; a day that is there already is replaced."""
+    _file(lines.select("value", "dt"), root)
+
+
+def read_lines(spark: SparkSession, root: str, schema: str = LINES) -> DataFrame:
+    """All lines with the folders they are filed by: ``dt``, and ``batch`` if a stream wrote them."""
+    text, several = stored(spark, root, schema, "text"), stored(spark, f"{root}-multiline", schema)
+    return text.unionByName(several, allowMissingColumns=True)
 
 
 def read_days(spark: SparkSession, root: str) -> DataFrame:
-    """The archive lines as ``(value, dt)``, with ``dt`` as a string."""
-    parts = [part.select("value", "dt") for part in archive_files(spark, root)]
-    if not parts:
-        return spark.createDataFrame([], "value string, dt string")
-    return parts[0] if len(parts) == 1 else parts[0].union(parts[1])
+    """The archive as ``(value, dt)``, with ``dt`` as a string."""
+    return read_lines(spark, root).select("value", "dt")
 
 
 def day_file_report(spark: SparkSession, root: str, prefix: str, suffix: str, max_file_bytes: int) -> DataFrame:
-    """Per ``dt``: lines of the written files, whether each is within the size limit and well named."""
-    if not _folders(BatchLog(spark, root), root, "dt="):
-        return spark.createDataFrame([], "dt string, lines bigint, small boolean, named boolean")
+    """Per ``dt``: its lines, whether each text file is within the size limit, and whether each is well named."""
     name = F.col("_metadata.file_name")
-    return _lines(spark, root, "batch bigint").groupBy("dt").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.bool_and(F.col("_metadata.file_size") <= F.lit(max_file_bytes)).alias("small"),
-        F.bool_and(name.startswith(prefix) & name.endswith(suffix)).alias("named"),
+    text = stored(spark, root, LINES, "text").select(
+        "dt", (F.col("_metadata.file_size") <= max_file_bytes).alias("small"), (name.startswith(prefix) & name.endswith(suffix)).alias("named")
     )
+    rows = text.unionByName(stored(spark, f"{root}-multiline", LINES).select("dt"), allowMissingColumns=True)
+    ok = [F.coalesce(F.bool_and(flag), F.lit(True)).alias(flag) for flag in ("small", "named")]
+    return rows.groupBy("dt").agg(F.count(F.lit(1)).alias("lines"), *ok)
+
+
+# Rewriting what is stored.
+
+_STEP = "step string, folder string"
+
+
+def complete_rewrite(spark: SparkSession, root: str) -> None:
+    """Put a finished copy in place, if there is one that a stopped run left."""
+    steps = stored(spark, f"{root}-rewrite/step", _STEP).collect()  # one row, and one for each folder that loses all lines
+    if not steps or steps[0]["step"] != "copied":
+        return
+    copy = spark.read.parquet(f"{root}-rewrite/copy")
+    _file(copy.hint("rebalance", *(name for name in copy.columns if name != "value")), root)
+    for row in steps:
+        if row["folder"]:
+            for form, path in (("text", root), ("parquet", f"{root}-multiline")):
+                spark.createDataFrame([], "value string").write.mode("overwrite").format(form).save(f"{path}/{row['folder']}")
+    spark.createDataFrame([("done", None)], _STEP).write.mode("overwrite").parquet(f"{root}-rewrite/step")
 
 
-def compact_days(
-    spark: SparkSession, root: str, days: Sequence[str] | None = None, target_file_bytes: int = 256 << 20
-) -> list[str]:
-    """Merge the files of each day (default: all days) into few files of about ``target_file_bytes``.
+def _rewrite(spark: SparkSession, lines: DataFrame, root: str, emptied: list[str]) -> None:
+    lines.write.mode("overwrite").parquet(f"{root}-rewrite/copy")
+    steps = [("copied", None), *(("copied", folder) for folder in emptied)]
+    spark.createDataFrame(steps, _STEP).coalesce(1).write.mode("overwrite").parquet(f"{root}-rewrite/step")
+    complete_rewrite(spark, root)
 
-    Only days with batches since their last compaction are rewritten.  The merged files are
-    written to a hidden folder, and one commit then switches the readers of this module to
-    them: they see a day's old files or its new ones, never a mix or a gap.  The old files stay
-    in place for other readers; nothing is deleted.  Returns the days rewritten.
+
+def compact_days(spark: SparkSession, root: str) -> None:
+    """Merge the files of each folder into as few as Spark's advisory partition size allows; no line changes."""
+    complete_rewrite(spark, root)
+    _rewrite(spark, read_lines(spark, root), root, [])
+
+
+def erase_users(spark: SparkSession, root: str, users: DataFrame) -> None:
+    """Remove the lines of users (column ``id``) from the stored files.
+
+    A line is a user's if it is a JSON object with that ``id``, a string or an integer.  Only folders that hold such
+    lines are rewritten; the files of all others stay as they are.  Erasing again changes nothing.
     """
-    log = BatchLog(spark, root)
-    last = log.last()
-    if last is None:
-        return []
-    upto = last["batch_id"] - bool(_folders(log, last["staging"], "dt="))  # its folders may be on the move
-    done, slots = _compacted_days(log), {}
-    for folder in _folders(log, log.root, "dt="):
-        day = folder.removeprefix("dt=")
-        if folder == _NO_DAY or (days is not None and day not in days):
-            continue
-        batches = [int(b.removeprefix("batch=")) for b in _folders(log, f"{log.root}/{folder}", "batch=")]
-        batches = [b for b in batches if b <= upto]
-        if batches and max(batches) > done.get(day, {"upto": -1})["upto"]:
-            size = sum(log.fs.getContentSummary(log.path(f"{log.root}/{folder}/batch={b}")).getLength() for b in batches)
-            slots[day] = max(1, -(-size // target_file_bytes))
-    if not slots:
-        return []
-    files = F.create_map(*(F.lit(x) for item in slots.items() for x in item))
-    version = uuid.uuid4().hex[:12]
-    compactions = _compactions(log)
-    (
-        _lines(spark, log.root, "batch bigint")
-        .where(F.col("dt").isin(list(slots)) & (F.col("batch") <= upto))
-        .withColumn("slot", F.pmod(F.xxhash64(F.monotonically_increasing_id()), files[F.col("dt")]))
-        .repartition(sum(slots.values()), "dt", "slot")
-        .select("value", "dt")
-        .write.partitionBy("dt")
-        .text(f"{compactions.root}/version={version}")
-    )
-    before = compactions.last()
-    merged = {**done, **{day: {"version": version, "upto": upto} for day in slots}}
-    compactions.commit(before["batch_id"] + 1 if before else 0, {"days": merged})
-    return sorted(slots)
+    complete_rewrite(spark, root)
+    lines = read_lines(spark, root)
+    folders = [name for name in lines.columns if name != "value"]
+    owner = lines.withColumn("id", json_id(parse_message(F.col("value"))))
+    marked = owner.join(users.select("id").distinct().withColumn("erased", F.lit(True)), "id", "left").drop("id")
+    counts = marked.groupBy(*folders).agg(F.count("erased").alias("gone"), F.count(F.lit(1)).alias("all")).where("gone > 0").collect()
+    if not counts:
+        return
+    touched = spark.createDataFrame([tuple(row[name] for name in folders) for row in counts], lines.select(*folders).schema)
+    same = [lines[name].eqNullSafe(touched[name]) for name in folders]
+    none = "__HIVE_DEFAULT_PARTITION__"
+    emptied = ["/".join(f"{name}={none if row[name] is None else row[name]}" for name in folders) for row in counts if row["gone"] == row["all"]]
+    kept = marked.where("erased is null").select("value", *folders).alias("kept")
+    same = [F.col(f"kept.{name}").eqNullSafe(touched[name]) for name in folders]
+    _rewrite(spark, kept.join(F.broadcast(touched), same, "left_semi"), root, emptied)

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from ..functions import clicks as C
 from ..functions.times import day_bucket, format_time, has_date
 from ..workspace import written
-from .commits import BatchLog, write_once
+from .batches import stored
 
-CLICKS = StructType([StructField(name, LongType() if name == "ts" else StringType()) for name in ("id", "url", "page", "ts", "time", "dt")])
-INVALID = StructType([StructField("value", BinaryType()), StructField("reason", StringType())])
+CLICKS = "id string, url string, page string, ts bigint, time string, dt string"
+INVALID = "value binary, reason string"
 
 
 def _sorted_out(messages: DataFrame) -> DataFrame:
@@ -29,37 +28,28 @@ def merge_messages(spark: SparkSession, root: str, messages: DataFrame) -> None:
     """Add the clicks in ``messages`` (column ``value``) that the history under ``root`` does not hold yet.
 
     Clicks are filed by the UTC day of their ``ts``; only days that the messages touch are read.  Messages that are not
-    clicks of the years 1970 to 9999 go to a table of their own, with the reason.  Everything
-    appears with one commit, so a run that stops early changes nothing, and merging the same
-    messages again adds no row.  Merge one batch at a time.
+    clicks of the years 1970 to 9999 go to a table of their own, with the reason.  Merging the same messages again
+    adds no row, so a run that stopped is simply repeated.  Merge one batch at a time.
     """
-    log = BatchLog(spark, root)
-    last = log.last()
     rows = written(_sorted_out(messages), "messages")
     clicks = rows.where("reason is null").select(
         "id", "url", C.page(F.col("url")).alias("page"), "ts", format_time(F.col("ts")).alias("time"), day_bucket(F.col("ts")).alias("dt")
     )
     days = [row["dt"] for row in clicks.select("dt").distinct().collect()]
     known = read_history(spark, root).where(F.col("dt").isin(days)).select("dt", "id", "url", "ts")
+    # Rebalanced: a small day gets one file, a large one files of the advisory partition size.
+    new = clicks.join(known, ["dt", "id", "url", "ts"], "left_anti").select(*clicks.columns).hint("rebalance", "dt")
+    new.write.mode("append").partitionBy("dt").parquet(f"{root}/clicks")
     invalid = rows.where("reason is not null").select("value", "reason")
     seen = read_invalid(spark, root).select(F.col("value").alias("seen"))
-    write_once(
-        log,
-        last["batch_id"] + 1 if last else 0,
-        lambda: {
-            # Rebalanced: a small day gets one file, a large one files of the advisory partition size.
-            "clicks": clicks.join(known, ["dt", "id", "url", "ts"], "left_anti").select(*CLICKS.fieldNames()).hint("rebalance", "dt"),
-            "invalid": invalid.join(seen, F.col("value").eqNullSafe(F.col("seen")), "left_anti"),
-        },
-        by={"clicks": "dt"},
-    )
+    invalid.join(seen, F.col("value").eqNullSafe(F.col("seen")), "left_anti").write.mode("append").parquet(f"{root}/invalid")
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
     """The clicks merged so far: ``id, url, page, ts, time, dt``."""
-    return BatchLog(spark, root).read_filed("clicks", CLICKS)
+    return stored(spark, f"{root}/clicks", CLICKS)
 
 
 def read_invalid(spark: SparkSession, root: str) -> DataFrame:
     """The messages set aside so far, each once: ``value, reason``."""
-    return BatchLog(spark, root).read("invalid", INVALID)
+    return stored(spark, f"{root}/invalid", INVALID)

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.records import RECORD_KEY
 from .tables import ENVELOPE
 
 
@@ -50,12 +49,3 @@ def envelope_stream(
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder)
-
-
-def once_per_record(stream: DataFrame) -> DataFrame:
-    """Drop re-read copies of a record ``(topic, partition, offset)`` on a stream.
-
-    The first copy is always kept, however far its partition lags behind the others.  For that the
-    state holds the key of every record seen; keep it in the RocksDB state store on long-running jobs.
-    """
-    return stream.dropDuplicates(RECORD_KEY)

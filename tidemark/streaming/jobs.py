@@ -1,19 +1,18 @@
 """Streaming jobs over the click topic and line streams.
 
-Every job reads its source once, per micro-batch, and writes labelled outputs
-through ``foreachBatch`` into a :class:`~tidemark.sinks.commits.BatchLog` (or a
-native file sink), with one checkpoint per query.  Counts are written per batch as
-partial aggregates and summed when read, so every record counts whatever the batch
-boundaries are and no window state has to be held open; exact distinct counts are
-taken over the committed ``(window, id)`` pairs.
-
-The exceptions are :func:`pv_uv_windowed_job` and :func:`windowed_sql_stream`, which
+Every job reads its source once.  Inside ``foreachBatch`` it writes its outputs as
+:class:`~tidemark.sinks.batches.BatchTables`, one folder per micro-batch, which a batch that runs again
+replaces.  Counts are written per batch and summed when read, so every record counts whatever the batch boundaries are
+and no window state has to be held open.
+
+The exceptions are :func:`pv_uv_windowed_job`, :func:`windowed_sql_stream` and :func:`window_top_users_stream`, which
 use Spark's own event-time windows and watermark in append mode: state is dropped
 as windows close, and records behind the watermark are dropped by Spark.
 
 Run with ``trigger(availableNow=True)`` to process what is there and stop (the
 default here, used to replay files), or with a processing-time trigger to run
-continuously.  Each job returns the job's result read back from what it wrote.
+continuously.  Each job returns the job's result read back from what it wrote; run again on the same
+folder, it resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -24,7 +23,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.readwriter import DataStreamWriter
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from ..functions import clicks as C
 from ..functions.times import MS_PER_HOUR, day_bucket, has_instant, record_millis
@@ -34,7 +32,7 @@ from ..operators.ranking import top_n
 from ..operators.words import tokenize
 from ..plans import click_table as table
 from ..sinks import archive as days
-from ..sinks.commits import BatchLog, write_once
+from ..sinks.batches import BatchTables, new_records, offsets_after
 from ..sinks.writers import JsonLinesWriter, RowWriter, handed_to
 from ..sources import lines as line_sources
 from ..sources import topics
@@ -42,12 +40,7 @@ from ..sources.tables import ENVELOPE
 from ..workspace import new_run_dir
 
 TEN_SECONDS = 10_000
-_TYPES = {"bigint": LongType(), "int": IntegerType(), "string": StringType()}
-
-
-def _schema(spec: str) -> StructType:
-    """A schema from ``"name type, ..."`` with the simple types used here."""
-    return StructType([StructField(n, _TYPES[t]) for n, t in (f.split() for f in spec.split(","))])
+Handler = Callable[[DataFrame, int, BatchTables], None]
 
 
 def run_stream(writer, checkpoint: str, trigger: dict | None = None) -> None:
@@ -58,14 +51,39 @@ def run_stream(writer, checkpoint: str, trigger: dict | None = None) -> None:
         raise query.exception()
 
 
-def _click_rows(records: DataFrame, once: bool = True) -> DataFrame:
-    """Stream of valid clicks: topic, partition, offset, timestamp, t, key_text, id, url, time, ts.
+def batches(run: str, handle: Handler) -> Callable[[DataFrame, int], None]:
+    """A function for ``foreachBatch`` that hands each micro-batch to ``handle``, with the tables under ``<run>/out``."""
+    tables = BatchTables(f"{run}/out")
 
-    With ``once`` (the default) re-read copies of a record are dropped with a
-    state keyed on the record; jobs that set their own watermark drop them instead.
-    """
-    source = topics.once_per_record(records) if once else records
-    parsed = source.select(
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            handle(batch, batch_id, tables)
+        finally:
+            batch.unpersist()
+
+    return each
+
+
+def run_records(stream: DataFrame, run: str, handle: Handler, trigger: dict | None = None) -> BatchTables:
+    """Hand each micro-batch of a topic's records to ``handle``, every ``(topic, partition, offset)`` once."""
+    tables = BatchTables(f"{run}/out")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        records = new_records(tables, batch, batch_id).persist()
+        try:
+            handle(records, batch_id, tables)
+            tables.write(batch_id, offsets=offsets_after(tables, records, batch_id))
+        finally:
+            records.unpersist()
+
+    run_stream(stream.writeStream.foreachBatch(each), f"{run}/checkpoint", trigger)
+    return tables
+
+
+def click_rows(records: DataFrame) -> DataFrame:
+    """Stream of valid clicks: topic, partition, offset, timestamp, t, key_text, id, url, time, ts."""
+    parsed = records.select(
         "topic", "partition", "offset", "timestamp", record_millis(F.col("timestamp")).alias("t"),
         F.col("key").cast("string").alias("key_text"), C.parse_message(F.col("value")).alias("v"),
     )
@@ -79,119 +97,60 @@ def _click_rows(records: DataFrame, once: bool = True) -> DataFrame:
 
 def _archive_rows(records: DataFrame, zone: str) -> DataFrame:
     """Stream of archivable records: the message text, its day folder and the click in it, if any (``c``)."""
-    parsed = topics.once_per_record(records).select(
-        "partition", "offset", C.message_text(F.col("value")).alias("value"), C.parse_message(F.col("value")).alias("v")
+    parsed = records.select(
+        "topic", "partition", "offset", C.message_text(F.col("value")).alias("value"), C.parse_message(F.col("value")).alias("v")
     )
-    rows = parsed.select("partition", "offset", "value", C.raw_click(F.col("v")).alias("c"), C.json_ts(F.col("v")).alias("ts"))
+    key = ["topic", "partition", "offset"]
+    rows = parsed.select(*key, "value", C.raw_click(F.col("v")).alias("c"), C.json_ts(F.col("v")).alias("ts"))
     # A generator rather than a filter, so the message is parsed once (see clicks.only_clicks).
     kept = rows.select(
-        "partition", "offset", "value", F.when(C.is_click(F.col("c")), F.col("c")).alias("c"),
+        *key, "value", F.when(C.is_click(F.col("c")), F.col("c")).alias("c"),
         F.explode(F.when(F.col("ts").isNotNull(), F.array("ts"))).alias("ts"),
     )
     return kept.withColumn("dt", day_bucket(F.col("ts"), zone))
 
 
-def _batches(handle: Callable[[DataFrame, int], None]):
-    def each(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            handle(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    return each
-
-
 # The page-view job.
 
-_UPV = StructType([StructField(n, t) for n, t in [
-    ("window_start", LongType()), ("window_end", LongType()), ("id", StringType()), ("page", StringType()), ("cnt", LongType()),
-]])
-_USER = StructType([f for f in _UPV.fields if f.name != "page"])
-_PAGE = StructType([f for f in _UPV.fields if f.name != "id"])
-_SITE = StructType([f for f in _UPV.fields if f.name not in ("id", "page")])
-_PV_UV_SCHEMAS = {"user_page": _UPV, "user": _USER, "page": _PAGE, "pv": _SITE}
-
-
-def _sum_counts(*keys: str) -> Callable[[DataFrame], DataFrame]:
-    return lambda df: df.groupBy(*keys).agg(F.sum("cnt").alias("cnt"))
-
-
-def _latest_counts(*keys: str) -> Callable[[DataFrame], DataFrame]:
-    return lambda df: df.groupBy(*keys).agg(F.max("cnt").alias("cnt"))
-
-
-def _as_is(df: DataFrame) -> DataFrame:
-    return df
-
-
-def _merge(log: BatchLog, batch_id: int, every: int, specs: dict) -> None:
-    """Every ``every`` batches, merge each label's newest partials: ``{label: (schema, combine)}``."""
-    if every and (batch_id + 1) % every == 0:
-        for label, (schema, combine) in specs.items():
-            log.merge(label, schema, batch_id, combine)
+_VIEWS = "window_start bigint, window_end bigint, id string, page string, cnt bigint"
+_COUNTS = "window_start bigint, window_end bigint, id string, cnt bigint"
 
 
-_PV_UV_LABELS = {
-    "user_page": ("window_start", "window_end", "id", "page"),
-    "user": ("window_start", "window_end", "id"),
-    "page": ("window_start", "window_end", "page"),
-    "pv": ("window_start", "window_end"),
-}
-
-
-def pv_uv_job(spark: SparkSession, records: DataFrame, run: str | None = None, merge_every: int = 100) -> DataFrame:
+def pv_uv_job(spark: SparkSession, records: DataFrame, run: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Views by user and page, by user, by page, site views and unique visitors per 10 s window.
 
-    ``records`` is a stream of topic records; windows follow the record time.  Every
-    ``merge_every`` batches their partial counts are summed into one folder per
-    output, so reading the result stays cheap.
+    ``records`` is a stream of topic records; windows follow the record time.  Each micro-batch writes its views by
+    window, user and page, from which all other outputs follow.
     Returns ``output, window_start, window_end, id, page, cnt``.
     """
-    run = run or new_run_dir(spark, "pv_uv")
-    log = BatchLog(spark, f"{run}/out")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # The per-(window, user, page) counts feed every other output: compute them once.
-        upv = traffic.user_page_views(batch, "t", TEN_SECONDS).persist()
-        users = traffic.users_from_user_pages(upv).persist()
-
-        def outputs():
-            return {
-                "user_page": upv,
-                "user": users,
-                "page": traffic.pages_from_user_pages(upv),
-                "pv": traffic.pv_from_users(users).drop("metric"),
-            }
 
-        try:
-            write_once(log, batch_id, outputs)
-        finally:
-            users.unpersist()
-            upv.unpersist()
-        _merge(log, batch_id, merge_every,
-               {label: (_PV_UV_SCHEMAS[label], _sum_counts(*keys)) for label, keys in _PV_UV_LABELS.items()})
+    def handle(clicks: DataFrame, batch_id: int, tables: BatchTables) -> None:
+        tables.write(batch_id, views=traffic.user_page_views(clicks, "t", TEN_SECONDS))
 
-    run_stream(_click_rows(records).writeStream.foreachBatch(_batches(handle)), f"{run}/checkpoint")
-    return pv_uv_result(log)
+    return pv_uv_result(spark, run_records(click_rows(records), run or new_run_dir(spark, "pv_uv"), handle, trigger))
 
 
-def pv_uv_result(log: BatchLog) -> DataFrame:
-    """The page-view job's five outputs from its committed partial counts."""
+def pv_uv_result(spark: SparkSession, tables: BatchTables) -> DataFrame:
+    """The page-view job's five outputs, each derived from the one before."""
     w = ["window_start", "window_end"]
-    upv = log.read("user_page", _UPV).groupBy(*w, "id", "page").agg(F.sum("cnt").alias("cnt"))
-    users = log.read("user", _USER).groupBy(*w, "id").agg(F.sum("cnt").alias("cnt"))
-    pages = log.read("page", _PAGE).groupBy(*w, "page").agg(F.sum("cnt").alias("cnt"))
-    pv = log.read("pv", _SITE).groupBy(*w).agg(F.sum("cnt").alias("cnt"))
-    uv = users.groupBy(*w).agg(F.count(F.lit(1)).alias("cnt"))
+    upv = tables.read(spark, "views", _VIEWS).groupBy(*w, "id", "page").agg(F.sum("cnt").alias("cnt"))
+    users = traffic.users_from_user_pages(upv)
+    outputs = {
+        "user_page": upv,
+        "user": users,
+        "page": traffic.pages_from_user_pages(upv),
+        "pv": traffic.pv_from_users(users),
+        "uv": users.groupBy(*w).agg(F.count(F.lit(1)).alias("cnt")),
+    }
     none = F.lit(None).cast("string")
-    return (
-        upv.select(F.lit("user_page").alias("output"), *w, "id", "page", "cnt")
-        .unionByName(users.select(F.lit("user").alias("output"), *w, "id", none.alias("page"), "cnt"))
-        .unionByName(pages.select(F.lit("page").alias("output"), *w, none.alias("id"), "page", "cnt"))
-        .unionByName(pv.select(F.lit("pv").alias("output"), *w, none.alias("id"), none.alias("page"), "cnt"))
-        .unionByName(uv.select(F.lit("uv").alias("output"), *w, none.alias("id"), none.alias("page"), "cnt"))
-    )
+    named = [
+        rows.select(F.lit(label).alias("output"), *w, *(name if name in rows.columns else none.alias(name) for name in ("id", "page")), "cnt")
+        for label, rows in outputs.items()
+    ]
+    result = named[0]
+    for rows in named[1:]:
+        result = result.union(rows)
+    return result
 
 
 _LAST_DAY = 253_402_214_400_000  # 9999-12-31
@@ -207,12 +166,12 @@ def run_windows(
     open.  With ``close`` the query runs to the end of the input and then once more, with one added
     click on the last day of the year 9999 that closes every window before it.  The run then takes no more records.
     """
-    if not close:
-        return run_stream(query(records), f"{run}/checkpoint", trigger)
-    end = f"{run}/end"
+    end = f"{run}/end"  # part of every run, since a query that resumes must have the sources it began with
     spark.createDataFrame([], ENVELOPE).write.mode("ignore").parquet(end)
     writer = query(records.unionByName(spark.readStream.schema(ENVELOPE).parquet(end)))
-    run_stream(writer, f"{run}/checkpoint")
+    run_stream(writer, f"{run}/checkpoint", None if close else trigger)
+    if not close:
+        return
     value = json.dumps({"id": "end", "url": "", "time": "", "ts": _LAST_DAY}).encode()
     last = spark.createDataFrame([(value,)], "value binary").select(
         F.lit(None).cast("binary").alias("key"), "value", F.lit("end").alias("topic"), F.lit(0).alias("partition"),
@@ -232,29 +191,19 @@ def pv_uv_windowed_job(
     Views per (window, user, page) are the only stateful stage: a 10 s ``window`` over
     the record time with a watermark ``delay`` behind the newest record time, in
     ``append`` mode, so each micro-batch receives whole windows once they have closed
-    and their state is dropped.  ``foreachBatch`` derives the user, page and site
-    summaries from those closed windows with no further state.  Spark drops records later than
+    and their state is dropped.  The user, page and site
+    summaries follow from those closed windows with no further state.  Spark drops records later than
     the watermark, so ``delay`` must cover how far one topic partition can lag behind another.
     ``close`` also emits the windows still open when a bounded input ends (see :func:`run_windows`).  Returns the committed outputs like :func:`pv_uv_job`.
     """
     run = run or new_run_dir(spark, "pv_uv_windowed")
-    log = BatchLog(spark, f"{run}/out")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        def outputs():
-            users = traffic.users_from_user_pages(batch)
-            return {
-                "user_page": batch,
-                "user": users,
-                "page": traffic.pages_from_user_pages(batch),
-                "pv": traffic.pv_from_users(users).drop("metric"),
-            }
-
-        write_once(log, batch_id, outputs)
+    def handle(closed: DataFrame, batch_id: int, tables: BatchTables) -> None:
+        tables.write(batch_id, views=closed)
 
     def query(records: DataFrame) -> DataStreamWriter:
         # One watermark serves both stateful steps: copies of a record share its time.
-        rows = _click_rows(records, once=False).withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(
+        rows = click_rows(records).withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(
             ["topic", "partition", "offset"]
         )
         upv = rows.groupBy(F.window("timestamp", "10 seconds").alias("w"), "id", C.page(F.col("url")).alias("page")).agg(
@@ -263,10 +212,10 @@ def pv_uv_windowed_job(
             F.unix_millis(F.col("w.start")).alias("window_start"), F.unix_millis(F.col("w.end")).alias("window_end"),
             "id", "page", "cnt",
         )
-        return upv.writeStream.outputMode("append").foreachBatch(_batches(handle))
+        return upv.writeStream.outputMode("append").foreachBatch(batches(run, handle))
 
     run_windows(spark, records, run, query, trigger, close)
-    return pv_uv_result(log)
+    return pv_uv_result(spark, BatchTables(f"{run}/out"))
 
 
 def windowed_sql_stream(
@@ -287,12 +236,12 @@ def windowed_sql_stream(
         return _window_counts(spark, records, delay).writeStream.outputMode("append").format("parquet").option("path", out)
 
     run_windows(spark, records, run, query, trigger, close)
-    return spark.read.schema(_USER).parquet(out)
+    return spark.read.schema(_COUNTS).parquet(out)
 
 
 def _window_counts(spark: SparkSession, records: DataFrame, delay: str) -> DataFrame:
     """Clicks per event-time window and user, as SQL over the stream registered as ``click_stream``."""
-    name = table.register_click_stream(_click_rows(records, once=False), "click_stream", delay, once=True)
+    name = table.register_click_stream(click_rows(records), "click_stream", delay, once=True)
     return table.run(spark, "stream_window_counts", clicks=name)
 
 
@@ -308,17 +257,16 @@ def window_top_users_stream(
     ends.  Returns ``window_start, id, cnt, rn``.
     """
     run = run or new_run_dir(spark, "window_top_users")
-    log = BatchLog(spark, f"{run}/out")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        ranked = top_n(batch, ["window_start"], [F.desc("cnt"), F.asc("id")], n)
-        write_once(log, batch_id, lambda: {"top": ranked.select("window_start", "id", "cnt", "rn")})
+    def handle(closed: DataFrame, batch_id: int, tables: BatchTables) -> None:
+        ranked = top_n(closed, ["window_start"], [F.desc("cnt"), F.asc("id")], n)
+        tables.write(batch_id, top=ranked.select("window_start", "id", "cnt", "rn"))
 
     def query(records: DataFrame) -> DataStreamWriter:
-        return _window_counts(spark, records, delay).writeStream.outputMode("append").foreachBatch(_batches(handle))
+        return _window_counts(spark, records, delay).writeStream.outputMode("append").foreachBatch(batches(run, handle))
 
     run_windows(spark, records, run, query, trigger, close)
-    return log.read("top", _schema("window_start bigint, id string, cnt bigint, rn int"))
+    return BatchTables(f"{run}/out").read(spark, "top", "window_start bigint, id string, cnt bigint, rn int").drop("batch_id")
 
 
 # The raw archive job.
@@ -335,35 +283,28 @@ def raw_archive_job(
     max_file_bytes: int = days.GIB,
     trigger: dict | None = None,
     decoded: bool = False,
-    before_commit: Callable[[int], None] | None = None,
-    merge_every: int = 100,
+    after_write: Callable[[int], None] | None = None,
 ) -> str:
     """Archive every message with a readable ts under ``<run>/archive/dt=yyyyMMdd``.
 
-    With ``decoded`` the clicks in those messages are written to ``<run>/decoded`` as a second
-    output.  The checkpoint lives in ``<run>/checkpoint``; running the job again on the same
-    ``run`` resumes where it stopped.  ``before_commit`` is called between writing a
-    batch's files and committing them.  Returns ``run``.
+    With ``decoded`` the clicks in those messages are written to ``<run>/out/decoded`` as a second
+    output.  For a stream that runs for good, :func:`~tidemark.sinks.archive.rolling_trigger` gives a ``trigger`` that
+    bounds how long files stay open.  ``after_write`` is called when a batch's files are written and
+    before Spark notes the batch as done.  Returns ``run``.
     """
     run = run or new_run_dir(spark, "raw_archive")
-    archive_log = BatchLog(spark, f"{run}/archive")
-    decoded_log = BatchLog(spark, f"{run}/decoded")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        days.write_days(archive_log, batch, batch_id, prefix=prefix, suffix=suffix, max_file_bytes=max_file_bytes,
-                        before_commit=before_commit)
+    def handle(lines: DataFrame, batch_id: int, tables: BatchTables) -> None:
+        days.write_days(lines, batch_id, f"{run}/archive", prefix=prefix, suffix=suffix, max_file_bytes=max_file_bytes)
         if decoded:
-            clicks = batch.where(F.col("c").isNotNull()).select("partition", "offset", "c.*")
-            write_once(decoded_log, batch_id, lambda: {"decoded": clicks})
-            _merge(decoded_log, batch_id, merge_every, {"decoded": (_DECODED, _as_is)})
+            tables.write(batch_id, decoded=lines.where("c is not null").select("partition", "offset", "c.*"))
+        if after_write is not None:
+            after_write(batch_id)
 
-    run_stream(_archive_rows(records, zone).writeStream.foreachBatch(_batches(handle)), f"{run}/checkpoint", trigger)
+    run_records(_archive_rows(records, zone), run, handle, trigger)
     return run
 
 
-_DECODED = _schema("partition int, offset bigint, id string, url string, time string, ts bigint")
-
-
 def archive_lines(spark: SparkSession, run: str) -> DataFrame:
     """The archive a raw archive run wrote, as ``(value, dt)``."""
     return days.read_days(spark, f"{run}/archive")
@@ -371,47 +312,61 @@ def archive_lines(spark: SparkSession, run: str) -> DataFrame:
 
 # Windowed SQL over the click stream.
 
+_SEEN = "seen_max bigint"
+
 
-def click_sql_job(spark: SparkSession, records: DataFrame, run: str | None = None, delay_ms: int = 10_000,
-                  merge_every: int = 100) -> DataFrame:
+def _largest_ts(rows: DataFrame, before: DataFrame) -> tuple[int | None, int | None]:
+    """The largest ``ts`` before a micro-batch, noted in ``before``, and after it."""
+    carry = before.agg(F.max("seen_max")).first()[0]
+    top = rows.agg(F.max("ts")).first()[0]
+    return carry, max((ts for ts in (carry, top) if ts is not None), default=None)
+
+
+def _seen(spark: SparkSession, seen: int | None) -> DataFrame:
+    return spark.createDataFrame([(seen,)], _SEEN).coalesce(1)
+
+
+def click_sql_job(
+    spark: SparkSession, records: DataFrame, run: str | None = None, delay_ms: int = 10_000, trigger: dict | None = None
+) -> DataFrame:
     """Per 10 s window and user, clicks counted by SQL over the click table, late clicks dropped.
 
-    The stream is registered as view ``click_stream`` with a watermark on
-    ``time_ltz``.  Inside each micro-batch the arrival watermark of every click is
-    computed row by row, starting from the largest ``ts`` of earlier batches (kept in
-    the commit log), and the windowed count runs as SQL over the batch's click
-    table.  Returns the insert-only changelog ``op, window_start, window_end, id, cnt``.
+    The stream is registered as view ``click_stream`` with an event-time column and its watermark, and the job reads
+    that view.  In each micro-batch the arrival watermark of every click is computed row by row, starting from the largest
+    ``ts`` of earlier batches, and the windowed count runs as SQL over the batch's clicks.  A window is written once no
+    further click can count in it, so no row is ever revised; until then its counts wait in ``open``.
+
+    Returns the insert-only changelog ``op, window_start, window_end, id, cnt``, with the windows still open as
+    if the input ended here.
     """
     run = run or new_run_dir(spark, "click_sql")
-    log = BatchLog(spark, f"{run}/out")
-    table.register_click_stream(_click_rows(records, once=False), "click_stream", f"{delay_ms // 1000} seconds", once=True)
+    name = table.register_click_stream(click_rows(records), "click_stream", f"{delay_ms // 1000} seconds")
+
+    def handle(clicks: DataFrame, batch_id: int, tables: BatchTables) -> None:
+        session = clicks.sparkSession  # a micro-batch has a session of its own: views and SQL must go through it
+        before = tables.of_batch(session, batch_id - 1, "seen", _SEEN)
+        carry, seen = _largest_ts(clicks.where(has_instant(F.col("ts"))), before)
+        view = f"clicks_of_batch_{batch_id}"
+        table.with_arrival_watermark(clicks, delay_ms, ("id", "ts"), carry).createOrReplaceTempView(view)
+        counts = table.run(session, "window_counts", clicks=view).union(tables.of_batch(session, batch_id - 1, "open", _COUNTS))
+        counts = counts.groupBy("window_start", "window_end", "id").agg(F.sum("cnt").alias("cnt"))
+        counts = counts.withColumn("closed", F.coalesce(F.col("window_end") + delay_ms <= F.lit(seen).cast("long"), F.lit(False))).persist()
+        tables.write(
+            batch_id, counts=counts.where("closed").drop("closed"), open=counts.where("not closed").drop("closed"), seen=_seen(session, seen)
+        )
+        counts.unpersist()
+        session.catalog.dropTempView(view)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = log.get(batch_id - 1)  # micro-batch ids are consecutive
-        carry = previous.get("seen_max") if previous else None
-        view = table.with_arrival_watermark(batch, delay_ms, ("id", "ts"), carry)
-        # A micro-batch has a session of its own: views and SQL must go through it.
-        session = batch.sparkSession
-        name = f"clicks_batch_{batch_id}"
-        view.createOrReplaceTempView(name)
-        top = batch.where(has_instant(F.col("ts"))).agg(F.max("ts")).first()[0]
-        known = [x for x in (carry, top) if x is not None]
-        seen = max(known) if known else None
-        write_once(log, batch_id, lambda: {"counts": table.run(session, "window_counts", clicks=name)},
-                   lambda: {"seen_max": seen})
-        session.catalog.dropTempView(name)
-        _merge(log, batch_id, merge_every, {"counts": (_USER, _sum_counts("window_start", "window_end", "id"))})
-
-    run_stream(_click_rows(records).writeStream.foreachBatch(_batches(handle)), f"{run}/checkpoint")
-    counts = log.read("counts", _USER).groupBy("window_start", "window_end", "id").agg(F.sum("cnt").alias("cnt"))
+    tables = run_records(spark.table(name), run, handle, trigger)
+    still_open = tables.of_batch(spark, tables.newest(spark, "offsets", "topic string"), "open", _COUNTS)
+    counts = tables.read(spark, "counts", _COUNTS).drop("batch_id").union(still_open)
     return counts.select(F.lit("+I").alias("op"), "window_start", "window_end", "id", "cnt")
 
 
 # Hourly site metrics with corrections.
 
-_FIRINGS = _schema("window_start bigint, firing int, pv bigint, uv bigint")
-_LATE_CLICKS = _schema("window_start bigint, partition int, offset bigint, id string, ts bigint")
-_VISITORS = _schema(hourly.VISITORS)
+_FIRINGS = "window_start bigint, firing int, pv bigint, uv bigint"
+_LATE_CLICKS = "window_start bigint, partition int, offset bigint, id string, ts bigint"
 
 
 def live_hourly_job(
@@ -423,7 +378,6 @@ def live_hourly_job(
     delay_ms: int = 18 * 60_000,
     lateness_ms: int = 12 * 60_000,
     trigger: dict | None = None,
-    merge_every: int = 100,
 ) -> DataFrame:
     """Page views and unique visitors per hour of ``ts``, published as hours close and corrected for late clicks.
 
@@ -436,62 +390,47 @@ def live_hourly_job(
     if the input ended here.
     """
     run = run or new_run_dir(spark, "live_hourly")
-    log = BatchLog(spark, f"{run}/out")
     order = ["timestamp", "partition", "offset"]
     closes = F.col("window_start") + F.lit(size_ms + delay_ms)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if log.get(batch_id) is not None:
-            return
-        session, previous = batch.sparkSession, log.get(batch_id - 1)  # micro-batch ids are consecutive
-        carry = previous["seen_max"] if previous else None
+    def reached(at: int | None, time):
+        return F.coalesce(time <= F.lit(at).cast("long"), F.lit(False))
+
+    def handle(clicks: DataFrame, batch_id: int, tables: BatchTables) -> None:
+        session = clicks.sparkSession
+        carry, seen = _largest_ts(clicks, tables.of_batch(session, batch_id - 1, "seen", _SEEN))
         rows = lateness.classify(
-            batch.select(*order, "id", "ts"), size_ms=size_ms, delay_ms=delay_ms, lateness_ms=lateness_ms, order=order, initial=carry
+            clicks.select(*order, "id", "ts"), size_ms=size_ms, delay_ms=delay_ms, lateness_ms=lateness_ms, order=order, initial=carry
         )
-        before = session.read.schema(_VISITORS).parquet(previous["outputs"]["open"]) if previous else session.createDataFrame([], _VISITORS)
-        top = batch.agg(F.max("ts")).first()[0]
-        seen = max((x for x in (carry, top) if x is not None), default=None)
-
-        def reached(at, time):
-            return F.coalesce(time <= F.lit(at).cast("long"), F.lit(False))
-
+        before = tables.of_batch(session, batch_id - 1, "open", hourly.VISITORS)
         late = hourly.numbered_late(rows, before, order).persist()
         visitors = hourly.add_visitors(before, rows, late).persist()
         closing = visitors.where(reached(seen, closes) & ~reached(carry, closes))
-        try:
-            write_once(log, batch_id, lambda: {
-                "result": hourly.first_firings(closing).union(hourly.corrections(visitors, late)),
-                "late": rows.where(F.col("class") == lateness.TOO_LATE).select(*_LATE_CLICKS.fieldNames()),
-                "open": visitors.where(~reached(seen, closes + F.lit(lateness_ms))),
-            }, lambda: {"seen_max": seen})
-        finally:
-            visitors.unpersist()
-            late.unpersist()
-        _merge(log, batch_id, merge_every, {"result": (_FIRINGS, _as_is), "late": (_LATE_CLICKS, _as_is)})
-
-    run_stream(_click_rows(records).writeStream.foreachBatch(_batches(handle)), f"{run}/checkpoint", trigger)
-    result, last = log.read("result", _FIRINGS), log.last()
-    if last:
-        still_open = spark.read.schema(_VISITORS).parquet(last["outputs"]["open"])
-        still_open = still_open.where(F.coalesce(closes > F.lit(last["seen_max"]).cast("long"), F.lit(True)))
-        result = result.union(hourly.first_firings(still_open))
+        tables.write(
+            batch_id,
+            result=hourly.first_firings(closing).union(hourly.corrections(visitors, late)),
+            late=rows.where(F.col("class") == lateness.TOO_LATE).select("window_start", "partition", "offset", "id", "ts"),
+            open=visitors.where(~reached(seen, closes + F.lit(lateness_ms))),
+            seen=_seen(session, seen),
+        )
+        visitors.unpersist()
+        late.unpersist()
+
+    tables = run_records(click_rows(records), run, handle, trigger)
+    last = tables.newest(spark, "seen", _SEEN)
+    ended = tables.of_batch(spark, last, "seen", _SEEN).agg(F.max("seen_max")).first()[0]
+    still_open = tables.of_batch(spark, last, "open", hourly.VISITORS).where(~reached(ended, closes))
+    result = tables.read(spark, "result", _FIRINGS).drop("batch_id").union(hourly.first_firings(still_open))
     both = result.withColumn("output", F.lit("result")).unionByName(
-        log.read("late", _LATE_CLICKS).withColumn("output", F.lit("late")), allowMissingColumns=True
+        tables.read(spark, "late", _LATE_CLICKS).drop("batch_id").withColumn("output", F.lit("late")), allowMissingColumns=True
     )
     return both.select("output", "window_start", "firing", "pv", "uv", "partition", "offset", "id", "ts")
 
 
 # Late data on a line stream.
 
-_CLASSIFIED = _schema(
-    "seq bigint, id string, url string, ts bigint, window_start bigint, window_end bigint, seen_max bigint, class string"
-)
-
-
-_LABELLED = _schema(
-    "output string, seq bigint, window_start bigint, window_end bigint, id string, cnt bigint, firing int"
-)
-_LATE_OUTPUTS = ("result", "late", "warn")
+_CLASSIFIED = "seq bigint, id string, url string, ts bigint, window_start bigint, window_end bigint, seen_max bigint, class string"
+_LABELLED = "output string, seq bigint, window_start bigint, window_end bigint, id string, cnt bigint, firing int"
 
 
 def late_click_job(
@@ -503,143 +442,115 @@ def late_click_job(
     size_ms: int = TEN_SECONDS,
     delay_ms: int = 3_000,
     lateness_ms: int = 2_000,
-    merge_every: int = 100,
+    trigger: dict | None = None,
 ) -> DataFrame:
     """Per-user window counts with a delay and allowed lateness, over a stream of click lines.
 
     Each micro-batch classes its good lines in arrival order, starting from the largest event time of
-    earlier batches (kept in the commit log).  It then writes, once no further line can count in a
-    window, the window's firings (``result``), their report text (``lines``) and the watched users'
-    rows at each firing (``warn``); too-late lines (``late``) and bad ones (``bad``) are written at
-    once.  Rows of windows that can still fire wait in ``open`` for the next batch.  Running the
-    job again on the same ``run`` resumes where it stopped.
+    earlier batches.  A window fires in the batch that closes it, and once more for each allowed-late line in the batch that
+    brings the line.  A batch writes these firings (``fired``: ``result`` rows and the watched users' rows, ``warn``), their
+    report text (``lines``), too-late lines (``late``) and bad ones (``bad``).  Lines of windows that can still
+    fire wait in ``open`` for the next batch.
 
     Returns the union of result, late and warn, with the windows still open as if the input ended here.
     """
     run = run or new_run_dir(spark, "late_clicks")
-    log = BatchLog(spark, f"{run}/out")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = log.get(batch_id - 1)  # micro-batch ids are consecutive
-        carry = previous["seen_max"] if previous else None
-        good = batch.where(F.col("reason").isNull()).select("seq", "id", "url", "ts")
-        rows = lateness.classify(good, size_ms=size_ms, delay_ms=delay_ms, lateness_ms=lateness_ms, initial=carry)
-        rows = rows.select(*_CLASSIFIED.fieldNames())
-        if previous:
-            rows = rows.union(batch.sparkSession.read.schema(_CLASSIFIED).parquet(previous["outputs"]["open"]))
-        top = good.agg(F.max("ts")).first()[0]
-        seen = max((x for x in (carry, top) if x is not None), default=None)
-        final = F.coalesce(F.col("window_end") + F.lit(delay_ms + lateness_ms) <= F.lit(seen).cast("long"), F.lit(False))
-        rows = rows.withColumn("final", final).persist()
-        outputs = lateness.labelled_outputs(rows.where("final"), watched, size_ms).persist()
-
-        def written():
-            result = outputs.where("output = 'result'")
-            return {
-                **{label: outputs.where(F.col("output") == label) for label in _LATE_OUTPUTS},
-                "lines": lateness.render_report_lines(result),
-                "bad": batch.where(F.col("reason").isNotNull()).select("seq", "line", "reason"),
-                "open": rows.where("not final").drop("final"),
-            }
+    def closed(at: int | None, wait: int = delay_ms):
+        return F.coalesce(F.col("window_end") + F.lit(wait) <= F.lit(at).cast("long"), F.lit(False))
 
-        try:
-            write_once(log, batch_id, written, lambda: {"seen_max": seen})
-        finally:
-            outputs.unpersist()
-            rows.unpersist()
-        _merge(log, batch_id, merge_every, {
-            **{label: (_LABELLED, _as_is) for label in _LATE_OUTPUTS},
-            "lines": (_schema("window_start bigint, id string, text string"), _as_is),
-            "bad": (_schema("seq bigint, line string, reason string"), _as_is),
-        })
-
-    run_stream(parsed_lines(lines).writeStream.foreachBatch(_batches(handle)), f"{run}/checkpoint")
-    last = log.last()
-    if last is None:
-        return spark.createDataFrame([], _LABELLED)
-    waiting = spark.read.schema(_CLASSIFIED).parquet(last["outputs"]["open"])
-    result = lateness.labelled_outputs(waiting, watched, size_ms)
-    for label in _LATE_OUTPUTS:
-        result = result.unionByName(log.read(label, _LABELLED))
+    def fired(rows: DataFrame) -> DataFrame:
+        return lateness.labelled_outputs(rows, watched, size_ms)
+
+    def handle(batch: DataFrame, batch_id: int, tables: BatchTables) -> None:
+        session = batch.sparkSession
+        good = batch.where("reason is null").select("seq", "id", "url", "ts")
+        carry, seen = _largest_ts(good, tables.of_batch(session, batch_id - 1, "seen", _SEEN))
+        new = lateness.classify(good, size_ms=size_ms, delay_ms=delay_ms, lateness_ms=lateness_ms, initial=carry)
+        new = new.select("seq", "id", "url", "ts", "window_start", "window_end", "seen_max", "class").persist()
+        waiting = tables.of_batch(session, batch_id - 1, "open", _CLASSIFIED)
+        rows = waiting.union(new.where(F.col("class") != lateness.TOO_LATE)).persist()
+        before = fired(waiting.where(closed(carry))).select("output", "window_start", "id", "firing").distinct()
+        now = fired(rows.where(closed(seen))).join(before, ["output", "window_start", "id", "firing"], "left_anti").persist()
+        tables.write(
+            batch_id,
+            fired=now.select("output", "seq", "window_start", "window_end", "id", "cnt", "firing"),
+            lines=lateness.render_report_lines(now.where("output = 'result'")),
+            late=fired(new.where(F.col("class") == lateness.TOO_LATE)),
+            bad=batch.where("reason is not null").select("seq", "line", "reason"),
+            open=rows.where(~closed(seen, delay_ms + lateness_ms)),
+            seen=_seen(session, seen),
+        )
+        for kept in (now, rows, new):
+            kept.unpersist()
+
+    run_stream(parsed_lines(lines).writeStream.foreachBatch(batches(run, handle)), f"{run}/checkpoint", trigger)
+    tables = BatchTables(f"{run}/out")
+    last = tables.newest(spark, "seen", _SEEN)
+    ended = tables.of_batch(spark, last, "seen", _SEEN).agg(F.max("seen_max")).first()[0]
+    result = fired(tables.of_batch(spark, last, "open", _CLASSIFIED).where(~closed(ended)))
+    for name in ("fired", "late"):
+        result = result.union(tables.read(spark, name, _LABELLED).drop("batch_id"))
     return result
 
 
 # A running total.
 
 
-def _last_total(df: DataFrame) -> DataFrame:
-    return df.agg(F.max_by("cnt", "batch_id").alias("cnt"), F.max("batch_id").alias("batch_id")).where(
-        F.col("batch_id").isNotNull()
-    )
-
-
-def running_total_job(spark: SparkSession, records: DataFrame, run: str | None = None,
-                      merge_every: int = 100) -> DataFrame:
-    """One growing count of valid clicks: each micro-batch commits the total so far.
+def running_total_job(spark: SparkSession, records: DataFrame, run: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """One growing count of valid clicks: each micro-batch adds its own and writes the total so far.
 
-    The count lives in the streaming aggregation's state (``update`` mode emits the
-    new total after every batch that changed it).  Returns the last committed total.
+    Returns the latest total.
     """
-    run = run or new_run_dir(spark, "running_total")
-    log = BatchLog(spark, f"{run}/out")
-    totals = _click_rows(records).groupBy().agg(F.count(F.lit(1)).alias("cnt"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_once(log, batch_id, lambda: {"total": batch.withColumn("batch_id", F.lit(batch_id).cast("long"))})
-        _merge(log, batch_id, merge_every, {"total": (_schema("cnt bigint, batch_id bigint"), _last_total)})
+    def handle(clicks: DataFrame, batch_id: int, tables: BatchTables) -> None:
+        before = tables.of_batch(clicks.sparkSession, batch_id - 1, "total", "cnt bigint")
+        added = clicks.agg(F.count(F.lit(1)).alias("cnt"))
+        tables.write(batch_id, total=added.union(before).agg(F.sum("cnt").alias("cnt")).coalesce(1))
 
-    run_stream(totals.writeStream.outputMode("update").foreachBatch(_batches(handle)), f"{run}/checkpoint")
-    committed = log.read("total", _schema("cnt bigint, batch_id bigint"))
-    return committed.agg(F.max_by("cnt", "batch_id").alias("cnt")).where(F.col("cnt").isNotNull())
+    tables = run_records(click_rows(records), run or new_run_dir(spark, "running_total"), handle, trigger)
+    return tables.read(spark, "total", "cnt bigint").agg(F.max("cnt").alias("cnt")).where("cnt > 0")
 
 
 # Word counts on a stream.
 
-_WORDS = StructType([StructField("word", StringType()), StructField("cnt", LongType())])
 
-
-def stream_word_count_job(spark: SparkSession, lines: DataFrame, run: str | None = None,
-                          merge_every: int = 100) -> DataFrame:
+def stream_word_count_job(spark: SparkSession, lines: DataFrame, run: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Running count per word; each micro-batch emits only the words whose count changed.
 
-    The counts live in the streaming aggregation's state (restored from the
-    checkpoint on restart); each batch's changed counts are committed once.
+    The counts live in the streaming aggregation's state, restored from the checkpoint on restart.
     Returns the latest count per word.
     """
     run = run or new_run_dir(spark, "stream_word_count")
-    log = BatchLog(spark, f"{run}/out")
     counts = tokenize(lines).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_once(log, batch_id, lambda: {"changed": batch})
-        _merge(log, batch_id, merge_every, {"changed": (_WORDS, _latest_counts("word"))})
+    def handle(changed: DataFrame, batch_id: int, tables: BatchTables) -> None:
+        tables.write(batch_id, changed=changed)
 
-    run_stream(counts.writeStream.outputMode("update").foreachBatch(_batches(handle)), f"{run}/checkpoint")
-    return log.read("changed", _WORDS).groupBy("word").agg(F.max("cnt").alias("cnt"))
+    run_stream(counts.writeStream.outputMode("update").foreachBatch(batches(run, handle)), f"{run}/checkpoint", trigger)
+    return BatchTables(f"{run}/out").read(spark, "changed", "word string, cnt bigint").groupBy("word").agg(F.max("cnt").alias("cnt"))
 
 
 # User code on the workers.
 
-_RECEIVED = StructType([StructField(n, t) for n, t in [
-    ("seq", LongType()), ("id", StringType()), ("url", StringType()), ("ts", LongType()),
-]])
+_RECEIVED = "seq bigint, id string, url string, ts bigint"
 
 
-def deliver(lines: DataFrame, writer: RowWriter, run: str) -> BatchLog:
-    """Hand every good click line of a stream to ``writer`` on the workers; returns the log of what it kept."""
-    log = BatchLog(lines.sparkSession, f"{run}/out")
+def deliver(lines: DataFrame, writer: RowWriter, run: str) -> BatchTables:
+    """Hand every good click line of a stream to ``writer`` on the workers; its lines of text are kept in ``received``."""
+    tables = BatchTables(f"{run}/out")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_once(log, batch_id, lambda: {"received": batch.mapInArrow(handed_to(writer, batch_id), "line string")})
+        tables.write(batch_id, received=batch.mapInArrow(handed_to(writer, batch_id), "line string"))
 
     run_stream(valid_lines(lines).writeStream.foreachBatch(handle), f"{run}/checkpoint")
-    return log
+    return tables
 
 
 def custom_sink_job(spark: SparkSession, lines: DataFrame, run: str | None = None) -> DataFrame:
     """Deliver good click lines to a JSON-lines writer and return what it received, once per line."""
-    log = deliver(lines, JsonLinesWriter(), run or new_run_dir(spark, "custom_sink"))
-    got = log.read("received", _schema("line string")).select(F.from_json("line", _RECEIVED).alias("row"))
+    tables = deliver(lines, JsonLinesWriter(), run or new_run_dir(spark, "custom_sink"))
+    got = tables.read(spark, "received", "line string").select(F.from_json("line", _RECEIVED).alias("row"))
     return got.select("row.*").dropDuplicates(["seq"])
 
 
@@ -655,11 +566,13 @@ def to_files(spark: SparkSession, stream: DataFrame, run: str, trigger: dict | N
 
 def topic_values_job(spark: SparkSession, records: DataFrame, run: str | None = None) -> DataFrame:
     """Each record of the topic once, with its value as text: ``partition, offset, value``."""
-    run = run or new_run_dir(spark, "topic_values")
-    values = topics.once_per_record(records).select(
-        "partition", "offset", F.col("value").cast("string").alias("value")
-    )
-    return to_files(spark, values, run)
+    values = records.select("topic", "partition", "offset", F.col("value").cast("string").alias("value"))
+
+    def handle(new: DataFrame, batch_id: int, tables: BatchTables) -> None:
+        tables.write(batch_id, values=new.drop("topic"))
+
+    tables = run_records(values, run or new_run_dir(spark, "topic_values"), handle)
+    return tables.read(spark, "values", "partition int, offset bigint, value string").drop("batch_id")
 
 
 def line_stream_job(spark: SparkSession, lines: DataFrame, run: str | None = None) -> DataFrame:
@@ -678,63 +591,49 @@ def stream_as_table_job(spark: SparkSession, lines: DataFrame, run: str | None =
     return to_files(spark, view, run)
 
 
-def processing_time_job(spark: SparkSession, lines: DataFrame, run: str | None = None,
-                        merge_every: int = 100) -> DataFrame:
+def processing_time_job(spark: SparkSession, lines: DataFrame, run: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Good lines per user in 10 s windows of arrival (processing) time, summed over windows.
 
     Arrival time only grows, so a zero-delay watermark on it closes old windows and
     drops their state without ever dropping a line.
     """
     run = run or new_run_dir(spark, "processing_time")
-    log = BatchLog(spark, f"{run}/out")
     good = valid_lines(lines).withColumn("arrival", F.current_timestamp()).withWatermark("arrival", "0 seconds")
     counts = good.groupBy(F.window("arrival", "10 seconds").alias("w"), "id").agg(F.count(F.lit(1)).alias("cnt"))
     flat = counts.select(F.unix_millis(F.col("w.start")).alias("window_start"), "id", "cnt")
-    schema = StructType([StructField("window_start", LongType()), StructField("id", StringType()), StructField("cnt", LongType())])
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_once(log, batch_id, lambda: {"changed": batch})
-        _merge(log, batch_id, merge_every, {"changed": (schema, _latest_counts("window_start", "id"))})
+    def handle(changed: DataFrame, batch_id: int, tables: BatchTables) -> None:
+        tables.write(batch_id, changed=changed)
 
-    run_stream(flat.writeStream.outputMode("update").foreachBatch(_batches(handle)), f"{run}/checkpoint")
-    latest = log.read("changed", schema).groupBy("window_start", "id").agg(F.max("cnt").alias("cnt"))
-    return latest.groupBy("id").agg(F.sum("cnt").alias("cnt"))
+    run_stream(flat.writeStream.outputMode("update").foreachBatch(batches(run, handle)), f"{run}/checkpoint", trigger)
+    changed = BatchTables(f"{run}/out").read(spark, "changed", "window_start bigint, id string, cnt bigint")
+    return changed.groupBy("window_start", "id").agg(F.max("cnt").alias("cnt")).groupBy("id").agg(F.sum("cnt").alias("cnt"))
 
 
-def labelled_fanout_job(spark: SparkSession, records: DataFrame, run: str | None = None,
-                        merge_every: int = 100) -> DataFrame:
+def labelled_fanout_job(spark: SparkSession, records: DataFrame, run: str | None = None, trigger: dict | None = None) -> DataFrame:
     """One read of the click stream feeds two tables: ``decoded`` clicks and ``raw`` archive lines.
 
     Returns their union with the label: ``output, partition, offset, id, url, ts, raw``.
     """
-    run = run or new_run_dir(spark, "fanout")
-    log = BatchLog(spark, f"{run}/out")
-    decoded_schema = "partition int, offset bigint, id string, url string, ts bigint"
-    parsed = topics.once_per_record(records).select(
-        "partition", "offset", C.message_text(F.col("value")).alias("raw"), C.parse_message(F.col("value")).alias("v")
+    parsed = records.select(
+        "topic", "partition", "offset", C.message_text(F.col("value")).alias("raw"), C.parse_message(F.col("value")).alias("v")
     )
-    fields = parsed.select("partition", "offset", "raw", C.raw_click(F.col("v")).alias("c"), C.json_ts(F.col("v")).alias("archive_ts"))
-    once = fields.select("partition", "offset", "raw", F.when(C.is_click(F.col("c")), F.col("c")).alias("c"), "archive_ts")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        def outputs():
-            decoded = batch.where(F.col("c.ts").isNotNull()).select("partition", "offset", "c.id", "c.url", "c.ts")
-            raw = batch.where(F.col("archive_ts").isNotNull()).select("partition", "offset", "raw")
-            return {"decoded": decoded, "raw": raw}
-
-        write_once(log, batch_id, outputs)
-        _merge(log, batch_id, merge_every, {
-            "decoded": (_schema(decoded_schema), _as_is),
-            "raw": (_schema("partition int, offset bigint, raw string"), _as_is),
-        })
-
-    run_stream(once.writeStream.foreachBatch(_batches(handle)), f"{run}/checkpoint")
-    decoded = log.read("decoded", _schema(decoded_schema))
-    raw = log.read("raw", _schema("partition int, offset bigint, raw string"))
-    none_s, none_l = F.lit(None).cast("string"), F.lit(None).cast("bigint")
-    return decoded.select(F.lit("decoded").alias("output"), "partition", "offset", "id", "url", "ts", none_s.alias("raw")).unionByName(
-        raw.select(F.lit("raw").alias("output"), "partition", "offset", none_s.alias("id"), none_s.alias("url"), none_l.alias("ts"), "raw")
+    fields = parsed.select(
+        "topic", "partition", "offset", "raw", C.raw_click(F.col("v")).alias("c"), C.json_ts(F.col("v")).alias("archive_ts")
     )
+    once = fields.withColumn("c", F.when(C.is_click(F.col("c")), F.col("c")))
+
+    def handle(new: DataFrame, batch_id: int, tables: BatchTables) -> None:
+        tables.write(
+            batch_id,
+            decoded=new.where("c.ts is not null").select("partition", "offset", "c.id", "c.url", "c.ts"),
+            raw=new.where("archive_ts is not null").select("partition", "offset", "raw"),
+        )
+
+    tables = run_records(once, run or new_run_dir(spark, "fanout"), handle, trigger)
+    decoded = tables.read(spark, "decoded", "partition int, offset bigint, id string, url string, ts bigint").withColumn("output", F.lit("decoded"))
+    raw = tables.read(spark, "raw", "partition int, offset bigint, raw string").withColumn("output", F.lit("raw"))
+    return decoded.unionByName(raw, allowMissingColumns=True).select("output", "partition", "offset", "id", "url", "ts", "raw")
 
 
 # Entry points over a folder of replayable tables.

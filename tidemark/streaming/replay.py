@@ -9,6 +9,8 @@ Kafka stream from :func:`tidemark.sources.topics.kafka_stream` instead.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +19,10 @@ from ..functions.clicks import encode_click
 from ..functions.times import format_time
 from ..operators.lines import valid_lines
 from ..sinks import archive as days
-from ..sinks.commits import BatchLog
 from ..sinks.topics import publish
 from ..sources import tables
 from ..workspace import new_run_dir
-from . import jobs
+from . import jobs, rankings
 
 ARCHIVE_PREFIX, ARCHIVE_SUFFIX = "clickEvent", ".txt"
 
@@ -58,6 +59,11 @@ def window_top_users_stream(spark: SparkSession, folder: str, n: int = 3) -> Dat
     return jobs.window_top_users_stream(spark, _records(spark, folder), n=n, close=True)
 
 
+def top_users_changelog(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
+    """The n most active users per 10 s window as inserts and retractions, after each minute of the replayed topic."""
+    return rankings.top_users_changelog_job(spark, _records(spark, folder), n=n, close=True)
+
+
 def live_hourly_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly page views and unique visitors over the replayed topic, with corrections and too-late clicks."""
     return jobs.live_hourly_job(spark, _records(spark, folder))
@@ -86,10 +92,10 @@ def resumable_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
     def stop(batch_id: int) -> None:
         stopped.append(batch_id)
-        raise InterruptedError(f"stopped before batch {batch_id} was committed")
+        raise InterruptedError(f"stopped before batch {batch_id} was noted as done")
 
     try:
-        jobs.raw_archive_job(spark, _records(spark, folder), run, before_commit=stop)
+        jobs.raw_archive_job(spark, _records(spark, folder), run, after_write=stop)
     except StreamingQueryException:
         if not stopped:
             raise
@@ -100,11 +106,19 @@ def resumable_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def archive_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """The archive table filed as text files under its days, each day then merged into few files."""
     root = f"{new_run_dir(spark, 'archive_compaction')}/archive"
-    days.write_days(BatchLog(spark, root), tables.click_archive(spark, folder), 0)
+    days.file_lines(tables.click_archive(spark, folder), root)
     days.compact_days(spark, root)
     return days.read_days(spark, root)
 
 
+def user_erasure(spark: SparkSession, folder: str, users: Sequence[str] = ("u2626801993", "u1302111034")) -> DataFrame:
+    """The archive table filed under its days, without the lines of users who asked for deletion."""
+    root = f"{new_run_dir(spark, 'user_erasure')}/archive"
+    days.file_lines(tables.click_archive(spark, folder), root)
+    days.erase_users(spark, root, spark.createDataFrame([(user,) for user in users], "id string"))
+    return days.read_days(spark, root)
+
+
 def rolling_files(spark: SparkSession, folder: str, max_file_bytes: int = days.GIB) -> DataFrame:
     """Archived lines per day and whether every part file is within the size limit."""
     run = jobs.raw_archive_job(spark, _records(spark, folder), max_file_bytes=max_file_bytes)
