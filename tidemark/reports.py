@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from .functions import clicks as C
 from .functions.times import MS_PER_HOUR, day_bucket as day_bucket_of, event_time as event_time_of
 from .functions.times import format_time as format_time_of
-from .functions.times import window_start
-from .operators import approx, archive, changelog as changes, journeys, lateness, quality, traffic, words
+from .functions.times import has_date, window_start
+from .operators import approx, archive, changelog as changes, journeys, lateness, quality, traffic, visitors, words
 from .operators.lines import parsed_lines, valid_lines
 from .operators.records import archivable, click_rows, clicks, decoded, once
 from .plans import click_table as table
@@ -178,6 +178,21 @@ def daily_retention(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.retention(archive.archive_clicks(tables.click_archive(spark, folder)).select("id", "ts").union(live))
 
 
+def rolling_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact unique visitors of the last hour, day and week at every hour, from stored hourly sets of archive and topic."""
+    live = click_rows(tables.click_records(spark, folder), "id", "ts").select("id", "ts")
+    seen = archive.archive_clicks(tables.click_archive(spark, folder)).select("id", "ts").union(live).where(has_date(F.col("ts")))
+    hours = written(seen.select("id", window_start(F.col("ts"), MS_PER_HOUR).alias("ts")).distinct(), "visitor-hours")
+    users = written(visitors.numbered(hours), "visitor-numbers")
+    return visitors.rolling_visitors(written(visitors.hourly_sets(hours, users), "visitor-sets"))
+
+
+def section_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated visitors that any two sections of the site share per UTC day, from stored hourly sketches."""
+    seen = click_rows(tables.click_records(spark, folder), "id", "url", "ts")
+    return visitors.daily_overlaps(written(visitors.hourly_sketches(seen), "section-sketches"))
+
+
 # Record-level views of the topic.
 
 

@@ -33,6 +33,7 @@ from ..operators.words import tokenize
 from ..plans import click_table as table
 from ..sinks import archive as days
 from ..sinks.batches import BatchTables, new_records, offsets_after
+from ..sinks.destinations import Destination, deliver_whole
 from ..sinks.writers import JsonLinesWriter, RowWriter, handed_to
 from ..sources import lines as line_sources
 from ..sources import topics
@@ -554,6 +555,23 @@ def custom_sink_job(spark: SparkSession, lines: DataFrame, run: str | None = Non
     return got.select("row.*").dropDuplicates(["seq"])
 
 
+def delivery_job(
+    spark: SparkSession, records: DataFrame, destination: Destination, run: str | None = None, tries: int = 3, trigger: dict | None = None
+) -> str:
+    """Deliver the valid clicks of a topic to a destination that takes each micro-batch whole or not at all.
+
+    It gets ``partition, offset, id, url, ts``.  A batch that fails ``tries`` times stops the stream; run again on the same
+    ``run``, it goes on with that batch.  Returns ``run``.
+    """
+    run = run or new_run_dir(spark, "delivery")
+
+    def handle(clicks: DataFrame, batch_id: int, tables: BatchTables) -> None:
+        deliver_whole(clicks.select("partition", "offset", "id", "url", "ts"), batch_id, destination, tries)
+
+    run_records(click_rows(records), run, handle, trigger)
+    return run
+
+
 # Plain streams to files.
 
 
