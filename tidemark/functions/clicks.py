@@ -187,6 +187,11 @@ def product_id(url: Column) -> Column:
     return F.when(is_product_page(url), F.substring(first, 4, 18).cast("bigint"))
 
 
+def viewed_product(url: Column) -> Column:
+    """Like :func:`product_id`, but null if the first parameter named ``id`` is no product number."""
+    return F.when(parameter(url, "id").rlike(r"^[0-9]{1,18}\z"), product_id(url))
+
+
 def encode_click(cid: Column, url: Column, time: Column, ts: Column) -> Column:
     """Compact JSON text of a click with keys id, time, ts, url; a null time is left out.
 

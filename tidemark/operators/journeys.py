@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.clicks import form_text, is_product_page, page, parameter, product_id, query_parts
+from ..functions.clicks import form_text, is_product_page, page, parameter, query_parts, viewed_product
 from ..functions.times import MS_PER_HOUR, day_text, has_date, utc_day_number, window_start
 from .ranking import top_n
 from .records import RECORD_KEY
@@ -107,9 +107,7 @@ def next_products(clicks: DataFrame, n: int = 10, within_ms: int = HALF_HOUR) ->
 
     Returns ``product_id, rn, next_product_id, users``; ties go to the smaller product number.
     """
-    first_id = parameter(F.col("url"), "id").rlike(r"^[0-9]{1,18}\z")
-    product = F.when(first_id, product_id(F.col("url")))
-    views = clicks.select(*RECORD_KEY, "id", "ts", product.alias("product_id")).where("product_id is not null").distinct()
+    views = clicks.select(*RECORD_KEY, "id", "ts", viewed_product(F.col("url")).alias("product_id")).where("product_id is not null").distinct()
     order = ["ts", "partition", "offset", "topic"]
     steps = running_aggregate(views, order, F.struct(*order, "product_id"), "max", "before", keys=["id"])
     steps = steps.where((F.col("ts") - F.col("before.ts") <= within_ms) & (F.col("before.product_id") != F.col("product_id")))

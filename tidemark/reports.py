@@ -15,7 +15,7 @@ from .functions import clicks as C
 from .functions.times import MS_PER_HOUR, day_bucket as day_bucket_of, event_time as event_time_of
 from .functions.times import format_time as format_time_of
 from .functions.times import has_date, window_start
-from .operators import approx, archive, changelog as changes, journeys, lateness, quality, traffic, visitors, words
+from .operators import approx, archive, changelog as changes, journeys, lateness, quality, robots, traffic, trends, visitors, words
 from .operators.lines import parsed_lines, valid_lines
 from .operators.records import archivable, click_rows, clicks, decoded, once
 from .plans import click_table as table
@@ -193,6 +193,17 @@ def section_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return visitors.daily_overlaps(written(visitors.hourly_sketches(seen), "section-sketches"))
 
 
+def traffic_without_robots(spark: SparkSession, folder: str, rule: robots.Rule = robots.rapid) -> DataFrame:
+    """Hourly views and visitors without robots, which a replaceable rule finds and a table of its own keeps."""
+    seen = written(_clicks(spark, folder, "id", "url", "ts").select("id", "url", "ts"), "clicks")
+    return robots.traffic_by_kind(seen, written(robots.find_robots(seen, rule), "robots"))
+
+
+def trending_products(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The n trending products of each hour, by a replaceable score in which views fade."""
+    return trends.trending_products(written(_clicks(spark, folder, "url", "ts").select("url", "ts"), "clicks"), n)
+
+
 # Record-level views of the topic.
 
 
