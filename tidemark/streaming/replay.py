@@ -22,7 +22,7 @@ from ..sinks import archive as days
 from ..sinks.topics import publish
 from ..sources import tables
 from ..workspace import new_run_dir
-from . import jobs, rankings
+from . import jobs, rankings, watches
 
 ARCHIVE_PREFIX, ARCHIVE_SUFFIX = "clickEvent", ".txt"
 
@@ -64,6 +64,11 @@ def top_users_changelog(spark: SparkSession, folder: str, n: int = 3) -> DataFra
     return rankings.top_users_changelog_job(spark, _records(spark, folder), n=n, close=True)
 
 
+def error_watchlist(spark: SparkSession, folder: str) -> DataFrame:
+    """What users do in the ten minutes after an error page, over the replayed topic."""
+    return watches.error_watchlist_job(spark, _records(spark, folder))
+
+
 def live_hourly_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly page views and unique visitors over the replayed topic, with corrections and too-late clicks."""
     return jobs.live_hourly_job(spark, _records(spark, folder))
