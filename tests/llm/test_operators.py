@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm import near_duplicates
+from tidemark.llm import language_model, near_duplicates
 from tidemark.llm.byte_model import build, events, merged
 from tidemark.llm.decontamination import contained_items, without_items
 from tidemark.llm.embeddings import similar_vectors
@@ -238,6 +238,22 @@ def test_byte_model_is_a_distribution():
         assert abs((10 ** model.log10(after)).sum() - 1) < 1e-4
 
 
+def test_scores_do_not_depend_on_what_is_at_hand(spark, rows, monkeypatch):
+    """Made-up texts, some in a rare script: every count matters, whether tasks have it at hand or look it up."""
+    rare = [(1000 + n, "".join(chr(0x10A0 + (n * k * k + k) % 7) for k in range(60))) for n in range(12)]
+    table = spark.createDataFrame([r[:2] for r in rows] + rare + rare[:1], "doc_id bigint, text string")
+    training = F.col("doc_id") % 5 != 0
+    learned = pa.array([text for n, text in [*(r[:2] for r in rows), *rare, rare[0]] if n % 5])
+    model = build(*merged(*np.unique(events(learned)[0], return_counts=True)))
+    monkeypatch.setattr(language_model, "_BRANCH", 50)
+    for contexts in (1, 10**6):
+        got = {r["doc_id"]: r["score"] for r in score_documents(table, training, contexts=contexts).collect()}
+        for n, text in [*(r[:2] for r in rows), *rare]:
+            assert got[n] == pytest.approx(model.log10(events(pa.array([text], pa.string()))[0]).sum(), rel=1e-4)
+    alone = {r["doc_id"]: r["score"] for r in score_documents(table.where("doc_id >= 1000"), training).collect()}
+    assert all(abs(got[n] - alone[n]) < 0.1 * abs(alone[n]) + 1 for n, _ in rare)
+
+
 def test_language_model_baseline(documents, nothing, rows):
     from collections import Counter
     from math import log10

@@ -98,34 +98,31 @@ class ByteModel:
         total[left] -= np.log10(256)
         return total
 
-    def score(self, texts: pa.Array) -> np.ndarray:
-        """The log10 probability of each whole text."""
-        packed, bounds = events(texts)
-        upto = np.concatenate([[0.0], np.cumsum(self.log10(packed))])
-        return np.diff(upto[bounds])
 
-
-def build(packed: np.ndarray, counts: np.ndarray) -> ByteModel:
-    """The model of counted events.
+def build(packed: np.ndarray, counts: np.ndarray, order: int = ORDER, shorter: ByteModel | None = None) -> ByteModel:
+    """The model of counted events with up to ``order`` bytes of context.
 
     A context seen n times with d different bytes gives a byte seen c times the chance (c - 1/2) / n and
     escapes with d / 2n.  The shorter context then shares that chance among the bytes not seen
     in the longer one only: the others are excluded, which the escape value makes up for.
+
+    With ``shorter``, a model of fewer bytes of context, only the longer contexts are built, and the events may be any
+    part of all, as long as it has all or none of those that share the bytes next to their place.
     """
-    seen, escapes = [], []
+    seen, escapes = (list(shorter.seen), list(shorter.escapes)) if shorter else ([], [])
     levels = []
-    for order in range(ORDER, -1, -1):
-        packed, counts = merged(packed & np.uint64((1 << 8 * (order + 1)) - 1), counts)
+    for size in range(order, len(seen) - 1, -1):
+        packed, counts = merged(packed & np.uint64((1 << 8 * (size + 1)) - 1), counts)
         levels.append((packed, counts))
     for packed, counts in reversed(levels):
         contexts, inverse = np.unique(packed >> np.uint64(8), return_inverse=True)
         times, kinds = np.bincount(inverse, counts), np.bincount(inverse)
         chance = (counts - 0.5) / times[inverse]
-        order = len(seen)
+        size = len(seen)
         if not seen:
             below = np.full(len(packed), 1 / 256)
         else:
-            below = 10.0 ** seen[-1].get(packed & np.uint64((1 << 8 * order) - 1)).astype(np.float64)
+            below = 10.0 ** seen[-1].get(packed & np.uint64((1 << 8 * size) - 1)).astype(np.float64)
         rest = np.maximum(1 - np.bincount(inverse, below), 1e-6)
         escape = 0.5 * kinds / times / rest
         seen.append(Lookup(packed, np.log10(chance).astype(np.float32)))
