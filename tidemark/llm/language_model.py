@@ -19,8 +19,8 @@ from tidemark.sources.tables import read_table
 
 NEW = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
 END = np.uint64(0x5EED)  # stands for the end of a text among the hashes of words
-_HELD = 3_000_000  # distinct counts a task holds before it passes them on
-_BRANCH = 1_000_000  # events of the context tree that a task puts together, if no single branch has more
+_HELD = 2_500_000  # distinct counts a task holds before it passes them on
+_BRANCH = 300_000  # events of the context tree that a task puts together, if no single branch has more
 
 
 @dataclass
@@ -46,25 +46,37 @@ def count_corpus(texts: DataFrame) -> DataFrame:
     """How often each word (``kind`` 0) and each byte with its context (``kind`` 1) occurs in column ``text``."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))] * 2
+        held: list[list[tuple[np.ndarray, np.ndarray]]] = [[], []]  # counts of either kind, piece by piece
 
-        def passed_on() -> Iterator[pa.RecordBatch]:
-            for kind, (keys, counts) in enumerate(held):
-                for at in range(0, len(keys), 1 << 18):
-                    part, times = keys[at : at + (1 << 18)].view(np.int64), counts[at : at + (1 << 18)]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(part), kind, np.int8)), pa.array(part), pa.array(times)], ["kind", "key", "times"]
-                    )
+        def together() -> int:
+            for kind, pieces in enumerate(held):
+                if pieces:
+                    held[kind] = [merged(*(np.concatenate(part) for part in zip(*pieces, strict=True)))]
+            return sum(len(keys) for pieces in held for keys, _ in pieces)
 
+        def passed_on() -> Iterator[pa.RecordBatch]:
+            for kind, pieces in enumerate(held):
+                for keys, counts in pieces:
+                    for at in range(0, len(keys), 1 << 18):
+                        part, times = keys[at : at + (1 << 18)].view(np.int64), counts[at : at + (1 << 18)]
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(np.full(len(part), kind, np.int8)), pa.array(part), pa.array(times)], ["kind", "key", "times"]
+                        )
+                pieces.clear()
+
+        size = 0
         for batch in batches:
-            for part in by_bytes(batch["text"]):
+            for part in by_bytes(batch["text"], 2 << 20):
                 found = [np.append(words(part)[0], np.full(len(part), END)), events(part)[0]]
                 for kind, keys in enumerate(found):
-                    keys, counts = np.unique(keys, return_counts=True)
-                    held[kind] = merged(np.append(held[kind][0], keys), np.append(held[kind][1], counts))
-                if len(held[0][0]) + len(held[1][0]) > _HELD:
-                    yield from passed_on()
-                    held = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))] * 2
+                    held[kind].append(np.unique(keys, return_counts=True))
+                    size += len(held[kind][-1][0])
+                if size > _HELD:
+                    size = together()
+                    if size > _HELD // 2:
+                        yield from passed_on()
+                        size = 0
+        together()
         yield from passed_on()
 
     rows = texts.select("text").mapInArrow(counted, "kind tinyint, key bigint, times bigint")
