@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.llm import language_model, near_duplicates
 from tidemark.llm.byte_model import build, events, merged
 from tidemark.llm.decontamination import contained_items, without_items
-from tidemark.llm.embeddings import similar_vectors
+from tidemark.llm.embeddings import nearby, similar_vectors
 from tidemark.llm.language_model import score_documents
 from tidemark.llm.licenses import NOTICES, known_notices, license_notices
 from tidemark.llm.mixing import mix_sources, repeated
@@ -181,6 +181,18 @@ def test_embeddings(spark):
     }
 
 
+def test_pivots_keep_neighbours_and_prune():
+    """Made-up vectors: each cell gets whatever its own vectors reach, and most vectors go to few cells."""
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(3000, 16)) + 2 * rng.normal(size=(40, 16))[rng.integers(0, 40, 3000)]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    reach = (2 - 2 * 0.98) ** 0.5
+    home, cells = nearby(vectors[:40], vectors, reach)
+    one, other = np.nonzero(vectors @ vectors.T >= 0.98)
+    assert (one != other).any() and cells[one, home[other]].all()
+    assert cells.sum(axis=1).mean() < 10
+
+
 def test_decontamination(spark, documents, nothing, rows):
     item, other = " ".join(rows[3][1].split()[:12]), "words that no text of this made up corpus holds at all"
     benchmark = spark.createDataFrame([(1, item), (2, other), (3, None), (4, "too short")], "item_id bigint, text string")

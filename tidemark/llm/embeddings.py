@@ -28,11 +28,13 @@ def unit_vectors(vectors: pa.Array) -> np.ndarray:
 def nearby(pivots: np.ndarray, vectors: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
     """The nearest pivot of each vector, and which pivots may have a vector within ``reach`` of it.
 
-    If y is within ``reach`` of x then, by the triangle inequality, y is at most 2 * reach farther from the
-    pivot nearest to x than from its own.
+    A vector nearer to another pivot lies beyond the plane halfway between the two.  By the triangle inequality it is out
+    of reach if that plane is.
     """
-    distance = np.sqrt(np.maximum(2 - 2 * vectors @ pivots.T, 0))
-    return distance.argmin(axis=1), distance <= distance.min(axis=1, keepdims=True) + 2 * reach + 1e-6
+    near = vectors @ pivots.T
+    home = near.argmax(axis=1)
+    apart = np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 0))
+    return home, near[np.arange(len(home)), home][:, None] - near <= (reach + 1e-6) * apart[home] + 1e-12
 
 
 def joined(homes: np.ndarray, others: np.ndarray, same: np.ndarray, copies: np.ndarray, least: float) -> tuple[np.ndarray, ...]:
