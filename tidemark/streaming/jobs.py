@@ -66,12 +66,18 @@ def batches(run: str, handle: Handler) -> Callable[[DataFrame, int], None]:
     return each
 
 
-def run_records(stream: DataFrame, run: str, handle: Handler, trigger: dict | None = None) -> BatchTables:
-    """Hand each micro-batch of a topic's records to ``handle``, every ``(topic, partition, offset)`` once."""
+def run_records(
+    stream: DataFrame, run: str, handle: Handler, trigger: dict | None = None, parse: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> BatchTables:
+    """Hand each micro-batch of a topic's records to ``handle``, every ``(topic, partition, offset)`` once.
+
+    ``parse`` makes the rows that it gets from the records.  It runs after copies are removed, and so
+    on evenly dealt rows however few files or topic partitions a batch came from.
+    """
     tables = BatchTables(f"{run}/out")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        records = new_records(tables, batch, batch_id).persist()
+        records = parse(new_records(tables, batch, batch_id)).persist()
         try:
             handle(records, batch_id, tables)
             tables.write(batch_id, offsets=offsets_after(tables, records, batch_id))
@@ -128,7 +134,7 @@ def pv_uv_job(spark: SparkSession, records: DataFrame, run: str | None = None, t
     def handle(clicks: DataFrame, batch_id: int, tables: BatchTables) -> None:
         tables.write(batch_id, views=traffic.user_page_views(clicks, "t", TEN_SECONDS))
 
-    return pv_uv_result(spark, run_records(click_rows(records), run or new_run_dir(spark, "pv_uv"), handle, trigger))
+    return pv_uv_result(spark, run_records(records, run or new_run_dir(spark, "pv_uv"), handle, trigger, click_rows))
 
 
 def pv_uv_result(spark: SparkSession, tables: BatchTables) -> DataFrame:
@@ -302,7 +308,7 @@ def raw_archive_job(
         if after_write is not None:
             after_write(batch_id)
 
-    run_records(_archive_rows(records, zone), run, handle, trigger)
+    run_records(records, run, handle, trigger, lambda new: _archive_rows(new, zone))
     return run
 
 
@@ -417,7 +423,7 @@ def live_hourly_job(
         visitors.unpersist()
         late.unpersist()
 
-    tables = run_records(click_rows(records), run, handle, trigger)
+    tables = run_records(records, run, handle, trigger, click_rows)
     last = tables.newest(spark, "seen", _SEEN)
     ended = tables.of_batch(spark, last, "seen", _SEEN).agg(F.max("seen_max")).first()[0]
     still_open = tables.of_batch(spark, last, "open", hourly.VISITORS).where(~reached(ended, closes))
@@ -509,7 +515,7 @@ def running_total_job(spark: SparkSession, records: DataFrame, run: str | None =
         added = clicks.agg(F.count(F.lit(1)).alias("cnt"))
         tables.write(batch_id, total=added.union(before).agg(F.sum("cnt").alias("cnt")).coalesce(1))
 
-    tables = run_records(click_rows(records), run or new_run_dir(spark, "running_total"), handle, trigger)
+    tables = run_records(records, run or new_run_dir(spark, "running_total"), handle, trigger, click_rows)
     return tables.read(spark, "total", "cnt bigint").agg(F.max("cnt").alias("cnt")).where("cnt > 0")
 
 
@@ -568,7 +574,7 @@ def delivery_job(
     def handle(clicks: DataFrame, batch_id: int, tables: BatchTables) -> None:
         deliver_whole(clicks.select("partition", "offset", "id", "url", "ts"), batch_id, destination, tries)
 
-    run_records(click_rows(records), run, handle, trigger)
+    run_records(records, run, handle, trigger, click_rows)
     return run
 
 
@@ -633,13 +639,12 @@ def labelled_fanout_job(spark: SparkSession, records: DataFrame, run: str | None
 
     Returns their union with the label: ``output, partition, offset, id, url, ts, raw``.
     """
-    parsed = records.select(
-        "topic", "partition", "offset", C.message_text(F.col("value")).alias("raw"), C.parse_message(F.col("value")).alias("v")
-    )
-    fields = parsed.select(
-        "topic", "partition", "offset", "raw", C.raw_click(F.col("v")).alias("c"), C.json_ts(F.col("v")).alias("archive_ts")
-    )
-    once = fields.withColumn("c", F.when(C.is_click(F.col("c")), F.col("c")))
+
+    def parse(records: DataFrame) -> DataFrame:
+        key = ["topic", "partition", "offset"]
+        parsed = records.select(*key, C.message_text(F.col("value")).alias("raw"), C.parse_message(F.col("value")).alias("v"))
+        fields = parsed.select(*key, "raw", C.raw_click(F.col("v")).alias("c"), C.json_ts(F.col("v")).alias("archive_ts"))
+        return fields.withColumn("c", F.when(C.is_click(F.col("c")), F.col("c")))
 
     def handle(new: DataFrame, batch_id: int, tables: BatchTables) -> None:
         tables.write(
@@ -648,7 +653,7 @@ def labelled_fanout_job(spark: SparkSession, records: DataFrame, run: str | None
             raw=new.where("archive_ts is not null").select("partition", "offset", "raw"),
         )
 
-    tables = run_records(once, run or new_run_dir(spark, "fanout"), handle, trigger)
+    tables = run_records(records, run or new_run_dir(spark, "fanout"), handle, trigger, parse)
     decoded = tables.read(spark, "decoded", "partition int, offset bigint, id string, url string, ts bigint").withColumn("output", F.lit("decoded"))
     raw = tables.read(spark, "raw", "partition int, offset bigint, raw string").withColumn("output", F.lit("raw"))
     return decoded.unionByName(raw, allowMissingColumns=True).select("output", "partition", "offset", "id", "url", "ts", "raw")

@@ -64,6 +64,6 @@ def error_watchlist_job(
         )
         rows.unpersist()
 
-    tables = run_records(click_rows(records), run, handle, trigger)
+    tables = run_records(records, run, handle, trigger, click_rows)
     last = tables.of_batch(spark, tables.newest(spark, "until", "t bigint"), "open", f"{CLICKS}, waits boolean")
     return tables.read(spark, "watched", WATCHED).drop("batch_id").unionByName(watched_clicks(last, watch_ms).where("waits").drop("waits"))

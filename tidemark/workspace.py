@@ -1,6 +1,6 @@
 """Where jobs keep checkpoints and written outputs.
 
-Stream checkpoints, commit logs and job outputs go under the folder the cluster
+Stream checkpoints and job outputs go under the folder the cluster
 names in ``spark.checkpoint.dir`` (a shared file system, never a machine-local
 temporary folder), one fresh sub-folder per run.
 """
