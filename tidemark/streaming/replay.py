@@ -22,7 +22,7 @@ from ..sinks import archive as days
 from ..sinks.topics import publish
 from ..sources import tables
 from ..workspace import new_run_dir
-from . import jobs, rankings, watches
+from . import jobs, profiles, rankings, watches
 
 ARCHIVE_PREFIX, ARCHIVE_SUFFIX = "clickEvent", ".txt"
 
@@ -69,6 +69,11 @@ def error_watchlist(spark: SparkSession, folder: str) -> DataFrame:
     return watches.error_watchlist_job(spark, _records(spark, folder))
 
 
+def user_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """One current profile per user from the replayed topic, deleted by the topic's tombstones."""
+    return profiles.user_profiles_job(spark, _records(spark, folder))
+
+
 def live_hourly_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly page views and unique visitors over the replayed topic, with corrections and too-late clicks."""
     return jobs.live_hourly_job(spark, _records(spark, folder))
