@@ -54,7 +54,7 @@ def mix_sources(
     Returns ``columns`` (default: all) with ``size``, ``source_size``, ``target``, ``times``
     (copies taken, 0 to ``repeats``) and ``taken`` (their words).  A null source is a source of
     its own; a null text has no words.  Copies that finish at the same moment as the last one
-    taken are taken too, so equal rows fare alike and reruns agree.
+    taken are taken too, so equal rows fare alike and reruns agree.  New columns replace input columns of the same name.
     """
     rows = documents.select(
         packed(documents, columns).alias("row"),

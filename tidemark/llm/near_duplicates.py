@@ -29,8 +29,9 @@ def lookup_keys(members: np.ndarray, percent: int) -> np.ndarray:
     ``members`` are sorted hashes.  Small sets are looked up by as many of their smallest members as two similar
     sets cannot both do without.  For others the hash range is cut into more bands than similar
     sets of that size can differ in members, so some bands hold the same members in both; a key
-    stands for all members of a band.  Of many bands the first 48 are enough: all of them differ
-    with a chance below one in ten million.
+    stands for all members of a band.  Of many bands the first 48 are looked up.  Two sets at the
+    threshold differ in all of them, and so miss each other, about 4 times in a million at 80 percent and less
+    than once in a billion at 85.
     """
     size = len(members)
     keys = [np.zeros(0, dtype=np.uint64)]
@@ -179,7 +180,7 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     families; a family's sets are then compared exactly in a prefix tree.  A family too large for one
     task is first split by its rare shingles (``_tied``).  What is still too large, as many copies of one text
     are, is dealt into blocks that have some sets in common, which joins the groups found in them;
-    only sets outside the largest group then meet the other blocks.  No link is lost, and no task holds more
+    only sets outside the largest group then meet the other blocks.  The split loses no link, and no task holds more
     than about two blocks.
 
     Returns ``doc_id``, ``n_shingles`` (distinct n-grams; a text with fewer words is one) and

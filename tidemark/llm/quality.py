@@ -149,7 +149,8 @@ def score_quality(
 
     The network is trained on at most ``each`` documents of either label (see ``training_sample``);
     ``labels`` has ``doc_id`` and ``quality``.  Overlapping chunks cover the whole text.  Returns ``columns``
-    (default: all) with ``score``, the chance of label 1.  Null texts score like empty ones.
+    (default: all) with ``score``, the chance of label 1, in place of an input column of that name.  Null texts score like
+    empty ones, and rows that occur twice are scored twice.
     """
     network = documents.sparkSession.sparkContext.broadcast(fit(*training_sample(documents, labels, "quality", each)))
 

@@ -118,7 +118,7 @@ def count_tokens(documents: DataFrame, tokenizer: str, columns: Sequence[str] |
     """Add the length of every whole text in UTF-8 bytes (``n_bytes``) and in tokens (``n_tokens``).
 
     ``tokenizer`` is the path of a vocabulary file on the driver.  Only lengths leave the Python
-    workers.  Null and empty texts have no tokens.  Returns ``columns`` (default: all) with the
+    workers.  Null and empty texts have no tokens, and rows that occur twice are counted twice.  Returns ``columns`` (default: all) with the
     two counts, which replace input columns of the same name.
     """
     with open(tokenizer, "rb") as file:

@@ -135,7 +135,8 @@ def score_toxicity(
     either label (see ``training_sample``).  ``labels`` has ``doc_id`` and ``toxic``.
 
     Returns ``columns`` (default: all) with ``score`` from 0 to 1 and ``offending``, the byte spans of
-    the sentences that are more likely toxic than not.  Null and empty texts score 0.
+    the sentences that are more likely toxic than not; both replace input columns of the same name.  Null and empty
+    texts score 0, and rows that occur twice are scored twice.
     """
     spark = documents.sparkSession
     model = spark.sparkContext.broadcast(fit(*training_sample(documents, labels, "toxic", each)))
