@@ -22,7 +22,7 @@ from ..sinks import archive as days
 from ..sinks.topics import publish
 from ..sources import tables
 from ..workspace import new_run_dir
-from . import jobs, profiles, rankings, watches
+from . import carts, jobs, profiles, rankings, watches
 
 ARCHIVE_PREFIX, ARCHIVE_SUFFIX = "clickEvent", ".txt"
 
@@ -74,6 +74,11 @@ def user_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.user_profiles_job(spark, _records(spark, folder))
 
 
+def abandoned_carts(spark: SparkSession, folder: str) -> DataFrame:
+    """Shoppers who left their cart for 30 minutes, with the product they viewed last, over the replayed topic."""
+    return carts.abandoned_carts_job(spark, _records(spark, folder))
+
+
 def live_hourly_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly page views and unique visitors over the replayed topic, with corrections and too-late clicks."""
     return jobs.live_hourly_job(spark, _records(spark, folder))
