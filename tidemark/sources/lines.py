@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .tables import LINES
+from .tables import LINES, table_stream
 
 
 def watched_text(spark: SparkSession, location: str) -> DataFrame:
@@ -18,8 +18,5 @@ def text_files(spark: SparkSession, location: str) -> DataFrame:
 
 
 def line_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Replay Parquet files of ``(seq, line)`` rows (``<folder>/<name>*.parquet``) as a stream."""
-    reader = spark.readStream.schema(LINES).option("pathGlobFilter", f"{name}*.parquet")
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    """Replay Parquet tables of ``(seq, line)`` rows (``<folder>/<name>*.parquet``) as a stream."""
+    return table_stream(spark, folder, name, LINES, files_per_trigger)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .tables import ENVELOPE
+from .tables import ENVELOPE, table_stream
 
 
 def kafka_stream(
@@ -44,8 +44,5 @@ def kafka_table(spark: SparkSession, servers: str, topic: str) -> DataFrame:
 def envelope_stream(
     spark: SparkSession, folder: str, name: str = "click_records", files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Replay Parquet files of Kafka-shaped rows (``<folder>/<name>*.parquet``) as a stream."""
-    reader = spark.readStream.schema(ENVELOPE).option("pathGlobFilter", f"{name}*.parquet")
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    """Replay Parquet tables of Kafka-shaped rows (``<folder>/<name>*.parquet``) as a stream."""
+    return table_stream(spark, folder, name, ENVELOPE, files_per_trigger)
