@@ -88,10 +88,11 @@ def read_days(spark: SparkSession, root: str) -> DataFrame:
 
 def day_file_report(spark: SparkSession, root: str, prefix: str, suffix: str, max_file_bytes: int) -> DataFrame:
     """Per ``dt``: its lines, whether each text file is within the size limit, and whether each is well named."""
-    name = F.col("_metadata.file_name")
-    text = stored(spark, root, LINES, "text").select(
-        "dt", (F.col("_metadata.file_size") <= max_file_bytes).alias("small"), (name.startswith(prefix) & name.endswith(suffix)).alias("named")
-    )
+    text = stored(spark, root, LINES, "text")
+    # Only tables of files have metadata; before the first batch there are none.
+    file = F.col("_metadata") if text.inputFiles() else F.lit(None).cast("struct<file_name string, file_size bigint>")
+    name, size = file["file_name"], file["file_size"]
+    text = text.select("dt", (size <= max_file_bytes).alias("small"), (name.startswith(prefix) & name.endswith(suffix)).alias("named"))
     rows = text.unionByName(stored(spark, f"{root}-multiline", LINES).select("dt"), allowMissingColumns=True)
     ok = [F.coalesce(F.bool_and(flag), F.lit(True)).alias(flag) for flag in ("small", "named")]
     return rows.groupBy("dt").agg(F.count(F.lit(1)).alias("lines"), *ok)
