@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 
@@ -43,3 +46,25 @@ def test_failed_attempts_leave_nothing_behind(spark, tmp_path):
     deliver_whole(rows.repartition(4), 2, destination)
     assert not waiting(root)
     assert {r["batch_id"]: r["count"] for r in spark.read.parquet(f"{root}/shown").groupBy("batch_id").count().collect()} == {0: 1000, 2: 1000}
+
+
+def test_tasks_that_go_on_after_a_failure_disturb_nothing(tmp_path):
+    rows, destination, ended = pa.RecordBatch.from_pydict({"n": [1]}), FolderDestination(str(tmp_path)), threading.Event()
+
+    def go_on():
+        while not ended.is_set():
+            for batch_id in range(100):
+                destination.write(batch_id, iter([rows]))
+
+    with ThreadPoolExecutor(4) as tasks:
+        late = [tasks.submit(go_on) for _ in range(4)]
+        try:
+            for batch_id in range(100):
+                destination.discard(batch_id)
+                part = destination.write(batch_id, iter([rows]))
+                destination.accept(batch_id, [part])
+                assert os.listdir(f"{tmp_path}/shown/batch_id={batch_id}") == [part]
+        finally:
+            ended.set()
+    for task in late:
+        task.result()

@@ -31,8 +31,9 @@ class Destination(Protocol):
 class FolderDestination:
     """Shows accepted batches as Parquet files under ``<root>/shown``, one folder a batch.
 
-    Rows wait in a folder of this run's own until the batch is complete and its folder is moved, in one step where the
-    file system can rename folders.
+    Rows wait in a folder of this run's own until the batch is complete and moves on as one folder, in one step where the
+    file system can rename folders.  Tasks of a failed attempt may go on writing while their batch is discarded or tried
+    again, so a batch takes along only the parts it consists of.
     """
 
     def __init__(self, root: str) -> None:
@@ -42,12 +43,12 @@ class FolderDestination:
         return fs.FileSystem.from_uri("/".join((self.root if "://" in self.root else f"file://{self.root.removeprefix('file:')}", *steps)))
 
     def write(self, batch_id: int, rows: Iterator[pa.RecordBatch]) -> str:
-        part = f"{uuid.uuid4().hex}.parquet"
-        files, folder = self._at("waiting", self.run, f"batch_id={batch_id}")
-        files.create_dir(folder)
+        part = f"{batch_id}-{uuid.uuid4().hex}.parquet"
+        files, waiting = self._at("waiting", self.run)
+        files.create_dir(waiting)
         writer = None
         for batch in rows:
-            writer = writer or pq.ParquetWriter(f"{folder}/{part}", batch.schema, filesystem=files)
+            writer = writer or pq.ParquetWriter(f"{waiting}/{part}", batch.schema, filesystem=files)
             writer.write_batch(batch)
         if writer is None:
             return ""
@@ -55,21 +56,25 @@ class FolderDestination:
         return part
 
     def accept(self, batch_id: int, parts: list[str]) -> None:
-        files, waiting = self._at("waiting", self.run, f"batch_id={batch_id}")
+        files, waiting = self._at("waiting", self.run)
         _, shown = self._at("shown", f"batch_id={batch_id}")
-        if files.get_file_info(shown).type != fs.FileType.NotFound:  # accepted just before the job stopped
-            return self.discard(batch_id)
-        for file in files.get_file_info(fs.FileSelector(waiting, allow_not_found=True)):
-            if file.base_name not in parts:  # left by a task that failed and ran again
-                files.delete_file(file.path)
-        files.create_dir(waiting)
-        files.create_dir(shown.rpartition("/")[0])
-        files.move(waiting, shown)
+        if files.get_file_info(shown).type == fs.FileType.NotFound:  # else accepted just before the job stopped
+            whole = f"{waiting}/{batch_id}-{uuid.uuid4().hex}"
+            files.create_dir(whole)
+            for part in filter(None, parts):
+                files.move(f"{waiting}/{part}", f"{whole}/{part}")
+            files.create_dir(shown.rpartition("/")[0])
+            files.move(whole, shown)
+        self._clear(batch_id)
 
     def discard(self, batch_id: int) -> None:
-        files, waiting = self._at("waiting", self.run, f"batch_id={batch_id}")
-        if files.get_file_info(waiting).type != fs.FileType.NotFound:
-            files.delete_dir(waiting)
+        self._clear(batch_id)
+
+    def _clear(self, batch_id: int) -> None:
+        files, waiting = self._at("waiting", self.run)
+        for left in files.get_file_info(fs.FileSelector(waiting, allow_not_found=True)):
+            if left.base_name.startswith(f"{batch_id}-"):
+                (files.delete_file if left.is_file else files.delete_dir)(left.path)
 
 
 @dataclass
