@@ -6,7 +6,7 @@ import os
 
 from tidemark import sql
 from tidemark.sources import topics
-from tidemark.streaming.profiles import user_profiles_job
+from tidemark.streaming.profiles import CHANGES, _applied, current_profiles, user_profiles_job
 
 from .compare import diff, duck_rows
 from .tables import record, write_records
@@ -33,3 +33,21 @@ def test_profiles_over_batches_and_restarts(spark, tmp_path):
     assert {r["user_id"]: tuple(r)[1:] for r in got.collect()} == {"a": (3, 4, 5, "/2"), "b": (1, 3, 3, "/back"), "d": (3, 2, 8, "/x")}
     problem = diff(got.collect(), duck_rows(whole, sql.statement("user_profiles")))
     assert not problem, problem
+
+
+def test_odd_records_and_plans(spark, tmp_path):
+    """Copies, null keys and values, times that tie over topics and bytes that are no text; all made up for the test."""
+    click = {"id": "x", "url": "/p?q", "ts": 5}
+    rows = [
+        record("a", click, 0, 10), record("a", None, 0, 10, topic="other"), record("b", None, 1, 10), record("b", click, 2, 10),
+        record("b", {**click, "url": "?"}, 3, 9), record("c", b"\xff", 4, 9), record("c", "null", 5, 9), record(None, None, 6, 9),
+        record(None, click, 7, 9), record("", click, 8, 9), record("d", {**click, "url": None}, 9, 9), record("d", {**click, "ts": "07"}, 10, 9),
+    ]
+    write_records(str(tmp_path), rows * 2)
+    got = user_profiles_job(spark, topics.envelope_stream(spark, str(tmp_path)))
+    assert sorted(map(tuple, got.collect())) == [("", 1, 5, 5, "/p"), ("b", 1, 5, 5, "/p"), ("d", 1, 7, 7, "/p")]
+    records = spark.read.parquet(str(tmp_path / "click_records.parquet")).distinct()
+    plan = _applied(records)._jdf.queryExecution().optimizedPlan().toString()
+    assert "parseJson" in plan and not any("parseJson" in line for line in plan.splitlines() if "Aggregate" in line)
+    changes = spark.createDataFrame([], f"{CHANGES}, batch_id bigint")
+    assert current_profiles(changes)._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1

user_profiles: parse each record once and read the changes once

Symptom: The profile job spent almost all its time parsing, several times for each message, and parsed part of a batch again for the join with deletions.
Evidence: On 2.4 million records 4,230 CPU seconds a GB, 259 MB shuffled, 2,626,560 rows read; the parse ran inside the aggregate that removes copies, and two stages built the same kept rows.
Fix: Messages become text in a step before the parse, deletions are written first and then joined once, and the current profiles come from one scan of the changes.
Effect: at 1 GB of input CPU 2901 -> 849 s, shuffle 2.74 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 16.94 -> 5.77 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 16270 -> 3629 s, shuffle 16.44 -> 14.86 GB, spill 0.59 -> 0.00 GB, read 94.80 -> 34.57 GB, longest task 90 -> 17 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 2921 -> 845 s, shuffle 2.74 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 16.96 -> 5.77 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -88,6 +88,15 @@ def run_records(
     return tables
 
 
+def with_text(records: DataFrame) -> DataFrame:
+    """Records with ``value`` as text, the step before :func:`~tidemark.functions.clicks.parse_message`.
+
+    Spark joins a parse of the bytes to the aggregate that removes copies, which works out every use of the parsed message
+    anew.  A parse of this text stays a step of its own, and each message is parsed once.
+    """
+    return records.withColumn("value", C.message_text(F.col("value")))
+
+
 def click_rows(records: DataFrame) -> DataFrame:
     """Stream of valid clicks: topic, partition, offset, timestamp, t, key_text, id, url, time, ts."""
     parsed = records.select(
